@@ -25,3 +25,24 @@ def assign_unique_player_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return PL.registry_conflicts(read_table(spark, tables, "id_registry"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
+
+CHECK_IDS_SQL = """
+SELECT request_id,
+       new_id IS NULL OR new_id IN (SELECT player_id FROM id_registry) AS taken,
+       new_id, name, username
+FROM id_requests
+"""
+
+MINT_PLAYER_ID_SQL = """
+SELECT username, 0 AS attempt,
+       1000000001 + CAST(('0x' || substr(md5('5759:' || username || ':0'), 1, 15)) AS BIGINT) % 999999999 AS new_id
+FROM (SELECT DISTINCT username FROM id_requests WHERE username IS NOT NULL)
+"""
+
+REGISTRY_CONFLICTS_SQL = """
+SELECT player_id, count(*) AS rows, count(DISTINCT username) AS usernames
+FROM id_registry GROUP BY player_id HAVING count(*) > 1 OR count(DISTINCT username) > 1
+"""

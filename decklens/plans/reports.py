@@ -68,3 +68,71 @@ def report_from_exports(spark: SparkSession, exports: str, k: int = R.TOP_K,
     path = out or f"{run_folder(spark, 'most_played_report')}/report"
     report.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns; the tests compare the jobs with it.
+
+CARD_COPY_COUNTS_SQL = """
+SELECT card, CAST(sum(qty) AS BIGINT) AS total
+FROM deck_lines WHERE qty > 0 AND card IS NOT NULL GROUP BY card
+"""
+
+CARD_LINE_COUNTS_SQL = """
+SELECT card, count(*) AS lines FROM deck_lines WHERE card IS NOT NULL GROUP BY card
+"""
+
+
+def _top_sql(where: str, k: int = R.TOP_K) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, card) AS INTEGER) AS rank, card, total
+FROM (SELECT card, CAST(sum(qty) AS BIGINT) AS total FROM deck_lines
+      WHERE qty > 0 AND card IS NOT NULL AND ({where}) GROUP BY card)
+QUALIFY rank <= {k}
+"""
+
+
+MOST_PLAYED_ALL_SQL = _top_sql("true")
+MOST_PLAYED_MAIN_SQL = _top_sql("NOT sideboard")
+MOST_PLAYED_SIDEBOARD_SQL = _top_sql("sideboard")
+MOST_PLAYED_COMPANION_SQL = _top_sql("companion")
+
+CARD_COUNTS_NAME_DESC_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY card DESC) AS INTEGER) AS rank, card, total
+FROM ({CARD_COPY_COUNTS_SQL}) QUALIFY rank <= {R.NAME_LIST_K}
+"""
+
+CARD_COUNTS_NAME_ASC_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY card) AS INTEGER) AS rank, card, total
+FROM ({CARD_COPY_COUNTS_SQL}) QUALIFY rank <= {R.NAME_LIST_K}
+"""
+
+DECK_LINES_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY deck_id, pos) AS INTEGER) AS rank, *
+FROM deck_lines QUALIFY rank <= 10
+"""
+
+
+def _zone_report_sql(keys: str = "", source: str = "deck_lines", k: int = R.TOP_K) -> str:
+    """Top ``k`` cards per zone (and per ``keys``) by copies."""
+    key_cols = f"{keys}, " if keys else ""
+    return f"""
+WITH z AS (
+  SELECT {key_cols}'all' AS zone, card, qty FROM {source}
+  UNION ALL SELECT {key_cols}'main', card, qty FROM {source} WHERE NOT sideboard
+  UNION ALL SELECT {key_cols}'sideboard', card, qty FROM {source} WHERE sideboard
+  UNION ALL SELECT {key_cols}'companion', card, qty FROM {source} WHERE companion
+), t AS (
+  SELECT {key_cols}zone, card, CAST(sum(qty) AS BIGINT) AS total FROM z
+  WHERE qty > 0 AND card IS NOT NULL GROUP BY ALL
+)
+SELECT {key_cols}zone,
+       CAST(row_number() OVER (PARTITION BY {key_cols}zone ORDER BY total DESC, card) AS INTEGER) AS rank,
+       card, total
+FROM t QUALIFY rank <= {k}
+"""
+
+
+CARD_REPORT_SQL = _zone_report_sql()
+MOST_PLAYED_REPORT_SQL = CARD_REPORT_SQL
+CARD_REPORT_BY_TOURNAMENT_SQL = _zone_report_sql("tournament_number")

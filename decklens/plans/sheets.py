@@ -83,3 +83,139 @@ def qualifier_card_report(spark: SparkSession, tables: str) -> DataFrame:
 def qualifier_deck_texts(spark: SparkSession, tables: str) -> DataFrame:
     lines = qualifier_lines(_rows(spark, tables), read_table(spark, tables, "deck_lines"))
     return D.deck_texts(lines, ["tournament_number", "player_name"])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns; the tests compare the jobs with it.
+
+_PLAYER_RESULTS = """
+SELECT sheet_id, row_no, coalesce(cells[9], '') AS player, coalesce(cells[10], '') AS points_text
+FROM sheet_rows WHERE tab_name = 'Player Results'
+"""
+
+_LAST_TAB_M = """
+SELECT s.sheet_id, s.row_no, coalesce(s.cells[13], '') AS value
+FROM sheet_rows s
+JOIN (SELECT sheet_id, max(tab_index) AS tab_index FROM sheet_rows GROUP BY sheet_id) l
+  USING (sheet_id, tab_index)
+"""
+
+READ_SHEET_COLUMNS_SQL = """
+SELECT sheet_id, row_no, coalesce(cells[9], '') AS col_i, coalesce(cells[10], '') AS col_j
+FROM sheet_rows WHERE tab_name = 'Player Results'
+"""
+
+DROP_BLANK_CELLS_SQL = f"SELECT * FROM ({_LAST_TAB_M}) WHERE value <> ''"
+
+DROP_HEADER_ROWS_SQL = f"""
+SELECT sheet_id, row_no, player AS value FROM ({_PLAYER_RESULTS}) p
+WHERE player <> ''
+  AND row_no > (SELECT min(row_no) FROM ({_PLAYER_RESULTS}) q WHERE q.sheet_id = p.sheet_id AND q.player <> '')
+"""
+
+CLEAN_DECK_IDS_SQL = f"""
+SELECT sheet_id, row_no, value AS list_number FROM ({_LAST_TAB_M})
+WHERE value <> '' AND value NOT IN ('#N/A', 'N/A', 'NA', 'ERROR')
+"""
+
+STANDINGS_SQL = f"""
+WITH b AS (SELECT * FROM ({_PLAYER_RESULTS}) WHERE player <> ''),
+     f AS (SELECT sheet_id, min(row_no) AS first_row FROM b GROUP BY sheet_id),
+     t AS (SELECT b.*, regexp_replace(points_text, '^\\s+|\\s+$', '', 'g') AS p FROM b JOIN f USING (sheet_id)
+           WHERE row_no > first_row)
+SELECT sheet_id, row_no, player,
+       CASE WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN TRY_CAST(p AS INTEGER) END AS points
+FROM t
+"""
+
+QUALIFIERS_SQL = f"SELECT * FROM ({STANDINGS_SQL}) WHERE points > 18"
+
+ZIP_SHEET_COLUMNS_SQL = f"""
+WITH pr AS ({_PLAYER_RESULTS}),
+i AS (SELECT sheet_id, row_no, player AS v FROM pr WHERE player <> ''),
+j AS (SELECT sheet_id, row_no, points_text AS v FROM pr WHERE points_text <> ''),
+ni AS (SELECT sheet_id, v, row_number() OVER (PARTITION BY sheet_id ORDER BY row_no) - 1 AS ordinal FROM i),
+nj AS (SELECT sheet_id, v, row_number() OVER (PARTITION BY sheet_id ORDER BY row_no) - 1 AS ordinal FROM j)
+SELECT ni.sheet_id, ni.ordinal, ni.v AS player, nj.v AS points
+FROM ni JOIN nj USING (sheet_id, ordinal) WHERE ni.ordinal >= 1
+"""
+
+MATCH_RESULTS_SQL = """
+WITH t AS (
+  SELECT sheet_id, row_no, coalesce(cells[1], '') AS tournament_id, coalesce(cells[2], '') AS round,
+         coalesce(cells[3], '') AS player_1, coalesce(cells[4], '') AS player_2,
+         coalesce(cells[5], '') AS result
+  FROM sheet_rows WHERE tab_index = 2
+), b AS (SELECT * FROM t WHERE result <> ''),
+f AS (SELECT sheet_id, min(row_no) AS first_row FROM b GROUP BY sheet_id)
+SELECT sheet_id, row_no, tournament_id, round, player_1, player_2, result,
+       CAST(CASE WHEN contains(result, 'was awarded') THEN 4
+                 WHEN contains(result, '0-0-3') THEN 3
+                 WHEN player_2 <> '' AND contains(result, player_2) THEN 2
+                 WHEN player_1 <> '' AND contains(result, player_1) THEN 1
+                 ELSE -9 END AS INTEGER) AS result_code
+FROM b JOIN f USING (sheet_id) WHERE row_no > first_row
+"""
+
+RESULT_TALLY_SQL = f"SELECT result_code, count(*) AS matches FROM ({MATCH_RESULTS_SQL}) GROUP BY result_code"
+
+RESULT_TALLY_BY_ROUND_SQL = f"""
+SELECT tournament_id, round, result_code, count(*) AS matches FROM ({MATCH_RESULTS_SQL}) GROUP BY ALL
+"""
+
+PLAYER_MATCH_RECORD_SQL = f"""
+WITH m AS ({MATCH_RESULTS_SQL}),
+sides AS (
+  SELECT sheet_id, player_1 AS player,
+         CASE result_code WHEN 1 THEN 'win' WHEN 2 THEN 'loss' WHEN 3 THEN 'draw' WHEN 4 THEN 'bye'
+              ELSE 'unknown' END AS outcome FROM m
+  UNION ALL
+  SELECT sheet_id, player_2,
+         CASE result_code WHEN 1 THEN 'loss' WHEN 2 THEN 'win' WHEN 3 THEN 'draw' WHEN 4 THEN NULL
+              ELSE 'unknown' END FROM m
+)
+SELECT sheet_id, player,
+       count(*) FILTER (WHERE outcome = 'win') AS wins, count(*) FILTER (WHERE outcome = 'loss') AS losses,
+       count(*) FILTER (WHERE outcome = 'draw') AS draws, count(*) FILTER (WHERE outcome = 'bye') AS byes,
+       count(*) FILTER (WHERE outcome = 'unknown') AS unknown
+FROM sides WHERE player <> '' GROUP BY ALL
+"""
+
+_QUALIFIER_LINES = f"""
+SELECT * FROM deck_lines d WHERE EXISTS (
+  SELECT 1 FROM ({QUALIFIERS_SQL}) q
+  JOIN (SELECT sheet_id, coalesce(cells[2], '') AS tournament_number FROM sheet_rows
+        WHERE tab_name = 'Info' AND coalesce(cells[1], '') = 'Number') e USING (sheet_id)
+  WHERE e.tournament_number = d.tournament_number AND q.player = d.player_name)
+"""
+
+QUALIFIER_CARD_REPORT_SQL = f"""
+WITH ql AS ({_QUALIFIER_LINES}),
+z AS (
+  SELECT 'all' AS zone, card, qty FROM ql
+  UNION ALL SELECT 'main', card, qty FROM ql WHERE NOT sideboard
+  UNION ALL SELECT 'sideboard', card, qty FROM ql WHERE sideboard
+  UNION ALL SELECT 'companion', card, qty FROM ql WHERE companion
+), t AS (
+  SELECT zone, card, CAST(sum(qty) AS BIGINT) AS total FROM z WHERE qty > 0 AND card IS NOT NULL GROUP BY ALL
+)
+SELECT zone, CAST(row_number() OVER (PARTITION BY zone ORDER BY total DESC, card) AS INTEGER) AS rank, card, total
+FROM t QUALIFY rank <= 10
+"""
+
+QUALIFIER_DECK_TEXTS_SQL = f"""
+WITH ql AS ({_QUALIFIER_LINES}),
+per_card AS (
+  SELECT tournament_number, player_name, sideboard, card, sum(qty) AS n FROM ql
+  WHERE player_name IS NOT NULL AND NOT companion AND qty > 0 AND card IS NOT NULL GROUP BY ALL
+), keys AS (SELECT DISTINCT tournament_number, player_name FROM ql WHERE player_name IS NOT NULL)
+SELECT keys.tournament_number, keys.player_name,
+  coalesce((SELECT string_agg(CAST(n AS VARCHAR) || ' ' || card || chr(10), '' ORDER BY card) FROM per_card p
+            WHERE p.tournament_number = keys.tournament_number AND p.player_name = keys.player_name
+              AND NOT p.sideboard), '')
+  || chr(10) || 'Sideboard' || chr(10) ||
+  coalesce((SELECT string_agg(CAST(n AS VARCHAR) || ' ' || card || chr(10), '' ORDER BY card) FROM per_card p
+            WHERE p.tournament_number = keys.tournament_number AND p.player_name = keys.player_name
+              AND p.sideboard), '') AS deck_text
+FROM keys
+"""
