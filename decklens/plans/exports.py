@@ -15,3 +15,12 @@ def append_decklists(spark: SparkSession, tables: str, fmt: str = "csv", folder:
     target = folder or f"{run_folder(spark, 'append_decklists')}/archive"
     write_decklists(read_table(spark, tables, "deck_lines"), target, fmt=fmt, header=False, mode="append")
     return read_decklists(spark, target, fmt=fmt, header=False)
+
+
+# Reference SQL (DuckDB dialect): one append of the whole table reads back
+# as the nine export columns of every stored line.
+APPEND_DECKLISTS_SQL = """
+SELECT qty, card, sideboard, companion, player_name, player_id, tournament_name, tournament_number,
+       player_username
+FROM deck_lines
+"""

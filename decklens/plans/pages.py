@@ -131,3 +131,186 @@ def deck_sheet_ingest(spark: SparkSession, tables: str) -> DataFrame:
     create_archive(lines.limit(0), archive)
     upsert_decks(spark, archive, lines)
     return lines
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns; the tests compare the jobs with it.
+
+def _cells_sql(cell_class: str) -> str:
+    from decklens.functions.html import cell_pattern
+
+    return f"regexp_extract_all(html, '{cell_pattern(cell_class)}', 1)"
+
+
+def _decoded_sql(expr: str) -> str:
+    from decklens.functions.html import DECODED_ENTITIES
+
+    for entity, text in DECODED_ENTITIES:
+        expr = f"replace({expr}, '{entity}', '{text.replace(chr(39), chr(39) * 2)}')"
+    return expr
+
+
+_LINK_SQL = r"(?s)<a\b([^>]*)>(.*?)</a\s*>"
+_AUTHOR_SQL = r'(?s)<span\b[^>]*\sclass="(?:[^"]*\s)?decklist-card-title-author(?:\s[^"]*)?"[^>]*>(.*?)</span\s*>'
+_EVENT_SQL = r'(?s)<div\b[^>]*\sclass="decklist-card-info-tournament mr-3"[^>]*>(.*?)</div\s*>'
+_EVENT_LINK_SQL = r'(?s)<a\b[^>]*\bhref="[^"]*?/Tournament/View/([0-9]+)[^"]*"[^>]*>(.*?)</a\s*>'
+
+PARSED_PAGES_SQL = f"""
+WITH raw AS (
+  SELECT page_id, url, fetched_at, status, html,
+    {_cells_sql("decklist-builder-card-quantity-cell")} AS qty_cells,
+    {_cells_sql("decklist-builder-card-name-cell")} AS name_cells,
+    {_cells_sql("decklist-builder-section-label-cell")} AS labels,
+    {_cells_sql("decklist-builder-section-quantity-cell")} AS sqty_cells,
+    regexp_matches(html, '{_AUTHOR_SQL}') AS has_author,
+    regexp_extract(html, '{_AUTHOR_SQL}', 1) AS author_inner,
+    regexp_matches(html, '{_EVENT_SQL}') AS has_event_element,
+    regexp_extract(html, '{_EVENT_SQL}', 1) AS event_inner
+  FROM deck_pages
+), f AS (
+  SELECT *,
+    TRY_CAST(NULLIF(regexp_extract(url, '/([0-9]+)[^/]*$', 1), '') AS BIGINT) AS deck_id,
+    list_transform(qty_cells, lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS INTEGER) END) AS qtys,
+    list_transform(name_cells, lambda x: CASE WHEN regexp_matches(x, '{_LINK_SQL}')
+                                    THEN {_decoded_sql(f"regexp_extract(x, '{_LINK_SQL}', 2)")} END) AS cards,
+    list_transform(sqty_cells, lambda x: TRY_CAST(NULLIF(regexp_extract(x, '^([0-9]+)', 1), '') AS INTEGER)) AS sqtys,
+    CASE WHEN regexp_matches(author_inner, '{_LINK_SQL}')
+         THEN {_decoded_sql(f"regexp_extract(author_inner, '{_LINK_SQL}', 2)")} END AS player_name,
+    CASE WHEN regexp_matches(regexp_extract(author_inner, '{_LINK_SQL}', 1), 'href="[^"]*?Index/([^"]*)"')
+         THEN regexp_extract(regexp_extract(author_inner, '{_LINK_SQL}', 1), 'href="[^"]*?Index/([^"]*)"', 1) END
+         AS player_username,
+    has_event_element AND regexp_matches(event_inner, '{_EVENT_LINK_SQL}') AS has_event,
+    CASE WHEN has_event_element AND regexp_matches(event_inner, '{_EVENT_LINK_SQL}')
+         THEN regexp_extract(event_inner, '{_EVENT_LINK_SQL}', 1) END AS tournament_number,
+    CASE WHEN has_event_element AND regexp_matches(event_inner, '{_EVENT_LINK_SQL}')
+         THEN {_decoded_sql(f"regexp_extract(event_inner, '{_EVENT_LINK_SQL}', 2)")} END AS tournament_name
+  FROM raw
+)
+SELECT *,
+  CASE WHEN status IS NULL OR status <> 200 THEN 'http_status'
+       WHEN html IS NULL THEN 'no_html'
+       WHEN NOT has_author THEN 'no_author'
+       WHEN NOT has_event THEN 'no_tournament'
+       WHEN len(labels) = 0 THEN 'no_sections'
+       WHEN len(qty_cells) = 0 AND len(name_cells) = 0 THEN 'no_cards'
+       WHEN len(qty_cells) <> len(name_cells) THEN 'cell_mismatch'
+       WHEN list_contains(list_transform(qtys, lambda q: q IS NULL), true) THEN 'bad_quantity'
+  END AS error
+FROM f
+"""
+
+_USABLE = "status = 200 AND html IS NOT NULL"
+
+_LINES_OF = """
+SELECT p.*, generate_subscripts(p.qtys, 1) AS i FROM ({source}) p WHERE {where}
+"""
+
+_LINE_FIELDS = """
+CAST(i - 1 AS INTEGER) AS pos, qtys[i] AS qty, cards[i] AS card,
+coalesce(list_sum(list_slice(qtys, i + 1, len(qtys))), 0) < sqtys[-1] AS sideboard,
+(list_contains(labels, 'Companion') AND i = 1) AS companion
+"""
+
+SELECT_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT page_id, '{c}' AS cell_class, {_cells_sql(c)} AS cells FROM deck_pages WHERE {_USABLE}"
+    for c in [
+        "decklist-builder-card-name-cell", "decklist-builder-card-quantity-cell",
+        "decklist-builder-section-label-cell", "decklist-builder-section-quantity-cell",
+    ]
+)
+
+EXTRACT_CARD_LINES_SQL = f"""
+SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, qtys[i] AS qty, cards[i] AS card
+FROM ({_LINES_OF.format(source=PARSED_PAGES_SQL, where=_USABLE + " AND len(qty_cells) = len(name_cells)")})
+"""
+
+EXTRACT_SECTIONS_SQL = f"""
+SELECT page_id, CAST(i - 1 AS INTEGER) AS section_pos, labels[i] AS label, sqtys[i] AS section_qty
+FROM (SELECT p.*, generate_subscripts(p.labels, 1) AS i FROM ({PARSED_PAGES_SQL}) p WHERE {_USABLE})
+WHERE i <= len(sqtys)
+"""
+
+EXTRACT_PLAYER_SQL = f"""
+SELECT page_id, player_name, player_username FROM ({PARSED_PAGES_SQL}) WHERE {_USABLE}
+"""
+
+EXTRACT_TOURNAMENT_SQL = f"""
+SELECT page_id, tournament_number, tournament_name FROM ({PARSED_PAGES_SQL}) WHERE {_USABLE}
+"""
+
+FLAG_SIDEBOARD_SQL = f"""
+SELECT page_id, CAST(i - 1 AS INTEGER) AS pos,
+       coalesce(list_sum(list_slice(qtys, i + 1, len(qtys))), 0) < sqtys[-1] AS sideboard
+FROM ({_LINES_OF.format(source=PARSED_PAGES_SQL, where=_USABLE + " AND len(labels) > 0 AND len(qty_cells) = len(name_cells) AND NOT list_contains(list_transform(qtys, lambda q: q IS NULL), true)")})
+"""
+
+FLAG_COMPANION_SQL = f"""
+SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, (list_contains(labels, 'Companion') AND i = 1) AS companion
+FROM ({_LINES_OF.format(source=PARSED_PAGES_SQL, where=_USABLE + " AND len(qty_cells) = len(name_cells)")})
+"""
+
+PARSE_DECKLISTS_SQL = f"""
+SELECT page_id, deck_id, {_LINE_FIELDS}, player_name, player_username, tournament_name, tournament_number,
+       NULL AS error
+FROM ({_LINES_OF.format(source=PARSED_PAGES_SQL, where=_USABLE + " AND error IS NULL")})
+UNION ALL
+SELECT page_id, deck_id, NULL, NULL, NULL, NULL, NULL, player_name, player_username, tournament_name,
+       tournament_number, error
+FROM ({PARSED_PAGES_SQL}) WHERE {_USABLE} AND error IS NOT NULL
+"""
+
+PAGE_PARSE_ERRORS_SQL = f"""
+SELECT page_id, url, status, error AS reason FROM ({PARSED_PAGES_SQL}) WHERE error IS NOT NULL
+"""
+
+LATEST_DECK_PAGES_SQL = f"""
+SELECT url, page_id, fetched_at, fetches FROM (
+  SELECT url, page_id, fetched_at, {_USABLE} AS usable,
+         count(*) OVER (PARTITION BY url) AS fetches,
+         row_number() OVER (PARTITION BY url ORDER BY ({_USABLE}) DESC, fetched_at DESC, page_id DESC) AS rn
+  FROM deck_pages)
+WHERE rn = 1 AND usable
+"""
+
+_WINNERS = f"""
+SELECT * FROM ({PARSED_PAGES_SQL}) WHERE {_USABLE}
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
+DECK_PAGE_INGEST_SQL = f"""
+SELECT deck_id, {_LINE_FIELDS}, player_name, CAST(NULL AS BIGINT) AS player_id, tournament_name,
+       tournament_number, player_username
+FROM ({_LINES_OF.format(source=_WINNERS, where="error IS NULL")})
+"""
+
+_LISTED = f"""
+SELECT sheet_id, row_no, list_number, 'https://decklists.example/Decklist/View/' || list_number AS url
+FROM (SELECT s.sheet_id, s.row_no, coalesce(s.cells[13], '') AS list_number
+      FROM sheet_rows s
+      JOIN (SELECT sheet_id, max(tab_index) AS tab_index FROM sheet_rows GROUP BY sheet_id) l
+        USING (sheet_id, tab_index))
+WHERE list_number <> '' AND list_number NOT IN ('#N/A', 'N/A', 'NA', 'ERROR')
+"""
+
+LOOKUP_DECK_PAGES_SQL = f"""
+SELECT l.sheet_id, l.row_no, l.list_number, l.url, w.page_id, w.fetched_at
+FROM ({_LISTED}) l LEFT JOIN ({LATEST_DECK_PAGES_SQL}) w USING (url)
+"""
+
+MISSING_DECK_PAGES_SQL = f"""
+SELECT list_number, count(*) AS listings, count(DISTINCT sheet_id) AS sheets
+FROM ({LOOKUP_DECK_PAGES_SQL}) WHERE page_id IS NULL GROUP BY list_number
+"""
+
+DECK_SHEET_INGEST_SQL = f"""
+SELECT deck_id, {_LINE_FIELDS}, player_name, CAST(NULL AS BIGINT) AS player_id, tournament_name,
+       tournament_number, player_username
+FROM ({_LINES_OF.format(source=_WINNERS, where=f"error IS NULL AND url IN (SELECT url FROM ({_LISTED}))")})
+"""
+
+DECK_ARCHIVE_UPSERT_SQL = f"""
+WITH fresh AS ({DECK_PAGE_INGEST_SQL})
+SELECT * FROM deck_lines WHERE deck_id NOT IN (SELECT deck_id FROM fresh)
+UNION ALL
+SELECT * FROM fresh
+"""

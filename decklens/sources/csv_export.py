@@ -5,7 +5,8 @@ Player_Id, Tournament_Name, Tournament_Number, Player_Username.  A field
 holding the separator, a quote or a line break is quoted with inner quotes
 doubled; null is an empty field.  Files are read back by position with a
 declared all-string schema and typed explicitly, so only an empty field is
-null and a card named ``NA`` stays ``NA``.
+null and a card named ``NA`` stays ``NA``.  An empty string is written as an
+empty field too, so it reads back as null.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.operators.decks import counted
+from decklens.plans.reports import CARD_COPY_COUNTS_SQL
 from decklens.schemas import DECK_LINES
 from decklens.sources.tables import stream_path
 from decklens.streaming.sinks import BATCH, batch_writer, run_to_end
@@ -37,3 +38,7 @@ def card_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     root = run_folder(spark, "card_counts_stream")
     stream_card_totals(spark, stream_path(tables, "deck_lines"), f"{root}/totals", f"{root}/checkpoint")
     return current_totals(spark, f"{root}/totals")
+
+
+# Reference SQL: after every row has arrived the totals equal the batch copy counts.
+CARD_COUNTS_STREAM_SQL = CARD_COPY_COUNTS_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from decklens.operators.players import check_ids
+from decklens.plans.players import CHECK_IDS_SQL
 from decklens.schemas import ID_REQUESTS
 from decklens.sources.tables import read_table, stream_path
 from decklens.streaming.sinks import BATCH, batch_writer, run_to_end
@@ -33,3 +34,7 @@ def id_request_stream_check(spark: SparkSession, tables: str) -> DataFrame:
     registry = read_table(spark, tables, "id_registry")
     stream_id_checks(spark, stream_path(tables, "id_requests"), registry, f"{root}/checked", f"{root}/checkpoint")
     return checked_requests(spark, f"{root}/checked")
+
+
+# Reference SQL: after every request has arrived the checks equal the batch check.
+ID_REQUEST_STREAM_CHECK_SQL = CHECK_IDS_SQL

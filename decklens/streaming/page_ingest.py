@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.operators import pages as P
+from decklens.plans.pages import DECK_PAGE_INGEST_SQL
 from decklens.schemas import DECK_PAGES
 from decklens.sources.tables import stream_path
 from decklens.streaming.sinks import BATCH, batch_writer, run_to_end
@@ -50,3 +51,7 @@ def deck_page_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     stream_latest_pages(spark, stream_path(tables, "deck_pages"), f"{root}/winners", f"{root}/checkpoint")
     failed_pages(spark, f"{root}/winners").write.parquet(f"{root}/quarantine")
     return current_lines(spark, f"{root}/winners")
+
+
+# Reference SQL: after every page has arrived the lines equal the batch ingest.
+DECK_PAGE_STREAM_INGEST_SQL = DECK_PAGE_INGEST_SQL
