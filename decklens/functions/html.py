@@ -87,10 +87,24 @@ def leading_int(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]"), F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("int"))
 
 
-def author(html: Column) -> Column:
-    """struct(found, player_name, player_username) from the author element."""
-    inner = F.regexp_extract(html, AUTHOR_ELEMENT, 2)
-    found = html.rlike(AUTHOR_ELEMENT)
+def author_element(html: Column) -> Column:
+    """The whole first author element, or '' when the page has none.
+
+    One regex pass over the page; the fields below are read from this short
+    string, so the page is never scanned once per field.
+    """
+    return F.regexp_extract(html, AUTHOR_ELEMENT, 0)
+
+
+def tournament_element(html: Column) -> Column:
+    """The whole first event element, or '' when the page has none."""
+    return F.regexp_extract(html, TOURNAMENT_ELEMENT, 0)
+
+
+def author_fields(element: Column) -> Column:
+    """struct(found, player_name, player_username) from an author element."""
+    inner = F.regexp_extract(element, AUTHOR_ELEMENT, 2)
+    found = element != ""
     has_link = found & inner.rlike(FIRST_LINK)
     attrs = F.regexp_extract(inner, FIRST_LINK, 1)
     name = decode_entities(F.regexp_extract(inner, FIRST_LINK, 2))
@@ -102,10 +116,10 @@ def author(html: Column) -> Column:
     )
 
 
-def tournament(html: Column) -> Column:
-    """struct(found, tournament_number, tournament_name) from the event element."""
-    inner = F.regexp_extract(html, TOURNAMENT_ELEMENT, 2)
-    found = html.rlike(TOURNAMENT_ELEMENT) & inner.rlike(TOURNAMENT_LINK)
+def tournament_fields(element: Column) -> Column:
+    """struct(found, tournament_number, tournament_name) from an event element."""
+    inner = F.regexp_extract(element, TOURNAMENT_ELEMENT, 2)
+    found = (element != "") & inner.rlike(TOURNAMENT_LINK)
     return F.struct(
         found.alias("found"),
         F.when(found, F.regexp_extract(inner, TOURNAMENT_LINK, 1)).alias("tournament_number"),

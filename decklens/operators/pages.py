@@ -73,16 +73,21 @@ def parse_fields(pages: DataFrame) -> DataFrame:
     page parses).
     """
     html = F.col("html")
-    stage1 = pages.select(
+    stage0 = pages.select(
         *PAGE_HEADER,
         html.isNull().alias("html_missing"),
-        H.author(html).alias("author"),
-        H.tournament(html).alias("event"),
+        H.author_element(html).alias("author_elem"),
+        H.tournament_element(html).alias("event_elem"),
         H.cells(html, H.CARD_QUANTITY_CELL).alias("qty_cells"),
         H.cells(html, H.CARD_NAME_CELL).alias("name_cells"),
         H.cells(html, H.SECTION_LABEL_CELL).alias("labels"),
         H.cells(html, H.SECTION_QUANTITY_CELL).alias("section_qty_cells"),
     )
+    stage1 = stage0.select(
+        "*",
+        H.author_fields(F.col("author_elem")).alias("author"),
+        H.tournament_fields(F.col("event_elem")).alias("event"),
+    ).drop("author_elem", "event_elem")
     qtys = F.transform("qty_cells", H.digits_only_int)
     cards = F.transform("name_cells", H.link_text)
     section_qtys = F.transform("section_qty_cells", H.leading_int)
@@ -171,15 +176,27 @@ def extract_sections(pages: DataFrame) -> DataFrame:
 
 
 def extract_player(pages: DataFrame) -> DataFrame:
-    a = H.author(F.col("html"))
-    return usable_pages(pages).select("page_id", a["player_name"].alias("player_name"),
-                                      a["player_username"].alias("player_username"))
+    elems = usable_pages(pages).select("page_id", H.author_element(F.col("html")).alias("e"))
+    a = elems.select("page_id", H.author_fields(F.col("e")).alias("a"))
+    return a.select("page_id", "a.player_name", "a.player_username")
 
 
 def extract_tournament(pages: DataFrame) -> DataFrame:
-    t = H.tournament(F.col("html"))
-    return usable_pages(pages).select("page_id", t["tournament_number"].alias("tournament_number"),
-                                      t["tournament_name"].alias("tournament_name"))
+    elems = usable_pages(pages).select("page_id", H.tournament_element(F.col("html")).alias("e"))
+    t = elems.select("page_id", H.tournament_fields(F.col("e")).alias("t"))
+    return t.select("page_id", "t.tournament_number", "t.tournament_name")
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound per page.  When a batch scan yields fewer
+    partitions than the session has cores (a few large files), spread the
+    usable pages round-robin so every core parses; a table stored as many
+    files is left as it is.  Batch only: streams are spread by their files.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
 
 
 def _line_rows(f: DataFrame, value: Column, name: str) -> DataFrame:
@@ -271,11 +288,14 @@ def parsed_to_deck_lines(parsed: DataFrame) -> DataFrame:
     ).select(*DECK_LINE_COLUMNS)
 
 
+def failed_latest(latest: DataFrame) -> DataFrame:
+    """(page_id, url, reason) of latest fetches that failed parsing."""
+    return latest.where(F.col("error").isNotNull()).select("page_id", "url", F.col("error").alias("reason"))
+
+
 def ingest_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(deck lines from every address's latest usable fetch, failed latest
-    fetches as (page_id, url, status, reason))."""
-    latest = latest_parsed(parse_pages(pages).withColumn("status", F.lit(200)))
-    failed = latest.where(F.col("error").isNotNull()).select(
-        "page_id", "url", "status", F.col("error").alias("reason")
-    )
-    return parsed_to_deck_lines(latest), failed
+    fetches as (page_id, url, reason)).  Both derive from one parse; callers
+    that use both should store ``latest_parsed(parse_pages(pages))`` once."""
+    latest = latest_parsed(parse_pages(pages))
+    return parsed_to_deck_lines(latest), failed_latest(latest)

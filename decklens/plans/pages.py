@@ -15,7 +15,7 @@ from decklens.workspace import run_folder
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "deck_pages")
+    return P.spread_for_parsing(read_table(spark, tables, "deck_pages"))
 
 
 def select_cells(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,13 +67,21 @@ def deck_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
     Writes the deck-line table and a quarantine table of failed fetches
     (one row per page), and returns the deck lines.
     """
-    lines, failed = P.ingest_pages(_pages(spark, tables))
     out = run_folder(spark, "deck_page_ingest")
-    failed.write.parquet(f"{out}/quarantine")
-    lines.write.parquet(f"{out}/deck_lines")
+    latest = _latest_parsed_table(spark, tables, f"{out}/latest_pages")
+    P.failed_latest(latest).write.parquet(f"{out}/quarantine")
+    P.parsed_to_deck_lines(latest).write.parquet(f"{out}/deck_lines")
     return spark.read.parquet(f"{out}/deck_lines")
 
 
+def _latest_parsed_table(spark: SparkSession, tables: str, path: str) -> DataFrame:
+    """Parse every usable fetch, keep each address's newest, and store the
+    result (compact: no markup) so later steps read it instead of parsing
+    again."""
+    P.latest_parsed(P.parse_pages(_pages(spark, tables))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def listed_urls(rows: DataFrame) -> DataFrame:
     """Clean decklist numbers of every workbook with their page address."""
     return S.clean_deck_ids(rows).withColumn("url", deck_url(F.col("list_number")))
@@ -98,9 +106,10 @@ def deck_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Build an archive from the stored deck lines, merge the freshly parsed
     decks into it twice (the second run must change nothing) and return the
     archive."""
-    path = f"{run_folder(spark, 'deck_archive_upsert')}/archive"
+    out = run_folder(spark, "deck_archive_upsert")
+    path = f"{out}/archive"
     create_archive(read_table(spark, tables, "deck_lines"), path)
-    new_lines, _ = P.ingest_pages(_pages(spark, tables))
+    new_lines = P.parsed_to_deck_lines(_latest_parsed_table(spark, tables, f"{out}/latest_pages"))
     upsert_decks(spark, path, new_lines)
     upsert_decks(spark, path, new_lines)
     return read_archive(spark, path)
@@ -116,10 +125,8 @@ def deck_sheet_ingest(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "deck_sheet_ingest")
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
     wanted = listed.select("url").distinct()
-    parsed = P.latest_parsed(P.parse_pages(_pages(spark, tables)))
+    parsed = _latest_parsed_table(spark, tables, f"{out}/latest_pages")
     found = parsed.join(wanted, "url", "left_semi")
-    found.write.parquet(f"{out}/parsed")
-    found = spark.read.parquet(f"{out}/parsed")
     listed.join(found.select("url"), "url", "left_anti").groupBy("list_number").agg(
         F.count(F.lit(1)).alias("listings"), F.countDistinct("sheet_id").alias("sheets")
     ).write.parquet(f"{out}/missing_pages")
