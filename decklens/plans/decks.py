@@ -66,13 +66,14 @@ def filter_zone(spark: SparkSession, tables: str, zone: str = D.SIDEBOARD) -> Da
 
 
 def validate_deck_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine unusable lines: the failing rows are written to a
-    quarantine table, which is returned; the usable rows are what
-    ``decklens.operators.decks.split_valid_lines`` passes on."""
-    _, bad = D.split_valid_lines(_lines(spark, tables))
-    path = f"{run_folder(spark, 'validate_deck_lines')}/quarantine"
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    """Split the archive: usable lines go on unchanged to a clean table,
+    failing lines with their reason to a quarantine table, which is
+    returned."""
+    good, bad = D.split_valid_lines(_lines(spark, tables))
+    out = run_folder(spark, "validate_deck_lines")
+    good.write.parquet(f"{out}/deck_lines")
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def write_deck_texts(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

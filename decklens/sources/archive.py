@@ -6,8 +6,9 @@ are read (partition pruning keeps the rest untouched), the incoming decks'
 old lines are dropped, the new lines are added, and the result replaces
 exactly those buckets through dynamic partition overwrite.  The merged
 buckets are checkpointed first, so the write never reads the files it
-replaces.  Running a merge twice with the same input leaves the archive as
-it was after the first run.
+replaces.  Rows are shuffled by bucket before every write, so each write
+adds exactly one file per bucket it touches.  Running a merge twice with the
+same input leaves the archive as it was after the first run.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def create_archive(lines: DataFrame, path: str, buckets: int = ARCHIVE_BUCKETS)
     (
         lines.select(*DECK_LINE_COLUMNS)
         .withColumn(BUCKET, deck_bucket(buckets))
+        .repartition(buckets, BUCKET)
         .write.mode("errorifexists")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -60,4 +62,10 @@ def upsert_decks(spark: SparkSession, path: str, new_lines: DataFrame, buckets:
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     affected = stored.join(touched, BUCKET, "left_semi")
     merged = merge_decks(affected, fresh).withColumn(BUCKET, deck_bucket(buckets)).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    (
+        merged.repartition(buckets, BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )

@@ -43,12 +43,18 @@ def write_text_files(texts: DataFrame, folder: str, file_name: str = "file_name"
 
     The text writer ends every record with a newline; decklist texts always
     end with one, so it is removed first and the file equals the text.
+    Rows are hash-partitioned by file name over the configured shuffle
+    partitions, so file creation is spread over all tasks and a name that
+    somehow appears twice still lands in one file.
     """
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     body = F.when(F.col(text).endswith("\n"), F.expr(f"substring(`{text}`, 1, length(`{text}`) - 1)")).otherwise(
         F.col(text)
     )
     (
         texts.select(F.col(file_name).alias("file_name"), body.alias("value"))
+        .repartition(parts, "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
