@@ -58,14 +58,26 @@ def filter_zone(lines: DataFrame, zone: str) -> DataFrame:
     return lines.where(zone_predicate(zone))
 
 
+# Copies generated per array: a line with a huge quantity is expanded in
+# chunks of this size, so no task builds an array of ``qty`` elements.
+EXPAND_CHUNK = 4096
+
+
 def expand_copies(lines: DataFrame) -> DataFrame:
     """One row per physical copy; ``qty`` keeps its original value.
 
-    ``array_repeat`` with a null, zero or negative count yields no element,
-    so those lines vanish without a separate filter.
+    Lines with a null, zero or negative quantity give no rows.  Copies are
+    generated in two steps (chunks, then copies within a chunk) so memory
+    per line stays bounded whatever its quantity.
     """
-    rep = F.explode(F.array_repeat(F.lit(0), F.when(F.col("qty") > 0, F.col("qty")).otherwise(0)))
-    return lines.select(*lines.columns, rep.alias("_copy")).drop("_copy")
+    qty = F.col("qty")
+    n_chunks = (F.floor((qty - 1) / EXPAND_CHUNK) + 1).cast("int")
+    chunks = lines.where(qty > 0).select(
+        *lines.columns, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
+    )
+    in_chunk = F.least(F.lit(EXPAND_CHUNK), qty - F.col("_chunk") * EXPAND_CHUNK)
+    copies_ = chunks.select(*lines.columns, F.explode(F.array_repeat(F.lit(0), in_chunk)).alias("_copy"))
+    return copies_.drop("_copy")
 
 
 def export_zone(sideboard: Column | None = None) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decklens.functions.ids import ID_SEED, mint_id
+from decklens.workspace import shared_root
 
 
 def registered_ids(registry: DataFrame) -> DataFrame:
@@ -17,14 +18,21 @@ def registered_ids(registry: DataFrame) -> DataFrame:
 def check_ids(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per request: taken when the id is null or registered.
 
-    A left join to the distinct registry ids keeps exactly one row per
-    request; adaptive execution broadcasts the registry when it is small
-    and falls back to a sort-merge join when it is not.
+    Requests without an id are taken outright and never enter the join, so
+    a large share of null ids cannot pile onto one join task.  The rest
+    meet the distinct registry ids in a left join, which keeps exactly one
+    row per request; adaptive execution broadcasts the registry when its
+    measured size is small and sort-merge joins it otherwise.
     """
+    cols = ["request_id", "taken", "new_id", "name", "username"]
     reg = registered_ids(registry).select(F.col("player_id").alias("_reg"))
-    joined = requests.join(reg, requests["new_id"] == reg["_reg"], "left")
-    taken = F.col("new_id").isNull() | F.col("_reg").isNotNull()
-    return joined.select("request_id", taken.alias("taken"), "new_id", "name", "username")
+    with_id = requests.where(F.col("new_id").isNotNull())
+    joined = with_id.join(reg, with_id["new_id"] == reg["_reg"], "left")
+    checked = joined.select("request_id", F.col("_reg").isNotNull().alias("taken"), "new_id", "name", "username")
+    no_id = requests.where(F.col("new_id").isNull()).select(
+        "request_id", F.lit(True).alias("taken"), "new_id", "name", "username"
+    )
+    return checked.select(*cols).unionByName(no_id.select(*cols))
 
 
 def id_keys(requests: DataFrame, key: str = "username") -> DataFrame:
@@ -51,6 +59,7 @@ def assign_unique_player_ids(keys: DataFrame, registry: DataFrame, seed: int = I
     only a handful of keys remain; each round's result is checkpointed to
     keep the plan short.
     """
+    shared_root(keys.sparkSession)
     reg = registered_ids(registry).select(F.col("player_id").alias("new_id"))
     pending = keys.select("username", F.lit(0).alias("attempt"))
     accepted = None

@@ -19,14 +19,12 @@ _CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registering one if unset."""
-    root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="decklens-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

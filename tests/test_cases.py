@@ -202,3 +202,20 @@ def test_report_zones_and_ties(spark):
         pass
     else:
         raise AssertionError("unknown zone accepted")
+
+
+def test_expansion_of_large_quantities_is_exact(spark):
+    from decklens.operators.decks import EXPAND_CHUNK
+
+    rows = [(1, 0, EXPAND_CHUNK * 2 + 5, "Owl"), (1, 1, EXPAND_CHUNK, "Fen"), (1, 2, 1, "Elk")]
+    lines = spark.createDataFrame(rows, "deck_id long, pos int, qty int, card string")
+    got = {r.card: r["count"] for r in D.expand_copies(lines).groupBy("card").count().collect()}
+    assert got == {"Owl": EXPAND_CHUNK * 2 + 5, "Fen": EXPAND_CHUNK, "Elk": 1}
+
+
+def test_requests_without_id_are_taken_without_a_join(spark):
+    req = spark.createDataFrame([(i, None, "n", "u") for i in range(50)] + [(99, 7, "m", "v")],
+                                "request_id long, new_id long, name string, username string")
+    reg = spark.createDataFrame([(8,)], "player_id long")
+    got = {r.request_id: r.taken for r in PL.check_ids(req, reg).collect()}
+    assert len(got) == 51 and all(got[i] for i in range(50)) and got[99] is False
