@@ -88,7 +88,7 @@ def write_deck_texts(spark: SparkSession, tables: str, folder: str | None = None
     return written
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 
 EXPAND_COPIES_SQL = """

@@ -17,7 +17,7 @@ def append_decklists(spark: SparkSession, tables: str, fmt: str = "csv", folder:
     return read_decklists(spark, target, fmt=fmt, header=False)
 
 
-# Reference SQL (DuckDB dialect): one append of the whole table reads back
+# Expected-result SQL (DuckDB dialect): one append of the whole table reads back
 # as the nine export columns of every stored line.
 APPEND_DECKLISTS_SQL = """
 SELECT qty, card, sideboard, companion, player_name, player_id, tournament_name, tournament_number,

@@ -140,7 +140,7 @@ def deck_sheet_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return lines
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 
 def _cells_sql(cell_class: str) -> str:

@@ -27,7 +27,7 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return PL.registry_conflicts(read_table(spark, tables, "id_registry"))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the jobs return.
 
 CHECK_IDS_SQL = """
 SELECT request_id,

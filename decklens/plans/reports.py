@@ -70,7 +70,7 @@ def report_from_exports(spark: SparkSession, exports: str, k: int = R.TOP_K,
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 
 CARD_COPY_COUNTS_SQL = """

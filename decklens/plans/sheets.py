@@ -85,7 +85,7 @@ def qualifier_deck_texts(spark: SparkSession, tables: str) -> DataFrame:
     return D.deck_texts(lines, ["tournament_number", "player_name"])
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 
 _PLAYER_RESULTS = """

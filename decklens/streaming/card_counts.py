@@ -40,5 +40,5 @@ def card_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     return current_totals(spark, f"{root}/totals")
 
 
-# Reference SQL: after every row has arrived the totals equal the batch copy counts.
+# Expected-result SQL: after every row has arrived the totals equal the batch copy counts.
 CARD_COUNTS_STREAM_SQL = CARD_COPY_COUNTS_SQL

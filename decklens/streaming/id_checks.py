@@ -36,5 +36,5 @@ def id_request_stream_check(spark: SparkSession, tables: str) -> DataFrame:
     return checked_requests(spark, f"{root}/checked")
 
 
-# Reference SQL: after every request has arrived the checks equal the batch check.
+# Expected-result SQL: after every request has arrived the checks equal the batch check.
 ID_REQUEST_STREAM_CHECK_SQL = CHECK_IDS_SQL

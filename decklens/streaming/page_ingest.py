@@ -53,5 +53,5 @@ def deck_page_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return current_lines(spark, f"{root}/winners")
 
 
-# Reference SQL: after every page has arrived the lines equal the batch ingest.
+# Expected-result SQL: after every page has arrived the lines equal the batch ingest.
 DECK_PAGE_STREAM_INGEST_SQL = DECK_PAGE_INGEST_SQL

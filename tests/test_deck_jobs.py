@@ -1,4 +1,4 @@
-"""Deck-line jobs against their reference SQL on generated and odd tables."""
+"""Deck-line jobs against their expected-result SQL on generated and odd tables."""
 
 from __future__ import annotations
 

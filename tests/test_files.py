@@ -84,7 +84,7 @@ def test_archive_upsert_replaces_decks_and_is_idempotent(spark, tmp_path):
     assert once == want
 
 
-def test_deck_texts_of_the_fixture_deck(spark):
+def test_deck_texts_of_a_sample_deck(spark):
     rows = [(1, 0, 1, "Owl", False, True, "Ann"), (1, 1, 4, "Spark", False, False, "Ann"),
             (1, 2, 2, "Fen", False, False, "Ann"), (1, 3, 2, "Spark", True, False, "Ann"),
             (1, 4, 1, "Owl", True, False, "Ann"), (2, 0, 1, "Owl", False, True, "Cy")]

@@ -1,4 +1,4 @@
-"""Page jobs against their reference SQL on generated and odd tables."""
+"""Page jobs against their expected-result SQL on generated and odd tables."""
 
 from __future__ import annotations
 

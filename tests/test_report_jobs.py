@@ -1,4 +1,4 @@
-"""Report and summary jobs against their reference SQL."""
+"""Report and summary jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

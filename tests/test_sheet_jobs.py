@@ -1,4 +1,4 @@
-"""Sheet, match and player-id jobs against their reference SQL."""
+"""Sheet, match and player-id jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
