@@ -14,15 +14,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decklens.operators.decks import ALL, COMPANION, MAIN, SIDEBOARD, ZONES, copies, counted, zone_predicate
+from decklens.operators.decks import ALL, ZONES, counted, zone_predicate
 
 TOP_K = 10
 NAME_LIST_K = 15
 
+# How a line is weighted: "copies" sums its positive quantity; "rows"
+# counts the row itself, which gives copies only on expanded lines (one row
+# per copy).  Never sum quantities of expanded rows.
+WEIGHTS = ("copies", "rows")
 
-def card_copy_counts(lines: DataFrame) -> DataFrame:
+
+def _weight(weight: str):
+    if weight == "copies":
+        return counted(), F.col("qty").cast("bigint")
+    if weight == "rows":
+        return F.col("card").isNotNull(), F.lit(1).cast("bigint")
+    raise ValueError(f"weight must be one of {WEIGHTS}, got {weight!r}")
+
+
+def card_copy_counts(lines: DataFrame, weight: str = "copies") -> DataFrame:
     """(card, total) for every card with at least one counted line."""
-    return lines.where(counted()).groupBy("card").agg(F.sum(F.col("qty").cast("bigint")).alias("total"))
+    keep, value = _weight(weight)
+    return lines.where(keep).groupBy("card").agg(F.sum(value).alias("total"))
 
 
 def card_line_counts(lines: DataFrame) -> DataFrame:
@@ -41,9 +55,9 @@ def _ranked(df: DataFrame, partition: Sequence[str], order: Sequence, k: int) ->
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top_cards(lines: DataFrame, zone: str = ALL, k: int = TOP_K) -> DataFrame:
+def top_cards(lines: DataFrame, zone: str = ALL, k: int = TOP_K, weight: str = "copies") -> DataFrame:
     """(rank, card, total) for the ``k`` cards with most copies in ``zone``."""
-    counts = card_copy_counts(lines.where(zone_predicate(zone)))
+    counts = card_copy_counts(lines.where(zone_predicate(zone)), weight)
     return _ranked(counts, [], [F.desc("total"), F.asc("card")], k).select("rank", "card", "total")
 
 
@@ -58,22 +72,22 @@ def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     return _ranked(lines, [], [F.asc("deck_id"), F.asc("pos")], n).select("rank", *lines.columns)
 
 
-def _zone_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One scan, one aggregation: per (keys, card) the copies of every zone,
+def _zone_totals(lines: DataFrame, keys: Sequence[str], weight: str = "copies") -> DataFrame:
+    """One scan, one aggregation: per (keys, card) the total of every zone,
     then one row per zone with a positive total."""
-    per_card = lines.where(counted()).groupBy(*keys, "card").agg(
-        copies().alias(ALL),
-        copies(zone_predicate(MAIN)).alias(MAIN),
-        copies(zone_predicate(SIDEBOARD)).alias(SIDEBOARD),
-        copies(zone_predicate(COMPANION)).alias(COMPANION),
-    )
+    keep, value = _weight(weight)
+
+    def total(zone: str):
+        return F.coalesce(F.sum(F.when(zone_predicate(zone), value)), F.lit(0).cast("bigint")).alias(zone)
+
+    per_card = lines.where(keep).groupBy(*keys, "card").agg(*[total(z) for z in ZONES])
     stacked = per_card.unpivot([*keys, "card"], list(ZONES), "zone", "total")
     return stacked.where(F.col("total") > 0)
 
 
-def card_report(lines: DataFrame, k: int = TOP_K) -> DataFrame:
+def card_report(lines: DataFrame, k: int = TOP_K, weight: str = "copies") -> DataFrame:
     """(zone, rank, card, total): the top ``k`` of all four zones at once."""
-    ranked = _ranked(_zone_totals(lines, []), ["zone"], [F.desc("total"), F.asc("card")], k)
+    ranked = _ranked(_zone_totals(lines, [], weight), ["zone"], [F.desc("total"), F.asc("card")], k)
     return ranked.select("zone", "rank", "card", "total")
 
 

@@ -219,3 +219,15 @@ def test_requests_without_id_are_taken_without_a_join(spark):
     reg = spark.createDataFrame([(8,)], "player_id long")
     got = {r.request_id: r.taken for r in PL.check_ids(req, reg).collect()}
     assert len(got) == 51 and all(got[i] for i in range(50)) and got[99] is False
+
+
+def test_counting_expanded_rows_equals_weighting_by_copies(spark):
+    from decklens.sources.tables import read_table
+    from tests.conftest import tables_dir
+
+    lines = read_table(spark, tables_dir("odd"), "deck_lines")
+    by_rows = R.card_report(D.expand_copies(lines), weight="rows")
+    by_copies = R.card_report(lines)
+    assert sorted(by_rows.collect()) == sorted(by_copies.collect())
+    main_rows = R.top_cards(D.expand_copies(lines), "main", weight="rows").collect()
+    assert main_rows == R.top_cards(lines, "main").collect()
