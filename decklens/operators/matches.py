@@ -57,3 +57,20 @@ def player_match_record(matches: DataFrame) -> DataFrame:
         )
 
     return per_side.groupBy("sheet_id", "player").agg(n("win"), n("loss"), n("draw"), n("bye"), n("unknown"))
+
+
+def player_opponents(matches: DataFrame) -> DataFrame:
+    """(sheet_id, player, matches, opponents): matches played against a
+    named opponent and how many distinct opponents, per workbook.
+
+    Each match gives two (player, opponent) rows; the distinct count runs on
+    (sheet, player, opponent) pairs, so a busy player spreads over tasks.
+    """
+    pairs = F.array(
+        F.struct(F.col("player_1").alias("player"), F.col("player_2").alias("opponent")),
+        F.struct(F.col("player_2").alias("player"), F.col("player_1").alias("opponent")),
+    )
+    sides = matches.select("sheet_id", F.inline(pairs)).where((F.col("player") != "") & (F.col("opponent") != ""))
+    return sides.groupBy("sheet_id", "player").agg(
+        F.count(F.lit(1)).alias("matches"), F.countDistinct("opponent").alias("opponents")
+    )

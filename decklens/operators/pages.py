@@ -299,3 +299,16 @@ def ingest_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     that use both should store ``latest_parsed(parse_pages(pages))`` once."""
     latest = latest_parsed(parse_pages(pages))
     return parsed_to_deck_lines(latest), failed_latest(latest)
+
+
+def card_trend_by_month(latest: DataFrame) -> DataFrame:
+    """(month, card, copies, decks) from each address's newest parsed fetch:
+    copies of each card per calendar month (UTC, 'YYYY-MM') of that fetch,
+    and the number of distinct decks playing it that month."""
+    ok = latest.where(F.col("error").isNull()).select(
+        F.date_format("fetched_at", "yyyy-MM").alias("month"), "deck_id", F.explode("lines").alias("l")
+    )
+    rows = ok.where((F.col("l.qty") > 0) & F.col("l.card").isNotNull()).select(
+        "month", "deck_id", F.col("l.card").alias("card"), F.col("l.qty").cast("bigint").alias("qty")
+    )
+    return rows.groupBy("month", "card").agg(F.sum("qty").alias("copies"), F.countDistinct("deck_id").alias("decks"))

@@ -96,3 +96,16 @@ def card_report_by_tournament(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     totals = _zone_totals(lines, ["tournament_number"])
     ranked = _ranked(totals, ["tournament_number", "zone"], [F.desc("total"), F.asc("card")], k)
     return ranked.select("tournament_number", "zone", "rank", "card", "total")
+
+
+def card_zone_share(lines: DataFrame) -> DataFrame:
+    """(card, copies, main_copies, sideboard_copies, sideboard_share): how
+    much of each card's play sits in sideboards, in one aggregation."""
+    from decklens.operators.decks import MAIN, SIDEBOARD, copies
+
+    agg = lines.where(counted()).groupBy("card").agg(
+        copies().alias("copies"),
+        copies(zone_predicate(MAIN)).alias("main_copies"),
+        copies(zone_predicate(SIDEBOARD)).alias("sideboard_copies"),
+    )
+    return agg.withColumn("sideboard_share", (F.col("sideboard_copies") / F.col("copies")).cast("double"))

@@ -82,6 +82,11 @@ def _latest_parsed_table(spark: SparkSession, tables: str, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def card_trend_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Copies and decks per card and month of each deck's newest fetch."""
+    return P.card_trend_by_month(P.latest_parsed(P.parse_pages(_pages(spark, tables))))
+
+
 def listed_urls(rows: DataFrame) -> DataFrame:
     """Clean decklist numbers of every workbook with their page address."""
     return S.clean_deck_ids(rows).withColumn("url", deck_url(F.col("list_number")))
@@ -321,3 +326,12 @@ SELECT * FROM deck_lines WHERE deck_id NOT IN (SELECT deck_id FROM fresh)
 UNION ALL
 SELECT * FROM fresh
 """
+
+CARD_TREND_BY_MONTH_SQL = f"""
+SELECT strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m') AS month, card, CAST(sum(qty) AS BIGINT) AS copies,
+       count(DISTINCT deck_id) AS decks
+FROM (SELECT deck_id, fetched_at, {_LINE_FIELDS}
+      FROM ({_LINES_OF.format(source=_WINNERS, where="error IS NULL")}))
+WHERE qty > 0 AND card IS NOT NULL
+GROUP BY ALL
+"""

@@ -59,6 +59,10 @@ def card_report_by_tournament(spark: SparkSession, tables: str) -> DataFrame:
     return R.card_report_by_tournament(_lines(spark, tables))
 
 
+def card_zone_share(spark: SparkSession, tables: str) -> DataFrame:
+    return R.card_zone_share(_lines(spark, tables))
+
+
 def report_from_exports(spark: SparkSession, exports: str, k: int = R.TOP_K,
                         out: str | None = None) -> DataFrame:
     """Read headered decklist CSV exports with a declared schema, build the
@@ -136,3 +140,11 @@ FROM t QUALIFY rank <= {k}
 CARD_REPORT_SQL = _zone_report_sql()
 MOST_PLAYED_REPORT_SQL = CARD_REPORT_SQL
 CARD_REPORT_BY_TOURNAMENT_SQL = _zone_report_sql("tournament_number")
+
+CARD_ZONE_SHARE_SQL = """
+SELECT card, CAST(sum(qty) AS BIGINT) AS copies,
+       CAST(coalesce(sum(qty) FILTER (WHERE NOT sideboard), 0) AS BIGINT) AS main_copies,
+       CAST(coalesce(sum(qty) FILTER (WHERE sideboard), 0) AS BIGINT) AS sideboard_copies,
+       CAST(coalesce(sum(qty) FILTER (WHERE sideboard), 0) AS DOUBLE) / sum(qty) AS sideboard_share
+FROM deck_lines WHERE qty > 0 AND card IS NOT NULL GROUP BY card
+"""

@@ -62,6 +62,10 @@ def player_match_record(spark: SparkSession, tables: str) -> DataFrame:
     return M.player_match_record(M.match_results(_rows(spark, tables)))
 
 
+def player_opponents(spark: SparkSession, tables: str) -> DataFrame:
+    return M.player_opponents(M.match_results(_rows(spark, tables)))
+
+
 def qualifier_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Deck lines of players who qualified in a workbook of their event.
 
@@ -219,3 +223,11 @@ SELECT keys.tournament_number, keys.player_name,
               AND p.sideboard), '') AS deck_text
 FROM keys
 """
+
+PLAYER_OPPONENTS_SQL = f"""
+WITH m AS ({MATCH_RESULTS_SQL}),
+sides AS (SELECT sheet_id, player_1 AS player, player_2 AS opponent FROM m
+          UNION ALL SELECT sheet_id, player_2, player_1 FROM m)
+SELECT sheet_id, player, count(*) AS matches, count(DISTINCT opponent) AS opponents
+FROM sides WHERE player <> '' AND opponent <> '' GROUP BY ALL
+"""
