@@ -9,21 +9,24 @@ shifts every task's numbers by the rows of the same key in earlier tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(df: DataFrame, key: str, order: str, name: str = "ordinal") -> DataFrame:
+def number_within(df: DataFrame, key: str | Sequence[str], order: str, name: str = "ordinal") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``key`` by ascending ``order``.
 
-    Rows equal in (key, order) get consecutive numbers in an arbitrary
-    order among themselves.
+    ``key`` is one column or several.  Rows equal in (key, order) get
+    consecutive numbers in an arbitrary order among themselves.
     """
-    ranged = df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+    keys = [key] if isinstance(key, str) else list(key)
+    ranged = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    stats = tagged.groupBy("_part", key).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = tagged.groupBy("_part", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(offsets.select("_part", key, "_first", "_offset"), ["_part", key])
+    joined = tagged.join(offsets.select("_part", *keys, "_first", "_offset"), ["_part", *keys])
     numbered = joined.withColumn(name, (F.col("_mono") - F.col("_first") + 1 + F.col("_offset")).cast("bigint"))
     return numbered.drop("_part", "_mono", "_first", "_offset")

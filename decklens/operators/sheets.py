@@ -112,14 +112,28 @@ def qualifiers(rows: DataFrame, threshold: int = QUALIFYING_POINTS) -> DataFrame
 def zip_sheet_columns(rows: DataFrame, left: str = "I", right: str = "J", name: str = PLAYER_RESULTS_TAB,
                       left_as: str = "player", right_as: str = "points") -> DataFrame:
     """Pair the n-th non-blank cells of two columns after dropping each
-    column's header separately, stopping at the shorter column."""
-    def numbered(column: str, alias: str) -> DataFrame:
-        values = drop_header(drop_blank_cells(column_values(rows, column, name=name, value=alias), alias))
-        return number_within(values, "sheet_id", "row_no").select("sheet_id", "ordinal", alias)
+    column's header separately, stopping at the shorter column.
 
-    return numbered(left, left_as).join(numbered(right, right_as), ["sheet_id", "ordinal"]).select(
-        "sheet_id", "ordinal", left_as, right_as
+    Both columns are stacked with a tag and numbered in one pass within
+    (workbook, tag); one aggregation on (workbook, position) then puts the
+    two values side by side, keeping positions both columns reach.
+    """
+    tab = select_tab(rows, name=name)
+    stacked = tab.select(
+        "sheet_id", "row_no",
+        F.inline(F.array(
+            F.struct(F.lit(left_as).alias("_side"), cell(left).alias("value")),
+            F.struct(F.lit(right_as).alias("_side"), cell(right).alias("value")),
+        )),
+    ).where(F.col("value") != "")
+    first = stacked.groupBy("sheet_id", "_side").agg(F.min("row_no").alias("_first"))
+    body = stacked.join(first, ["sheet_id", "_side"]).where(F.col("row_no") > F.col("_first")).drop("_first")
+    numbered = number_within(body, ["sheet_id", "_side"], "row_no")
+    paired = numbered.groupBy("sheet_id", "ordinal").agg(
+        F.max(F.when(F.col("_side") == left_as, F.col("value"))).alias(left_as),
+        F.max(F.when(F.col("_side") == right_as, F.col("value"))).alias(right_as),
     )
+    return paired.where(F.col(left_as).isNotNull() & F.col(right_as).isNotNull())
 
 
 def event_numbers(rows: DataFrame) -> DataFrame:
