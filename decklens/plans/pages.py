@@ -15,9 +15,15 @@ from decklens.workspace import run_folder
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages for jobs that parse markup, spread over all cores."""
     return P.spread_for_parsing(read_table(spark, tables, "deck_pages"))
 
 
+def _page_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages for jobs that only need fetch metadata; nothing is parsed."""
+    return read_table(spark, tables, "deck_pages")
+
+
 def select_cells(spark: SparkSession, tables: str) -> DataFrame:
     return P.select_cells(_pages(spark, tables))
 
@@ -51,7 +57,7 @@ def flag_companion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_deck_pages(spark: SparkSession, tables: str) -> DataFrame:
-    return P.latest_fetches(_pages(spark, tables))
+    return P.latest_fetches(_page_index(spark, tables))
 
 
 def page_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,7 +100,7 @@ def listed_urls(rows: DataFrame) -> DataFrame:
 
 def lookup_deck_pages(spark: SparkSession, tables: str) -> DataFrame:
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
-    latest = P.latest_fetches(_pages(spark, tables)).select("url", "page_id", "fetched_at")
+    latest = P.latest_fetches(_page_index(spark, tables)).select("url", "page_id", "fetched_at")
     return listed.join(latest, "url", "left").select(
         "sheet_id", "row_no", "list_number", "url", "page_id", "fetched_at"
     )
