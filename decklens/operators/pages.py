@@ -68,9 +68,10 @@ def parse_fields(pages: DataFrame) -> DataFrame:
     """One row per fetch with every extracted field, kept as arrays.
 
     Columns: the page header, ``deck_id``, ``author`` and ``event`` structs,
-    ``qty_cells``, ``qtys``, ``cards``, ``labels``, ``section_qtys``,
-    ``sideboard`` and ``companion`` flag arrays and ``error`` (null when the
-    page parses).
+    ``qty_cells``, ``labels``, ``qtys``, ``cards``, ``section_qtys``, the cell
+    counts ``n_qty`` and ``n_name``, ``error`` (the first of ``PAGE_ERRORS``
+    that applies, null when the page parses), the ``sideboard`` flag array
+    (null on error) and ``has_companion``.
     """
     html = F.col("html")
     stage0 = pages.select(

@@ -126,12 +126,13 @@ def deck_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_archive(spark, path)
 
 
-def deck_sheet_ingest(spark: SparkSession, tables: str) -> DataFrame:
+def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:
     """Decklist numbers from the workbooks -> stored pages -> deck lines.
 
     Writes a report of listed numbers without a usable page, a quarantine of
-    listed pages that fail parsing, and merges the parsed decks into an
-    archive; returns the parsed lines of the listed decks.
+    listed pages that fail parsing, and merges the parsed decks into
+    ``archive`` (an existing archive folder; a new one in the run folder when
+    not given); returns the parsed lines of the listed decks.
     """
     out = run_folder(spark, "deck_sheet_ingest")
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
@@ -145,8 +146,9 @@ def deck_sheet_ingest(spark: SparkSession, tables: str) -> DataFrame:
         "page_id", "url", F.col("error").alias("reason")
     ).write.parquet(f"{out}/quarantine")
     lines = P.parsed_to_deck_lines(found)
-    archive = f"{out}/archive"
-    create_archive(lines.limit(0), archive)
+    if archive is None:
+        archive = f"{out}/archive"
+        create_archive(lines.limit(0), archive)
     upsert_decks(spark, archive, lines)
     return lines
 

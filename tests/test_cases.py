@@ -71,6 +71,7 @@ def test_broken_pages_give_one_error_row_each(spark):
     errors = {r.page_id: r.reason for r in P.page_parse_errors(pages).collect()}
     assert errors == {1: "no_author", 2: "no_sections", 3: "bad_quantity", 4: "no_tournament",
                       5: "cell_mismatch", 6: "http_status", 7: "no_html"}
+    assert set(errors.values()) <= set(P.PAGE_ERRORS)
     parsed = P.parse_decklists(pages).collect()
     assert sorted(r.page_id for r in parsed) == [1, 2, 3, 4, 5]
     assert all(r.pos is None and r.error for r in parsed)
