@@ -1,44 +1,49 @@
-"""The decklist archive: deck lines stored as Parquet, partitioned by a hash
-bucket of ``deck_id``.
-
-A merge rewrites only the buckets that hold incoming decks: those buckets
-are read (partition pruning keeps the rest untouched), the incoming decks'
-old lines are dropped, the new lines are added, and the result replaces
-exactly those buckets through dynamic partition overwrite.  The merged
-buckets are checkpointed first, so the write never reads the files it
-replaces.  Rows are shuffled by bucket before every write, so each write
-adds exactly one file per bucket it touches.  Running a merge twice with the
-same input leaves the archive as it was after the first run.
+"""The decklist archive: deck lines stored as Parquet, partitioned by ranges
+of ``deck_id``.
+
+Deck numbers grow over time and fresh pages belong to recent events, so a
+merge of new decks touches only the newest ranges.  A merge reads the ranges
+that hold incoming decks (partition pruning leaves the rest untouched), drops
+the incoming decks' old lines, adds the new lines, and replaces exactly those
+ranges through dynamic partition overwrite.  The merged ranges are
+checkpointed first, so the write never reads the files it replaces.  Rows are
+shuffled by range before every write, so each write adds one file per range
+it touches.  Running a merge twice with the same input leaves the archive as
+it was after the first run.
+
+A range holds ``range_width`` consecutive deck numbers, so its size is
+bounded by that width times the lines of a deck, whatever the key
+distribution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decklens.schemas import DECK_LINE_COLUMNS, DECK_LINES
 from decklens.workspace import shared_root
 
-ARCHIVE_BUCKETS = 64
-BUCKET = "bucket"
+RANGE_WIDTH = 10_000
+DECK_RANGE = "deck_range"
 
-# Stored layout: the deck-line columns plus the bucket partition column.
-ARCHIVE_SCHEMA = T.StructType(DECK_LINES.fields + [T.StructField(BUCKET, T.IntegerType())])
+# Stored layout: the deck-line columns plus the range partition column.
+ARCHIVE_SCHEMA = T.StructType(DECK_LINES.fields + [T.StructField(DECK_RANGE, T.LongType())])
 
 
-def deck_bucket(buckets: int = ARCHIVE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("deck_id")), F.lit(buckets)).cast("int")
+def deck_range(range_width: int = RANGE_WIDTH) -> Column:
+    return F.floor(F.col("deck_id") / F.lit(range_width)).cast("bigint")
 
 
-def create_archive(lines: DataFrame, path: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+def create_archive(lines: DataFrame, path: str, range_width: int = RANGE_WIDTH) -> None:
     """Store ``lines`` as a new archive; fails if ``path`` already exists."""
     (
         lines.select(*DECK_LINE_COLUMNS)
-        .withColumn(BUCKET, deck_bucket(buckets))
-        .repartition(buckets, BUCKET)
+        .withColumn(DECK_RANGE, deck_range(range_width))
+        .repartition(DECK_RANGE)
         .write.mode("errorifexists")
-        .partitionBy(BUCKET)
+        .partitionBy(DECK_RANGE)
         .parquet(path)
     )
 
@@ -54,18 +59,18 @@ def merge_decks(archive: DataFrame, new_lines: DataFrame) -> DataFrame:
     return kept.select(*DECK_LINE_COLUMNS).unionByName(new_lines.select(*DECK_LINE_COLUMNS))
 
 
-def upsert_decks(spark: SparkSession, path: str, new_lines: DataFrame, buckets: int = ARCHIVE_BUCKETS) -> None:
+def upsert_decks(spark: SparkSession, path: str, new_lines: DataFrame, range_width: int = RANGE_WIDTH) -> None:
     """Replace, deck by deck, the archive's lines with ``new_lines``."""
     shared_root(spark)
-    fresh = new_lines.select(*DECK_LINE_COLUMNS).withColumn(BUCKET, deck_bucket(buckets))
-    touched = fresh.select(BUCKET).distinct()
+    fresh = new_lines.select(*DECK_LINE_COLUMNS).withColumn(DECK_RANGE, deck_range(range_width))
+    touched = fresh.select(DECK_RANGE).distinct()
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    affected = stored.join(touched, BUCKET, "left_semi")
-    merged = merge_decks(affected, fresh).withColumn(BUCKET, deck_bucket(buckets)).checkpoint()
+    affected = stored.join(touched, DECK_RANGE, "left_semi")
+    merged = merge_decks(affected, fresh).withColumn(DECK_RANGE, deck_range(range_width)).checkpoint()
     (
-        merged.repartition(buckets, BUCKET)
+        merged.repartition(DECK_RANGE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(DECK_RANGE)
         .parquet(path)
     )

@@ -72,13 +72,13 @@ def test_write_deck_texts_job_writes_one_file_per_player(spark):
 def test_archive_upsert_replaces_decks_and_is_idempotent(spark, tmp_path):
     lines = spark.createDataFrame(ODD_LINES, DECK_LINES)
     path = str(tmp_path / "archive")
-    create_archive(lines, path, buckets=4)
+    create_archive(lines, path, range_width=2)
     fresh = spark.createDataFrame(
         [(2, 0, 4, "Owl", False, False, "José", None, "Spring", "593", "jose"),
          (9, 0, 1, "Fen", False, False, "Bo", None, "Spring", "593", "bo")], DECK_LINES)
-    upsert_decks(spark, path, fresh, buckets=4)
+    upsert_decks(spark, path, fresh, range_width=2)
     once = spark_rows(read_archive(spark, path))
-    upsert_decks(spark, path, fresh, buckets=4)
+    upsert_decks(spark, path, fresh, range_width=2)
     assert spark_rows(read_archive(spark, path)) == once
     want = spark_rows(lines.where("deck_id <> 2")) + spark_rows(fresh)
     assert once == want
@@ -92,3 +92,15 @@ def test_deck_texts_of_a_sample_deck(spark):
         rows, "deck_id long, pos int, qty int, card string, sideboard boolean, companion boolean, player_name string")
     texts = dict((r[0], r[1]) for r in D.deck_texts(lines).collect())
     assert texts == {"Ann": "2 Fen\n4 Spark\n\nSideboard\n1 Owl\n2 Spark\n", "Cy": "\nSideboard\n"}
+
+
+def test_archive_merge_rewrites_only_touched_ranges(spark, tmp_path):
+    lines = spark.createDataFrame(ODD_LINES, DECK_LINES)
+    path = str(tmp_path / "archive")
+    create_archive(lines, path, range_width=2)
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "deck_range=*", "*.parquet"))}
+    fresh = spark.createDataFrame([(9, 0, 1, "Fen", False, False, "Bo", None, "Spring", "593", "bo")], DECK_LINES)
+    upsert_decks(spark, path, fresh, range_width=2)
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "deck_range=*", "*.parquet"))}
+    assert {p: t for p, t in after.items() if "deck_range=4" not in p} == before
+    assert any("deck_range=4" in p for p in after)
