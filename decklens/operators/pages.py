@@ -268,9 +268,19 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 def latest_parsed(parsed: DataFrame) -> DataFrame:
     """The parsed page of the newest usable fetch per url (ties: page_id).
 
-    ``max_by`` is combined map-side, so only one parsed page per address and
-    task crosses the shuffle, and raw markup never does.
+    The winner of each address is found from (url, fetched_at, page_id)
+    alone, then the parsed pages are semi-joined to the winning ids: parsed
+    payloads are never sorted, and adaptive execution broadcasts the winner
+    ids when their measured size is small, leaving the parsed side in place.
+    Batch only; streams use ``latest_parsed_by_aggregation``.
     """
+    winners = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
+    return parsed.join(winners.select(F.col("_w.page_id").alias("page_id")), "page_id", "left_semi")
+
+
+def latest_parsed_by_aggregation(parsed: DataFrame) -> DataFrame:
+    """As ``latest_parsed`` in one aggregation (``max_by``), for streams:
+    the state store keeps one winning parsed page per address."""
     cols = [c for c in parsed.columns if c != "url"]
     pick = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
     return parsed.groupBy("url").agg(pick.alias("_p")).select("url", "_p.*")

@@ -22,11 +22,13 @@ def stream_latest_pages(spark: SparkSession, source: str, out: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = P.parse_pages(reader.parquet(source))
-    winners = P.latest_parsed(parsed)
+    winners = P.latest_parsed_by_aggregation(parsed)
     run_to_end(winners, checkpoint, batch_writer(out), output_mode="update")
 
 
 def current_winners(spark: SparkSession, out: str) -> DataFrame:
+    """Each address's current winner from the update table (the newest
+    fetch among all updates written for it)."""
     updates = spark.read.parquet(out).drop(BATCH)
     return P.latest_parsed(updates)
 
