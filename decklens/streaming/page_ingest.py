@@ -28,9 +28,11 @@ def stream_latest_pages(spark: SparkSession, source: str, out: str, checkpoint:
 
 def current_winners(spark: SparkSession, out: str) -> DataFrame:
     """Each address's current winner from the update table (the newest
-    fetch among all updates written for it)."""
+    fetch among all updates written for it).  An address is written again
+    whenever any fetch of it arrives, so the same winner can appear in
+    several batches; one aggregation per address keeps exactly one."""
     updates = spark.read.parquet(out).drop(BATCH)
-    return P.latest_parsed(updates)
+    return P.latest_parsed_by_aggregation(updates)
 
 
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
