@@ -5,6 +5,13 @@ row: the cell arrays, the author and event fields, the sideboard flags (from
 suffix sums over the quantity array) and the companion flag are all computed
 in place, and only then exploded into lines.  No shuffle is needed until a
 job picks one fetch per address.
+
+Rows are never filtered on a parsed value.  The optimizer pushes such a
+filter below the parsing projection, which would run every pattern twice
+(once in the filter, once in the projection).  Conditions on parsed values
+are folded into the array that is exploded (``explode_outer`` of a null or
+empty array gives one null row), and only that generated column is
+filtered, which cannot move below the generator.
 """
 
 from __future__ import annotations
@@ -151,16 +158,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of(f: DataFrame, keep, values, name: str) -> DataFrame:
+    """(page_id, pos, name) for each element of ``values`` on pages where
+    ``keep`` holds, filtered on the generated column only."""
+    return (
+        f.select("page_id", F.posexplode_outer(F.when(keep, values)).alias("pos", name))
+        .where(F.col(name).isNotNull())
+        .select("page_id", F.col("pos").cast("int").alias("pos"), name)
+    )
+
+
 def extract_card_lines(pages: DataFrame) -> DataFrame:
     """(page_id, pos, qty, card) for pages whose two card-cell counts agree."""
     f = parse_fields(usable_pages(pages))
     z = F.arrays_zip(F.col("qtys").alias("qty"), F.col("cards").alias("card"))
-    return (
-        f.where(F.col("n_qty") == F.col("n_name"))
-        .select("page_id", F.posexplode_outer(z).alias("pos", "line"))
-        .where(F.col("line").isNotNull())
-        .select("page_id", F.col("pos").cast("int").alias("pos"), "line.qty", "line.card")
-    )
+    same = F.col("n_qty") == F.col("n_name")
+    return _rows_of(f, same, z, "line").select("page_id", "pos", "line.qty", "line.card")
 
 
 def extract_sections(pages: DataFrame) -> DataFrame:
@@ -200,28 +213,20 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores)
 
 
-def _line_rows(f: DataFrame, value: Column, name: str) -> DataFrame:
-    return (
-        f.select("page_id", F.posexplode_outer(value).alias("pos", name))
-        .where(F.col(name).isNotNull())
-        .select("page_id", F.col("pos").cast("int").alias("pos"), name)
-    )
-
-
 def flag_sideboard(pages: DataFrame) -> DataFrame:
     """(page_id, pos, sideboard) for pages with sections and integer
     quantities on matching card cells."""
     f = parse_fields(usable_pages(pages))
     ok = (F.size("labels") > 0) & (F.col("n_qty") == F.col("n_name")) & ~F.exists("qtys", lambda q: q.isNull())
     last_count = F.try_element_at(F.col("section_qtys"), F.lit(-1))
-    return _line_rows(f.where(ok), _suffix_below(F.col("qtys"), last_count), "sideboard")
+    return _rows_of(f, ok, _suffix_below(F.col("qtys"), last_count), "sideboard")
 
 
 def flag_companion(pages: DataFrame) -> DataFrame:
     """(page_id, pos, companion): pos 0 when a section is labelled Companion."""
-    f = parse_fields(usable_pages(pages)).where(F.col("n_qty") == F.col("n_name"))
+    f = parse_fields(usable_pages(pages))
     flags = F.transform(F.col("qtys"), lambda q, i: F.col("has_companion") & (i == 0))
-    return _line_rows(f, flags, "companion")
+    return _rows_of(f, F.col("n_qty") == F.col("n_name"), flags, "companion")
 
 
 def explode_parsed(parsed: DataFrame) -> DataFrame:
@@ -245,7 +250,8 @@ def parse_decklists(pages: DataFrame) -> DataFrame:
 def page_parse_errors(pages: DataFrame) -> DataFrame:
     """(page_id, url, status, reason) for every fetch that yields no lines."""
     f = parse_fields(pages)
-    return f.where(F.col("error").isNotNull()).select("page_id", "url", "status", F.col("error").alias("reason"))
+    reasons = f.select("page_id", "url", "status", F.explode_outer(F.array(F.col("error"))).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -287,12 +293,12 @@ def latest_parsed_by_aggregation(parsed: DataFrame) -> DataFrame:
 
 
 def parsed_to_deck_lines(parsed: DataFrame) -> DataFrame:
-    """Successful parsed pages -> rows of the deck-line table."""
-    ok = parsed.where(F.col("error").isNull())
-    rows = ok.select(
+    """Successful parsed pages -> rows of the deck-line table (a failed page
+    has no lines)."""
+    rows = parsed.select(
         "deck_id", "player_name", "player_username", "tournament_name", "tournament_number",
-        F.explode("lines").alias("l"),
-    )
+        F.explode_outer("lines").alias("l"),
+    ).where(F.col("l").isNotNull())
     return rows.select(
         "deck_id", "l.pos", "l.qty", "l.card", "l.sideboard", "l.companion", "player_name",
         F.lit(None).cast("bigint").alias("player_id"), "tournament_name", "tournament_number", "player_username",
@@ -301,7 +307,8 @@ def parsed_to_deck_lines(parsed: DataFrame) -> DataFrame:
 
 def failed_latest(latest: DataFrame) -> DataFrame:
     """(page_id, url, reason) of latest fetches that failed parsing."""
-    return latest.where(F.col("error").isNotNull()).select("page_id", "url", F.col("error").alias("reason"))
+    reasons = latest.select("page_id", "url", F.explode_outer(F.array(F.col("error"))).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def ingest_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -316,10 +323,10 @@ def card_trend_by_month(latest: DataFrame) -> DataFrame:
     """(month, card, copies, decks) from each address's newest parsed fetch:
     copies of each card per calendar month (UTC, 'YYYY-MM') of that fetch,
     and the number of distinct decks playing it that month."""
-    ok = latest.where(F.col("error").isNull()).select(
-        F.date_format("fetched_at", "yyyy-MM").alias("month"), "deck_id", F.explode("lines").alias("l")
+    ok = latest.select(
+        F.date_format("fetched_at", "yyyy-MM").alias("month"), "deck_id", F.explode_outer("lines").alias("l")
     )
-    rows = ok.where((F.col("l.qty") > 0) & F.col("l.card").isNotNull()).select(
+    rows = ok.where(F.col("l").isNotNull() & (F.col("l.qty") > 0) & F.col("l.card").isNotNull()).select(
         "month", "deck_id", F.col("l.card").alias("card"), F.col("l.qty").cast("bigint").alias("qty")
     )
     return rows.groupBy("month", "card").agg(F.sum("qty").alias("copies"), F.countDistinct("deck_id").alias("decks"))

@@ -64,3 +64,25 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     spread = lines.repartition(parts)
     for op in (R.card_report, D.deck_texts, D.deck_zone_totals, R.card_copy_counts):
         assert spark_rows(op(spread)) == spark_rows(op(lines))
+
+
+PAGE_JOBS = [pages.select_cells, pages.extract_card_lines, pages.extract_sections, pages.extract_player,
+             pages.extract_tournament, pages.flag_sideboard, pages.flag_companion, pages.parse_decklists,
+             pages.card_trend_by_month]
+
+
+@pytest.mark.parametrize("job", PAGE_JOBS, ids=[j.__name__ for j in PAGE_JOBS])
+def test_page_patterns_never_run_inside_a_filter(spark, job):
+    """A filter on a parsed value must not be pushed below the parse, or
+    every pattern would run twice."""
+    plan = _plan(job(spark, tables_dir("sf0.001")))
+    filters = [line for line in plan.splitlines() if "Filter" in line and "regexp" in line.lower()]
+    assert filters == []
+
+
+def test_ingest_and_error_operators_parse_once(spark):
+    pages_df = read_table(spark, tables_dir("sf0.001"), "deck_pages")
+    lines, failed = P.ingest_pages(pages_df)
+    for df in (lines, failed, P.page_parse_errors(pages_df)):
+        plan = _plan(df)
+        assert [ln for ln in plan.splitlines() if "Filter" in ln and "regexp" in ln.lower()] == []
