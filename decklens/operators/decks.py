@@ -142,18 +142,18 @@ def deck_texts(lines: DataFrame, keys: Sequence[str] = ("player_name",),
         *keys,
         F.when(use, export_zone()).alias("zone"),
         F.when(use, F.col("card")).alias("card"),
-    ).agg(
-        F.sum(F.when(use, F.col("qty").cast("bigint"))).alias("number"),
-        *[F.max(c).alias(c) for c in carry],
-    )
+    ).agg(F.sum(F.when(use, F.col("qty").cast("bigint"))).alias("number"))
     entry = F.struct(F.col("card"), F.col("number"))
     per_key = per_card.groupBy(*keys).agg(
         F.collect_list(F.when(F.col("zone") == MAIN, entry)).alias("_main"),
         F.collect_list(F.when(F.col("zone") == SIDEBOARD, entry)).alias("_side"),
-        *[F.max(c).alias(c) for c in carry],
     )
     text = F.concat(_lines_text(F.col("_main")), F.lit("\nSideboard\n"), _lines_text(F.col("_side")))
-    return per_key.select(*keys, *carry, text.alias("deck_text"))
+    out = per_key.select(*keys, text.alias("deck_text"))
+    for c in carry:
+        values = rows.select(*keys, c).distinct().groupBy(*keys).agg(F.max(c).alias(c))
+        out = out.join(values, keys)
+    return out.select(*keys, *carry, "deck_text")
 
 
 def deck_zone_totals(lines: DataFrame) -> DataFrame:

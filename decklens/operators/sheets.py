@@ -129,10 +129,12 @@ def zip_sheet_columns(rows: DataFrame, left: str = "I", right: str = "J", name:
     first = stacked.groupBy("sheet_id", "_side").agg(F.min("row_no").alias("_first"))
     body = stacked.join(first, ["sheet_id", "_side"]).where(F.col("row_no") > F.col("_first")).drop("_first")
     numbered = number_within(body, ["sheet_id", "_side"], "row_no")
-    paired = numbered.groupBy("sheet_id", "ordinal").agg(
-        F.max(F.when(F.col("_side") == left_as, F.col("value"))).alias(left_as),
-        F.max(F.when(F.col("_side") == right_as, F.col("value"))).alias(right_as),
-    )
+    both = numbered.groupBy("sheet_id", "ordinal").agg(F.collect_list(F.struct("_side", "value")).alias("_v"))
+
+    def pick(tag: str):
+        return F.try_element_at(F.filter("_v", lambda e: e["_side"] == tag), F.lit(1))["value"]
+
+    paired = both.select("sheet_id", "ordinal", pick(left_as).alias(left_as), pick(right_as).alias(right_as))
     return paired.where(F.col(left_as).isNotNull() & F.col(right_as).isNotNull())
 
 

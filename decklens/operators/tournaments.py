@@ -9,14 +9,24 @@ from decklens.operators.decks import copies, counted
 
 
 def tournament_summary(lines: DataFrame) -> DataFrame:
-    """Decks, players, lines and copies of every event."""
-    return lines.groupBy("tournament_number").agg(
-        F.min("tournament_name").alias("tournament_name"),
+    """Decks, players, lines and copies of every event.
+
+    The event name (smallest spelling) comes from the few distinct
+    (event, name) pairs, so the aggregation over all lines keeps only
+    fixed-width buffers and stays hash-based.
+    """
+    counts = lines.groupBy("tournament_number").agg(
         F.countDistinct("deck_id").alias("decks"),
         F.countDistinct("player_username").alias("players"),
         F.count(F.lit(1)).alias("lines"),
         copies().alias("copies"),
     )
+    names = lines.select("tournament_number", "tournament_name").distinct().groupBy("tournament_number").agg(
+        F.min("tournament_name").alias("tournament_name")
+    )
+    return counts.join(names, "tournament_number").select(
+        "tournament_number", "tournament_name", "decks", "players", "lines", "copies"
+    )
 
 
 def player_deck_history(lines: DataFrame) -> DataFrame:
