@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.operators.decks import ALL, ZONES, counted, zone_predicate
@@ -109,3 +109,23 @@ def card_zone_share(lines: DataFrame) -> DataFrame:
         copies(zone_predicate(SIDEBOARD)).alias("sideboard_copies"),
     )
     return agg.withColumn("sideboard_share", (F.col("sideboard_copies") / F.col("copies")).cast("double"))
+
+
+def card_name_key() -> Column:
+    """A card name folded for comparison: lower case, outer spaces removed."""
+    return F.lower(F.trim(F.col("card")))
+
+
+def card_name_variants(lines: DataFrame) -> DataFrame:
+    """(card_key, card, lines): spellings of card names that differ only in
+    case or outer spaces, with the lines naming each spelling.
+
+    Totals treat every spelling as its own card; this report shows where a
+    name is split.  Spellings are counted first (map-side combined), then
+    only keys with more than one spelling are kept.
+    """
+    spellings = lines.where(F.col("card").isNotNull()).groupBy(card_name_key().alias("card_key"), "card").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    split = spellings.groupBy("card_key").agg(F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") > 1)
+    return spellings.join(split.select("card_key"), "card_key", "left_semi")

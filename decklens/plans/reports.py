@@ -63,6 +63,10 @@ def card_zone_share(spark: SparkSession, tables: str) -> DataFrame:
     return R.card_zone_share(_lines(spark, tables))
 
 
+def card_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return R.card_name_variants(_lines(spark, tables))
+
+
 def report_from_exports(spark: SparkSession, exports: str, k: int = R.TOP_K,
                         out: str | None = None) -> DataFrame:
     """Read headered decklist CSV exports with a declared schema, build the
@@ -148,3 +152,9 @@ SELECT card, CAST(sum(qty) AS BIGINT) AS copies,
        CAST(coalesce(sum(qty) FILTER (WHERE sideboard), 0) AS DOUBLE) / sum(qty) AS sideboard_share
 FROM deck_lines WHERE qty > 0 AND card IS NOT NULL GROUP BY card
 """
+
+CARD_NAME_VARIANTS_SQL = """
+WITH s AS (SELECT lower(trim(card)) AS card_key, card, count(*) AS lines FROM deck_lines
+           WHERE card IS NOT NULL GROUP BY ALL)
+SELECT * FROM s WHERE card_key IN (SELECT card_key FROM s GROUP BY card_key HAVING count(*) > 1)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.card_report, reports.CARD_REPORT_SQL),
     (reports.card_report_by_tournament, reports.CARD_REPORT_BY_TOURNAMENT_SQL),
     (reports.card_zone_share, reports.CARD_ZONE_SHARE_SQL),
+    (reports.card_name_variants, reports.CARD_NAME_VARIANTS_SQL),
     (tournaments.tournament_summary, tournaments.TOURNAMENT_SUMMARY_SQL),
     (tournaments.player_deck_history, tournaments.PLAYER_DECK_HISTORY_SQL),
     (tournaments.card_play_rate_by_tournament, tournaments.CARD_PLAY_RATE_BY_TOURNAMENT_SQL),
