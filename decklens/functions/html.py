@@ -72,6 +72,30 @@ def cells(html: Column, cell_class: str) -> Column:
     return F.regexp_extract_all(html, F.lit(cell_pattern(cell_class)), 1)
 
 
+# Every table cell: its attributes (group 1) and inner markup (group 2).
+ANY_CELL = r"(?s)<td\b([^>]*)>(.*?)</td\s*>"
+
+
+def all_cells(html: Column) -> Column:
+    """array<struct<attrs, inner>> of every ``td`` in document order.
+
+    Two passes over the page (attributes, inner markup) whose matches line
+    up one to one; cells of a class are then picked with ``cells_of`` by a
+    test on the short attribute strings, instead of one page pass per class.
+    """
+    return F.arrays_zip(
+        F.regexp_extract_all(html, F.lit(ANY_CELL), 1).alias("attrs"),
+        F.regexp_extract_all(html, F.lit(ANY_CELL), 2).alias("inner"),
+    )
+
+
+def cells_of(all_cells_col: Column, cell_class: str) -> Column:
+    """The inner markup of the cells whose class attribute lists ``cell_class``."""
+    has_class = r"\s" + _class_word(cell_class)
+    picked = F.filter(all_cells_col, lambda c: c["attrs"].rlike(has_class))
+    return F.transform(picked, lambda c: c["inner"])
+
+
 def link_text(cell: Column) -> Column:
     """Decoded text of the first link inside ``cell``; null without a link."""
     return F.when(cell.rlike(_LINK), decode_entities(F.regexp_extract(cell, _LINK, 1)))

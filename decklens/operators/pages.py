@@ -47,15 +47,12 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 def select_cells(pages: DataFrame) -> DataFrame:
     """(page_id, cell_class, cells): one row per usable page and cell class."""
+    found = usable_pages(pages).select("page_id", H.all_cells(F.col("html")).alias("_cells"))
     per_class = F.array(*[
-        F.struct(F.lit(c).alias("cell_class"), H.cells(F.col("html"), c).alias("cells"))
+        F.struct(F.lit(c).alias("cell_class"), H.cells_of(F.col("_cells"), c).alias("cells"))
         for c in H.CELL_CLASSES
     ])
-    return (
-        usable_pages(pages)
-        .select("page_id", F.inline(per_class))
-        .select("page_id", "cell_class", "cells")
-    )
+    return found.select("page_id", F.inline(per_class)).select("page_id", "cell_class", "cells")
 
 
 def _suffix_below(qtys: Column, limit: Column) -> Column:
@@ -86,16 +83,18 @@ def parse_fields(pages: DataFrame) -> DataFrame:
         html.isNull().alias("html_missing"),
         H.author_element(html).alias("author_elem"),
         H.tournament_element(html).alias("event_elem"),
-        H.cells(html, H.CARD_QUANTITY_CELL).alias("qty_cells"),
-        H.cells(html, H.CARD_NAME_CELL).alias("name_cells"),
-        H.cells(html, H.SECTION_LABEL_CELL).alias("labels"),
-        H.cells(html, H.SECTION_QUANTITY_CELL).alias("section_qty_cells"),
+        H.all_cells(html).alias("all_cells"),
     )
+    every = F.col("all_cells")
     stage1 = stage0.select(
-        "*",
+        *PAGE_HEADER, "html_missing",
         H.author_fields(F.col("author_elem")).alias("author"),
         H.tournament_fields(F.col("event_elem")).alias("event"),
-    ).drop("author_elem", "event_elem")
+        H.cells_of(every, H.CARD_QUANTITY_CELL).alias("qty_cells"),
+        H.cells_of(every, H.CARD_NAME_CELL).alias("name_cells"),
+        H.cells_of(every, H.SECTION_LABEL_CELL).alias("labels"),
+        H.cells_of(every, H.SECTION_QUANTITY_CELL).alias("section_qty_cells"),
+    )
     qtys = F.transform("qty_cells", H.digits_only_int)
     cards = F.transform("name_cells", H.link_text)
     section_qtys = F.transform("section_qty_cells", H.leading_int)
