@@ -248,7 +248,10 @@ def parse_decklists(pages: DataFrame) -> DataFrame:
 
 def page_parse_errors(pages: DataFrame) -> DataFrame:
     """(page_id, url, status, reason) for every fetch that yields no lines."""
-    f = parse_fields(pages)
+    # A fetch without status 200 fails on its status alone; its body is not
+    # parsed.
+    ok_status = F.coalesce(F.col("status") == 200, F.lit(False))
+    f = parse_fields(pages.withColumn("html", F.when(ok_status, F.col("html"))))
     reasons = f.select("page_id", "url", "status", F.explode_outer(F.array(F.col("error"))).alias("reason"))
     return reasons.where(F.col("reason").isNotNull())
 
