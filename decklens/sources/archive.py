@@ -33,7 +33,9 @@ ARCHIVE_SCHEMA = T.StructType(DECK_LINES.fields + [T.StructField(DECK_RANGE, T.L
 
 
 def deck_range(range_width: int = RANGE_WIDTH) -> Column:
-    return F.floor(F.col("deck_id") / F.lit(range_width)).cast("bigint")
+    """Integer division of the deck number by the range width (exact for
+    every bigint, unlike a division through doubles)."""
+    return F.expr(f"deck_id div {int(range_width)}").cast("bigint")
 
 
 def create_archive(lines: DataFrame, path: str, range_width: int = RANGE_WIDTH) -> None:
