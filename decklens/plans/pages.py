@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from decklens.functions.text import deck_url
 from decklens.operators import pages as P
 from decklens.operators import sheets as S
-from decklens.sources.archive import create_archive, read_archive, upsert_decks
+from decklens.sources.archive import create_archive, create_empty_archive, read_archive, upsert_decks
 from decklens.sources.tables import read_table
 from decklens.workspace import run_folder
 
@@ -148,7 +148,7 @@ def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = No
     lines = P.parsed_to_deck_lines(found)
     if archive is None:
         archive = f"{out}/archive"
-        create_archive(lines.limit(0), archive)
+        create_empty_archive(spark, archive)
     upsert_decks(spark, archive, lines)
     return lines
 

@@ -50,6 +50,11 @@ def create_archive(lines: DataFrame, path: str, range_width: int = RANGE_WIDTH)
     )
 
 
+def create_empty_archive(spark: SparkSession, path: str) -> None:
+    """Start an archive with no decks at ``path``."""
+    create_archive(spark.createDataFrame([], DECK_LINES), path)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*DECK_LINE_COLUMNS)
 
