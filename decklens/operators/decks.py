@@ -209,3 +209,36 @@ def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "deck_id", "pos", "qty", "card", "player_name", F.col("_reason").alias("reason")
     )
     return good, bad
+
+
+def deck_changes(archive: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """(deck_id, status, old_lines, new_lines) for every deck in
+    ``new_lines``: 'added' when the archive has no line of it, 'unchanged'
+    when its archive rows equal the new rows as a multiset, else 'replaced'.
+
+    Rows are compared by counting each distinct row on both sides and
+    joining the counts null-safely on all columns, so no deck is gathered
+    into one array and a deck with very many rows still spreads over tasks.
+    """
+    cols = DECK_LINE_COLUMNS
+    incoming = new_lines.select("deck_id").distinct()
+    old = archive.join(incoming, "deck_id", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
+    new = new_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
+    o, n = old.alias("o"), new.alias("n")
+    cond = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in cols]
+    both = o.join(n, cond, "full_outer").select(
+        F.coalesce(F.col("o.deck_id"), F.col("n.deck_id")).alias("deck_id"),
+        F.coalesce(F.col("_old"), F.lit(0)).alias("_old"),
+        F.coalesce(F.col("_new"), F.lit(0)).alias("_new"),
+    )
+    per_deck = both.groupBy("deck_id").agg(
+        F.sum("_old").cast("bigint").alias("old_lines"),
+        F.sum("_new").cast("bigint").alias("new_lines"),
+        F.count(F.when(F.col("_old") != F.col("_new"), F.lit(1))).alias("_differs"),
+    )
+    status = (
+        F.when(F.col("old_lines") == 0, F.lit("added"))
+        .when(F.col("_differs") == 0, F.lit("unchanged"))
+        .otherwise(F.lit("replaced"))
+    )
+    return per_deck.select("deck_id", status.alias("status"), "old_lines", "new_lines")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from decklens.functions.text import deck_url
 from decklens.operators import pages as P
+from decklens.operators.decks import deck_changes
 from decklens.operators import sheets as S
 from decklens.sources.archive import create_archive, create_empty_archive, read_archive, upsert_decks
 from decklens.sources.tables import read_table
@@ -126,6 +127,14 @@ def deck_archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_archive(spark, path)
 
 
+def deck_archive_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What merging the freshly parsed decks into the stored deck lines
+    would do to each deck: added, replaced or unchanged."""
+    out = run_folder(spark, "deck_archive_changes")
+    new_lines = P.parsed_to_deck_lines(_latest_parsed_table(spark, tables, f"{out}/latest_pages"))
+    return deck_changes(read_table(spark, tables, "deck_lines"), new_lines)
+
+
 def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:
     """Decklist numbers from the workbooks -> stored pages -> deck lines.
 
@@ -343,3 +352,18 @@ FROM (SELECT deck_id, fetched_at, {_LINE_FIELDS}
 WHERE qty > 0 AND card IS NOT NULL
 GROUP BY ALL
 """
+
+DECK_ARCHIVE_CHANGES_SQL = f"""
+WITH fresh AS ({DECK_PAGE_INGEST_SQL}),
+ids AS (SELECT DISTINCT deck_id FROM fresh),
+old AS (SELECT * FROM deck_lines WHERE deck_id IN (SELECT deck_id FROM ids)),
+differ AS (SELECT deck_id FROM (SELECT * FROM old EXCEPT ALL SELECT * FROM fresh)
+           UNION SELECT deck_id FROM (SELECT * FROM fresh EXCEPT ALL SELECT * FROM old)),
+o AS (SELECT deck_id, count(*) AS n FROM old GROUP BY deck_id),
+f AS (SELECT deck_id, count(*) AS n FROM fresh GROUP BY deck_id)
+SELECT f.deck_id,
+       CASE WHEN o.n IS NULL THEN 'added' WHEN f.deck_id IN (SELECT deck_id FROM differ) THEN 'replaced'
+            ELSE 'unchanged' END AS status,
+       coalesce(o.n, 0) AS old_lines, f.n AS new_lines
+FROM f LEFT JOIN o USING (deck_id)
+"""

@@ -232,3 +232,19 @@ def test_counting_expanded_rows_equals_weighting_by_copies(spark):
     assert sorted(by_rows.collect()) == sorted(by_copies.collect())
     main_rows = R.top_cards(D.expand_copies(lines), "main", weight="rows").collect()
     assert main_rows == R.top_cards(lines, "main").collect()
+
+
+def test_deck_changes_classify_each_deck(spark):
+    from decklens.schemas import DECK_LINES
+
+    def row(deck, pos, qty, card, pid=None):
+        return (deck, pos, qty, card, False, False, "P", pid, "E", "1", "u")
+
+    archive = spark.createDataFrame(
+        [row(1, 0, 4, "Owl"), row(1, 0, 4, "Owl"), row(2, 0, 1, "Fen"), row(3, 0, 2, "Elk"), row(4, 0, 1, "Ash")],
+        DECK_LINES)
+    fresh = spark.createDataFrame(
+        [row(1, 0, 4, "Owl"), row(1, 0, 4, "Owl"), row(2, 0, 2, "Fen"), row(3, 0, 2, "Elk", 7), row(5, 0, 1, "Yew")],
+        DECK_LINES)
+    got = {r.deck_id: (r.status, r.old_lines, r.new_lines) for r in D.deck_changes(archive, fresh).collect()}
+    assert got == {1: ("unchanged", 2, 2), 2: ("replaced", 1, 1), 3: ("replaced", 1, 1), 5: ("added", 0, 1)}

@@ -23,6 +23,7 @@ CASES = [
     (pages.missing_deck_pages, pages.MISSING_DECK_PAGES_SQL),
     (pages.deck_sheet_ingest, pages.DECK_SHEET_INGEST_SQL),
     (pages.deck_archive_upsert, pages.DECK_ARCHIVE_UPSERT_SQL),
+    (pages.deck_archive_changes, pages.DECK_ARCHIVE_CHANGES_SQL),
     (pages.card_trend_by_month, pages.CARD_TREND_BY_MONTH_SQL),
 ]
 
