@@ -307,6 +307,18 @@ def parsed_to_deck_lines(parsed: DataFrame) -> DataFrame:
     ).select(*DECK_LINE_COLUMNS)
 
 
+def with_player_ids(lines: DataFrame, player_ids: DataFrame) -> DataFrame:
+    """Fill ``player_id`` of parsed deck lines from a (deck_id, player_id)
+    table of the decks requested; decks it does not list keep null.
+
+    The id table is made distinct per deck first, so the left join never
+    multiplies lines; adaptive execution broadcasts it when it is small.
+    """
+    ids = player_ids.groupBy("deck_id").agg(F.max("player_id").alias("_pid"))
+    joined = lines.join(ids, "deck_id", "left")
+    return joined.withColumn("player_id", F.coalesce(F.col("player_id"), F.col("_pid"))).select(*DECK_LINE_COLUMNS)
+
+
 def failed_latest(latest: DataFrame) -> DataFrame:
     """(page_id, url, reason) of latest fetches that failed parsing."""
     reasons = latest.select("page_id", "url", F.explode_outer(F.array(F.col("error"))).alias("reason"))

@@ -68,8 +68,13 @@ def cards_by_name(lines: DataFrame, descending: bool = False, k: int = NAME_LIST
 
 
 def preview(lines: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` lines by deck and position, with rank."""
-    return _ranked(lines, [], [F.asc("deck_id"), F.asc("pos")], n).select("rank", *lines.columns)
+    """The first ``n`` lines by deck and position, with rank.  Lines read
+    from an export without deck and position columns have no order to
+    follow, so any ``n`` of them are shown."""
+    if {"deck_id", "pos"} <= set(lines.columns):
+        return _ranked(lines, [], [F.asc("deck_id"), F.asc("pos")], n).select("rank", *lines.columns)
+    some = lines.limit(n).withColumn("_seen", F.monotonically_increasing_id())
+    return _ranked(some, [], [F.asc("_seen")], n).select("rank", *lines.columns)
 
 
 def _zone_totals(lines: DataFrame, keys: Sequence[str], weight: str = "copies") -> DataFrame:

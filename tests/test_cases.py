@@ -248,3 +248,19 @@ def test_deck_changes_classify_each_deck(spark):
         DECK_LINES)
     got = {r.deck_id: (r.status, r.old_lines, r.new_lines) for r in D.deck_changes(archive, fresh).collect()}
     assert got == {1: ("unchanged", 2, 2), 2: ("replaced", 1, 1), 3: ("replaced", 1, 1), 5: ("added", 0, 1)}
+
+
+def test_player_ids_fill_parsed_lines(spark):
+    from decklens.schemas import DECK_LINES
+
+    lines = spark.createDataFrame([(1, 0, 4, "Owl", False, False, "P", None, "E", "1", "u"),
+                                   (2, 0, 1, "Fen", False, False, "Q", None, "E", "1", "v")], DECK_LINES)
+    ids = spark.createDataFrame([(1, 1000000005), (1, 1000000005)], "deck_id long, player_id long")
+    got = {r.deck_id: r.player_id for r in P.with_player_ids(lines, ids).collect()}
+    assert got == {1: 1000000005, 2: None}
+
+
+def test_preview_of_an_export_without_positions(spark):
+    df = spark.createDataFrame([(i, f"C{i}") for i in range(30)], "qty int, card string")
+    got = R.preview(df).collect()
+    assert [r.rank for r in got] == list(range(1, 11)) and got[0].__fields__ == ["rank", "qty", "card"]
