@@ -84,3 +84,12 @@ def test_result_codes_match_the_loop(spark):
     got = df.select("p1", "p2", "r", result_code(F.col("r"), F.col("p1"), F.col("p2")).alias("c")).collect()
     for r in got:
         assert r.c == _code_by_loop(r.r, r.p1, r.p2), r
+
+
+def test_main_plus_sideboard_equals_all(spark):
+    from decklens.plans import reports
+    from tests.conftest import tables_dir
+
+    for folder in ("sf0.01", "odd"):
+        rows = reports.card_zone_share(spark, tables_dir(folder)).collect()
+        assert rows and all(r.main_copies + r.sideboard_copies == r.copies for r in rows)
