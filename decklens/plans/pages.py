@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decklens.functions.html import DECODED_ENTITIES, cell_pattern
 from decklens.functions.text import deck_url
 from decklens.operators import pages as P
-from decklens.operators.decks import deck_changes
 from decklens.operators import sheets as S
+from decklens.operators.decks import deck_changes
 from decklens.sources.archive import create_archive, create_empty_archive, read_archive, upsert_decks
 from decklens.sources.tables import read_table
 from decklens.workspace import run_folder
@@ -147,13 +148,12 @@ def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = No
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
     wanted = listed.select("url").distinct()
     parsed = _latest_parsed_table(spark, tables, f"{out}/latest_pages")
-    found = parsed.join(wanted, "url", "left_semi")
+    parsed.join(wanted, "url", "left_semi").write.parquet(f"{out}/listed_pages")
+    found = spark.read.parquet(f"{out}/listed_pages")
     listed.join(found.select("url"), "url", "left_anti").groupBy("list_number").agg(
         F.count(F.lit(1)).alias("listings"), F.countDistinct("sheet_id").alias("sheets")
     ).write.parquet(f"{out}/missing_pages")
-    found.where(F.col("error").isNotNull()).select(
-        "page_id", "url", F.col("error").alias("reason")
-    ).write.parquet(f"{out}/quarantine")
+    P.failed_latest(found).write.parquet(f"{out}/quarantine")
     lines = P.parsed_to_deck_lines(found)
     if archive is None:
         archive = f"{out}/archive"
@@ -166,14 +166,10 @@ def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = No
 # what each job returns; the tests compare the jobs with it.
 
 def _cells_sql(cell_class: str) -> str:
-    from decklens.functions.html import cell_pattern
-
     return f"regexp_extract_all(html, '{cell_pattern(cell_class)}', 1)"
 
 
 def _decoded_sql(expr: str) -> str:
-    from decklens.functions.html import DECODED_ENTITIES
-
     for entity, text in DECODED_ENTITIES:
         expr = f"replace({expr}, '{entity}', '{text.replace(chr(39), chr(39) * 2)}')"
     return expr
