@@ -27,6 +27,9 @@ def number_within(df: DataFrame, key: str | Sequence[str], order: str, name: str
     stats = tagged.groupBy("_part", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(offsets.select("_part", *keys, "_first", "_offset"), ["_part", *keys])
+    # Null-safe on the keys: a null key is a group like any other.
+    right = offsets.select(F.col("_part").alias("_p"), *[F.col(k).alias(f"_k_{k}") for k in keys], "_first", "_offset")
+    cond = [tagged["_part"] == right["_p"]] + [tagged[k].eqNullSafe(right[f"_k_{k}"]) for k in keys]
+    joined = tagged.join(right, cond)
     numbered = joined.withColumn(name, (F.col("_mono") - F.col("_first") + 1 + F.col("_offset")).cast("bigint"))
-    return numbered.drop("_part", "_mono", "_first", "_offset")
+    return numbered.drop("_part", "_mono", "_first", "_offset", "_p", *[f"_k_{k}" for k in keys])

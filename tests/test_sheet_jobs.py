@@ -91,3 +91,10 @@ def test_number_within_spreads_a_hot_key(spark):
     for k in ("hot", "a", "b"):
         mine = sorted(o for kk, o in got if kk == k)
         assert [got[(k, o)] for o in mine] == list(range(1, len(mine) + 1))
+
+
+def test_number_within_handles_ties_and_null_keys(spark):
+    rows = [("a", 1), ("a", 1), ("a", 2), (None, 5), (None, 3), ("b", 1)]
+    df = spark.createDataFrame(rows, "k string, o long")
+    got = sorted((r["k"] or "", r["o"], r["ordinal"]) for r in number_within(df, "k", "o").collect())
+    assert got == [("", 3, 1), ("", 5, 2), ("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("b", 1, 1)]
