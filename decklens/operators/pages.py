@@ -56,16 +56,26 @@ def select_cells(pages: DataFrame) -> DataFrame:
 
 
 def _suffix_below(qtys: Column, limit: Column) -> Column:
-    """Per line: is the sum of the quantities after it below ``limit``?"""
+    """Per line: is the sum of the quantities after it below ``limit``?
+
+    Quantities here are non-negative, so those sums only shrink towards the
+    end and the flagged lines are the last ``m``.  ``m`` comes from one walk
+    back over the array with a fixed-size accumulator (flag the line while
+    the running sum is below the limit, then add its quantity), so a page of
+    any length costs time linear in its lines.  A null limit gives null
+    flags.
+    """
     n = F.size(qtys)
-    return F.transform(
-        qtys,
-        lambda q, i: F.aggregate(
-            F.slice(qtys, i + 2, F.greatest(n - i - 1, F.lit(0))),
-            F.lit(0).cast("bigint"),
-            lambda acc, x: acc + x.cast("bigint"),
-        ) < limit,
+    walk = F.aggregate(
+        F.reverse(qtys),
+        F.struct(F.lit(0).cast("bigint").alias("s"), F.lit(0).alias("m")),
+        lambda acc, x: F.when(
+            acc["s"] < limit,
+            F.struct((acc["s"] + x.cast("bigint")).alias("s"), (acc["m"] + 1).alias("m")),
+        ).otherwise(acc),
     )
+    m = walk["m"]
+    return F.transform(qtys, lambda q, i: F.when(limit.isNotNull(), i >= n - m))
 
 
 def parse_fields(pages: DataFrame) -> DataFrame:
