@@ -75,7 +75,10 @@ def _suffix_below(qtys: Column, limit: Column) -> Column:
         ).otherwise(acc),
     )
     m = walk["m"]
-    return F.transform(qtys, lambda q, i: F.when(limit.isNotNull(), i >= n - m))
+    # Built without a per-element lambda: Spark would evaluate the walk again
+    # inside such a lambda for every line.
+    flags = F.concat(F.array_repeat(F.lit(False), n - m), F.array_repeat(F.lit(True), m))
+    return F.when(limit.isNotNull(), flags).otherwise(F.array_repeat(F.lit(None).cast("boolean"), n))
 
 
 def parse_fields(pages: DataFrame) -> DataFrame:

@@ -93,3 +93,12 @@ def test_main_plus_sideboard_equals_all(spark):
     for folder in ("sf0.01", "odd"):
         rows = reports.card_zone_share(spark, tables_dir(folder)).collect()
         assert rows and all(r.main_copies + r.sideboard_copies == r.copies for r in rows)
+
+
+def test_a_very_long_page_parses_with_exact_flags(spark):
+    qtys = [(i % 4) + 1 for i in range(20000)]
+    count = 1234
+    rows = [(1, "https://decklists.example/Decklist/View/1", dt.datetime(2026, 1, 1), 200, _page(qtys, count, False))]
+    lines = P.parse_decklists(spark.createDataFrame(rows, DECK_PAGES)).select("pos", "sideboard").collect()
+    got = [r.sideboard for r in sorted(lines)]
+    assert got == _flags_by_walk(qtys, count)
