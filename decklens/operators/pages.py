@@ -2,7 +2,7 @@
 
 A page is self-contained, so the parse is a single projection over the page
 row: the cell arrays, the author and event fields, the sideboard flags (from
-suffix sums over the quantity array) and the companion flag are all computed
+one linear walk back over the quantity array) and the companion flag are all computed
 in place, and only then exploded into lines.  No shuffle is needed until a
 job picks one fetch per address.
 
