@@ -86,3 +86,19 @@ def test_ingest_and_error_operators_parse_once(spark):
     for df in (lines, failed, P.page_parse_errors(pages_df)):
         plan = _plan(df)
         assert [ln for ln in plan.splitlines() if "Filter" in ln and "regexp" in ln.lower()] == []
+
+
+HASH_ONLY = [reports.card_report, reports.card_copy_counts, decks.deck_text, decks.collapse_decks,
+             decks.deck_zone_totals, tournaments.card_play_rate_by_tournament, sheets.zip_sheet_columns]
+
+
+@pytest.mark.parametrize("job", HASH_ONLY, ids=[j.__name__ for j in HASH_ONLY])
+def test_line_aggregations_are_hash_based(spark, job):
+    assert "SortAggregate" not in _plan(job(spark, tables_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job,name", [(tournaments.tournament_summary, "tournament_name"),
+                                      (decks.deck_text_by_deck, "player_name")])
+def test_only_the_name_side_sorts(spark, job, name):
+    sorts = [ln for ln in _plan(job(spark, tables_dir("sf0.001"))).splitlines() if "SortAggregate" in ln]
+    assert sorts and all(f"min({name}" in ln or f"max({name}" in ln for ln in sorts)
