@@ -18,23 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decklens.llm.tokens import LONG_RUN, default_tokenizer
+from decklens.llm.tokens import LONG_RUN, WORDS, byte_letters, default_tokenizer, words_of
 
-#: How byte-level tokenizers split a text into words: contractions, then letters,
-#: numbers or signs with one space before them, then white space.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 CACHE_ENTRIES = 500_000
 NEVER = float("inf")
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: printable Latin-1
-    characters for themselves, the others from code point 256 on, in order."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 class BytePairs:
     """Vocabulary and merges of a byte-level BPE tokenizer file."""
 
@@ -107,15 +96,13 @@ class BytePairs:
             end -= self.length[last[end]]
         return ids[::-1]
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for part in self.specials.split(piece) if self.specials else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for word in self.words.findall(part):
-                    ids += self.encode_word(word.encode().decode("latin-1").translate(self.letters))
-        return tuple(ids)
+    def _words(self, words: list[str]) -> list[int]:
+        return [i for word in words for i in self.encode_word(word.encode().decode("latin-1").translate(self.letters))]
+
+    def _whole(self, text: str) -> list[int]:
+        """Ids of a text between and at its special tokens."""
+        parts = self.specials.split(text) if self.specials else [text]
+        return [i for part in parts for i in ([self.special[part]] if part in self.special else self._words(self.words.findall(part)))]
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text.  It is cut at spaces, where a word starts in any case,
@@ -123,16 +110,17 @@ class BytePairs:
         if not text:
             return np.zeros(0, dtype=np.int32)
         if LONG_RUN.search(text) or any(" " in s for s in self.special):
-            return np.array(self._piece(text), dtype=np.int32)
+            return np.array(self._whole(text), dtype=np.int32)
         first, *pieces = text.split(" ")
-        ids = list(self._piece(first))
+        ids = self._whole(first)
         known = self.pieces
         if len(known) > CACHE_ENTRIES:
             known.clear()
         for piece in pieces:
             found = known.get(piece)
             if found is None:
-                found = known[piece] = self._piece(" " + piece)
+                special = any(s in piece for s in self.special)
+                found = known[piece] = tuple(self._whole(" " + piece) if special else self._words(words_of(piece)))
             ids += found
         return np.array(ids, dtype=np.int32)
 

@@ -110,8 +110,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> Data
         encode, task, tails, windows = encoder(tokenizer).encode, TaskContext.get().partitionId(), Counter(), 0
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
                 n = len(ids) // 4
                 tail = n % window
                 cut = 4 * (n - tail)
@@ -130,13 +130,16 @@ def full_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                count = len(row.full) // (4 * window)
-                at = np.arange(count)
-                yield pd.DataFrame({
-                    "doc_id": pd.Series([row.doc_id] * count, dtype="object"), "start": at * window, "length": window,
-                    "ids": [row.full[4 * window * i: 4 * window * (i + 1)] for i in at], "doc_tokens": row.n,
-                    "sequence_id": ((row.task + 1) << 40) + row.windows_before + at, "offset": 0})
+            count = batch["n"].to_numpy() // window
+            row = np.repeat(np.arange(len(batch)), count)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            size = 4 * window
+            rows = batch.iloc[row]
+            yield pd.DataFrame({
+                "doc_id": rows["doc_id"].to_numpy(), "start": nth * window, "length": window,
+                "ids": [ids[i:i + size] for ids, n in zip(batch["full"], count) for i in range(0, n * size, size)],
+                "doc_tokens": rows["n"].to_numpy(), "offset": 0,
+                "sequence_id": ((rows["task"].to_numpy() + 1) << 40) + rows["windows_before"].to_numpy() + nth})
 
     return docs.where("n >= %d" % window).select("doc_id", "n", "full", "task", "windows_before").mapInPandas(compute, PIECES)
 

@@ -131,9 +131,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
             return pd.DataFrame({"content": [pack_file(task, number, doc_ids, [len(p) // 4 for p in parts], np.frombuffer(b"".join(parts), "<u4"))]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                parts.append(encode(text) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= file_tokens:
                     yield file()

@@ -6,31 +6,68 @@ import functools
 import json
 import os
 import re
+from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
 #: A space followed by white space or the end belongs to a longer run, which must stay whole.
 LONG_RUN = re.compile(r" (?:\s|\Z)")
-#: Remembered pieces per Python worker, about 150 MB.
-CACHE_ENTRIES = 1_000_000
+#: How byte-level tokenizers split a text into words: contractions, then letters,
+#: numbers or signs with one space before them, then white space.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+#: Remembered pieces of text and words per Python worker, about 150 MB together.
+CACHE_ENTRIES = 600_000
+TEXTS_AT_ONCE = 100
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters for themselves, the others from code point 256 on, in order."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+@functools.cache
+def _word_pattern():
+    import regex
+
+    return regex.compile(WORDS)
+
+
+#: Most pieces: letters, perhaps signs, perhaps letters of the next line.
+PLAIN = re.compile(r"([^\W\d_]+)([^\w\s]+)?(?:\n([^\W\d_]+))?")
+
+
+def words_of(piece: str) -> list[str]:
+    """The words of a piece of text that follows a space, the space included."""
+    if piece.isalpha():
+        return [" " + piece]
+    plain = PLAIN.fullmatch(piece)
+    if plain:
+        letters, signs, more = plain.groups()
+        if letters.isalpha() and (more is None or more.isalpha()):
+            return [" " + letters, *([signs] if signs else []), *(["\n", more] if more else [])]
+    return _word_pattern().findall(" " + piece)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    A byte-level tokenizer always starts a new word at a space that is followed
-    by a letter, digit or sign.  Texts are cut there, and the library encodes
-    each distinct piece once; texts with longer white-space runs before a space
-    are encoded whole.  Tokenizers of another kind encode every text whole.
+    A byte-level tokenizer always starts a new word at a space that is followed by a
+    letter, digit or sign.  Texts are cut there, and the library's model encodes each
+    distinct word once.  Texts with longer white-space runs before a space, pieces with
+    special tokens, and tokenizers of another kind go through the library whole.
     """
 
     def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         with open(path, encoding="utf-8") as file:
             text = file.read()
@@ -39,33 +76,65 @@ class TextEncoder:
         self.tokenizer.no_padding()
         settings = json.loads(text)
         split = settings.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                         and not split.get("add_prefix_space") and not settings.get("normalizer")
-                         and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                     for t in settings["added_tokens"]))
-        self.cache: dict[str, bytes] = {}
+        self.specials = [t["content"] for t in settings["added_tokens"]]
+        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                        and not split.get("add_prefix_space") and not settings.get("normalizer")
+                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
+                                    for t in settings["added_tokens"]))
+        #: The model alone, for words that are already written in its letters, one per line.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        self.letters = dict(enumerate(byte_letters()))
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_letters = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_letters[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.cache_entries = cache_entries
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.fromiter(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one text; none for a null or empty text."""
-        if not text:
-            return b""
-        if not self.by_piece or LONG_RUN.search(text):
-            return self._library([text])[0]
-        first, *pieces = text.split(" ")
-        cache = self.cache
-        missing = list(set(pieces).difference(cache))
-        if missing:
-            if len(cache) + len(missing) > self.cache_entries:
-                cache.clear()
-                missing = list(set(pieces))
-            cache.update(zip(missing, self._library([" " + p for p in missing])))
-        head = self._library([first])[0] if first else b""
-        return head + b"".join(map(cache.__getitem__, pieces))
+    def _learn_words(self, words: list[str]) -> None:
+        # a line feed inside a word has a letter of its own
+        written = [w.encode().decode("latin-1").translate(self.letters) for w in words]
+        ids = np.fromiter(self.model.encode_batch_fast(["\n".join(written)], add_special_tokens=False)[0].ids, dtype="<u4")
+        # a word ends with the token that brings the letters so far to its end
+        ends = np.searchsorted(np.cumsum(self.token_letters[ids]), np.cumsum(list(map(len, written)))) + 1
+        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        self.words.update(zip(words, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces, each with a space before it."""
+        whole = [p for s in self.specials for p in pieces if s in p]
+        self.pieces.update(zip(whole, self._library([" " + p for p in whole])))
+        split = {p: words_of(p) for p in pieces.difference(whole)}
+        if len(self.words) > self.cache_entries:
+            self.words.clear()
+        new = list(set(chain.from_iterable(split.values())).difference(self.words))
+        if new:
+            self._learn_words(new)
+        known = self.words.__getitem__
+        for piece, words in split.items():
+            self.pieces[piece] = known(words[0]) if len(words) == 1 else b"".join(map(known, words))
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Ids of every text; none for a null or empty one."""
+        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self._encode(list(texts[i:i + TEXTS_AT_ONCE]))]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
+        cut: list[list[str] | None] = [text.split(" ") if text and self.by_word and not LONG_RUN.search(text) else None for text in texts]
+        firsts = self._library([pieces[0] if pieces else text or "" for text, pieces in zip(texts, cut)])
+        if len(self.pieces) > self.cache_entries:
+            self.pieces.clear()
+        found = [list(map(self.pieces.get, pieces[1:])) if pieces else [] for pieces in cut]
+        new = [(ids, i, pieces[i + 1]) for ids, pieces in zip(found, cut) if None in ids for i, x in enumerate(ids) if x is None]
+        if new:
+            self._learn({piece for _, _, piece in new})
+            for ids, i, piece in new:
+                ids[i] = self.pieces[piece]
+        return [first + b"".join(ids) for first, ids in zip(firsts, found)]
 
 
 @functools.lru_cache(maxsize=2)
