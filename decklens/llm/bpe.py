@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decklens.llm.tokens import LONG_RUN, WORDS, byte_letters, default_tokenizer, words_of
+from decklens.llm.tokens import WORDS, PieceEncoder, default_tokenizer
 
-CACHE_ENTRIES = 500_000
+#: Remembered answers to whether two tokens may stand side by side.
+PAIR_ENTRIES = 200_000
 NEVER = float("inf")
 
 
-class BytePairs:
+class BytePairs(PieceEncoder):
     """Vocabulary and merges of a byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
@@ -36,15 +38,15 @@ class BytePairs:
         model, split = settings["model"], settings.get("pre_tokenizer") or {}
         if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or settings.get("normalizer") or model.get("ignore_merges"):
             raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
-        self.letters = {i: c for i, c in enumerate(byte_letters())}  # for str.translate of Latin-1 text
+        super().__init__(settings)
         byte_of = {c: i for i, c in self.letters.items()}
-        vocabulary, self.special = model["vocab"], {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in vocabulary.items() if t not in self.special}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+        vocabulary = model["vocab"]
+        self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in vocabulary.items() if t not in self.specials}
+        self.bytes_of |= {i: t.encode() for t, i in self.specials.items()}
         self.length = {i: len(t) for t, i in vocabulary.items()}
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
-            if token not in self.special:
+            if token not in self.specials:
                 self.automaton.add_word(token, i)
         self.automaton.make_automaton()
         self.rank: dict[tuple[int, int], int] = {}
@@ -56,10 +58,9 @@ class BytePairs:
             self.rank[pair] = rank
             self.parts.setdefault(token, pair)
             self.born.setdefault(token, rank)
-        self.words = regex.compile(WORDS)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.compatible = functools.lru_cache(maxsize=CACHE_ENTRIES)(self._compatible)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.word_pattern = regex.compile(WORDS)
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
+        self.compatible = functools.lru_cache(maxsize=PAIR_ENTRIES)(self._compatible)
 
     def _border(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The tokens at one end of a token while it is merged, each with the rank
@@ -96,33 +97,19 @@ class BytePairs:
             end -= self.length[last[end]]
         return ids[::-1]
 
-    def _words(self, words: list[str]) -> list[int]:
-        return [i for word in words for i in self.encode_word(word.encode().decode("latin-1").translate(self.letters))]
-
-    def _whole(self, text: str) -> list[int]:
-        """Ids of a text between and at its special tokens."""
-        parts = self.specials.split(text) if self.specials else [text]
-        return [i for part in parts for i in ([self.special[part]] if part in self.special else self._words(self.words.findall(part)))]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text.  It is cut at spaces, where a word starts in any case,
-        and pieces seen before are looked up."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        if LONG_RUN.search(text) or any(" " in s for s in self.special):
-            return np.array(self._whole(text), dtype=np.int32)
-        first, *pieces = text.split(" ")
-        ids = self._whole(first)
-        known = self.pieces
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        for piece in pieces:
-            found = known.get(piece)
-            if found is None:
-                special = any(s in piece for s in self.special)
-                found = known[piece] = tuple(self._whole(" " + piece) if special else self._words(words_of(piece)))
-            ids += found
-        return np.array(ids, dtype=np.int32)
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        return (array("I", self.encode_word(word)).tobytes() for word in words)
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts between and at their special tokens."""
+        def parts(text: str) -> Iterator[bytes]:
+            for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+                if part in self.specials:
+                    yield array("I", [self.specials[part]]).tobytes()
+                else:
+                    yield from self._encode_words([w.encode().decode("latin-1").translate(self.letters) for w in self.word_pattern.findall(part)])
+
+        return [b"".join(parts(text)) for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
@@ -142,7 +129,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": list(map(byte_pairs(path).encode, batch["text"]))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [np.frombuffer(ids, "<i4") for ids in byte_pairs(path).encode(batch["text"])]})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(compute, "doc_id long, ids array<int>")
 

@@ -2,14 +2,14 @@
 
 A known word scores its log frequency in each language.  An unseen word is
 scored by its character n-grams, from the longest size that has any known ones
-down to single letters, with a discount for every step back.
+down to single letters.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,11 +21,10 @@ UNKNOWN = "und"
 #: About so many labelled texts of each language, drawn by a hash of the text, are learned from.
 SAMPLE_TEXTS = 1000
 #: The most frequent words and n-grams kept of each language; they bound the model's size.
-KEPT_WORDS = 20_000
+KEPT_WORDS = 10_000
 KEPT_GRAMS = 10_000
 LONGEST_GRAM = 5
-#: Log-probability lost with each step to shorter n-grams.
-STEP_BACK = 0.4
+TEXTS_AT_ONCE = 100
 CACHE_ENTRIES = 200_000
 MIN_SCORE = 0.5
 
@@ -37,53 +36,72 @@ def grams(word: str, size: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and character n-grams in every language."""
+    """Log frequencies of words and character n-grams in every language.
 
-    def __init__(self, words: dict[str, Counter], sizes: int = LONGEST_GRAM):
+    Known words and n-grams are rows of one table of scores; unseen words get rows of
+    their own when they first occur."""
+
+    def __init__(self, words: dict[str, Counter]):
         """``words`` has each language's word counts."""
         self.languages = sorted(words)
-        self.tables = [self._table({lang: dict(words[lang].most_common(KEPT_WORDS)) for lang in self.languages})]
-        for size in range(sizes, 0, -1):
+        self.known, scores = {}, []
+        self._learn(self.known, scores, {lang: words[lang] for lang in self.languages}, KEPT_WORDS)
+        self.grams: dict[str, int] = {}
+        for size in range(LONGEST_GRAM, 0, -1):
             counts: dict[str, Counter] = {lang: Counter() for lang in self.languages}
             for lang in self.languages:
                 for word, n in words[lang].items():
                     for gram in grams(word, size):
                         counts[lang][gram] += n
-            self.tables.append(self._table({lang: dict(c.most_common(KEPT_GRAMS)) for lang, c in counts.items()}))
-        self.cache: dict[str, np.ndarray] = {}
-
-    def _table(self, counts: dict[str, dict[str, int]]) -> dict[str, np.ndarray]:
-        """Natural log of each key's smoothed share in each language."""
-        keys = {key for c in counts.values() for key in c}
-        totals = np.array([sum(counts[lang].values()) + 0.5 * len(keys) for lang in self.languages])
-        return {key: np.log((np.array([counts[lang].get(key, 0) for lang in self.languages]) + 0.5) / totals) for key in keys}
-
-    def word(self, word: str) -> np.ndarray:
-        """Log-probability of a word in each language; equal for all if nothing of it is known."""
-        found = self.tables[0].get(word)
-        if found is not None:
-            return found
-        for step, table in enumerate(self.tables[1:], 1):
-            known = [table[g] for g in grams(word, LONGEST_GRAM + 1 - step) if g in table]
-            if known:
-                return np.mean(known, axis=0) - STEP_BACK * step
-        return np.zeros(len(self.languages))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        words = LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
-        total = np.zeros(len(self.languages))
-        for word, n in Counter(words).items():
-            found = self.cache.get(word)
-            if found is None:
-                found = self.cache[word] = self.word(word)
-            total += n * found
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            self._learn(self.grams, scores, counts, KEPT_GRAMS)
+        self.scores = np.concatenate([*scores, np.zeros((1, len(self.languages)))])  # the last row: nothing known
+        self.rows = dict(self.known)
+        self.table = self.scores
+
+    def _learn(self, rows: dict[str, int], scores: list, counts: dict[str, Counter], kept: int) -> None:
+        """Add the most frequent keys of each language, with the log of their smoothed shares."""
+        most = [dict(counts[lang].most_common(kept)) for lang in self.languages]
+        keys = sorted({key for c in most for key in c})
+        first = sum(map(len, scores))
+        rows.update(zip(keys, range(first, first + len(keys))))
+        found = np.full((len(keys), len(most)), 0.5)
+        for i, c in enumerate(most):
+            found[[rows[key] - first for key in c], i] += list(c.values())
+        scores.append(np.log(found / np.maximum(found.sum(axis=0), 1e-9)))
+
+    def _back_off(self, word: str) -> list[int]:
+        """Rows of an unseen word's longest n-grams that have any known ones."""
+        for size in range(LONGEST_GRAM, 0, -1):
+            found = [self.grams[g] for g in grams(word, size) if g in self.grams]
+            if found:
+                return found
+        return [len(self.scores) - 1]
+
+    def _add(self, words: list[str]) -> None:
+        """Give unseen words the mean score of their n-grams."""
+        found = [self._back_off(word) for word in words]
+        sizes = np.array(list(map(len, found)))
+        sums = np.add.reduceat(self.scores[[row for rows in found for row in rows]], np.cumsum(sizes) - sizes)
+        self.rows.update(zip(words, range(len(self.table), len(self.table) + len(words))))
+        self.table = np.concatenate([self.table, sums / sizes[:, None]])
+
+    def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability; ``und`` and 0 without letters."""
+        split = [LETTERS.findall(text.lower()) if text and self.languages else [] for text in texts]
+        if len(self.rows) > len(self.known) + CACHE_ENTRIES:
+            self.rows, self.table = dict(self.known), self.scores
+        new = list(set().union(*split).difference(self.rows))
+        if new:
+            self._add(new)
+        results = []
+        for words in split:
+            if not words:
+                results.append((UNKNOWN, 0.0))
+                continue
+            total = self.table[list(map(self.rows.__getitem__, words))].sum(axis=0)
+            best = int(total.argmax())
+            results.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return results
 
 
 def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -92,8 +110,11 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     The words of a bounded sample are counted on the executors, and each language's most
     frequent words reach the driver."""
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    drawn = (labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(float(sample_texts << 40)) / F.col("texts"))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel({})
+    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample_texts / n))), F.col("lang"))
+    drawn = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < share)
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")))
     counts = drawn.groupBy("lang", "word").agg(F.count("*").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -112,8 +133,10 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame(list(map(shared.value.predict, batch["text"])), columns=["lang_pred", "score"])
-            yield found.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "lang_pred", "score"]]
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                lang, score = zip(*shared.value.predict(part["text"]))
+                yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": lang, "score": score})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(compute, "doc_id long, lang_pred string, score double")
 

@@ -124,7 +124,8 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     ids = docs.select(F.col("doc_id").alias("marked_id")).where("marked_id is not null").distinct().join(marks, "marked_id", "left")
     share = F.when(F.col("mark").isNull(), SAMPLE_DOCS / max(1, total - marked)).otherwise(SAMPLE_DOCS / max(1, marked))
     drawn = ids.where(place < share).select("marked_id", F.coalesce("mark", F.lit(-1)).alias("mark"), (F.crc32(F.col("marked_id").cast("string")) % 4 == 0).alias("held"))
-    rows = docs.join(drawn, docs["doc_id"] == drawn["marked_id"]).select("mark", "held", F.array(*text).alias("text_view"), F.array(*page).alias("page_view")).toPandas()
+    # the sample is bounded, so it goes to the texts and no text moves
+    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["marked_id"]).select("mark", "held", F.array(*text).alias("text_view"), F.array(*page).alias("page_view")).toPandas()
     view = lambda name, size: np.array(rows[name].tolist(), dtype=float).reshape(len(rows), size)
     return co_train([view("text_view", len(text)), view("page_view", len(page))], rows["mark"].to_numpy(), rows["held"].to_numpy(dtype=bool))
 

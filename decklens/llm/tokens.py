@@ -6,7 +6,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 import numpy as np
@@ -56,65 +56,45 @@ def words_of(piece: str) -> list[str]:
     return _word_pattern().findall(" " + piece)
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+class PieceEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids, each distinct word once.
 
     A byte-level tokenizer always starts a new word at a space that is followed by a
-    letter, digit or sign.  Texts are cut there, and the library's model encodes each
-    distinct word once.  Texts with longer white-space runs before a space, pieces with
-    special tokens, and tokenizers of another kind go through the library whole.
+    letter, digit or sign, so texts are cut there.  Texts with longer white-space runs
+    before a space, pieces with special tokens, and tokenizers of another kind are
+    encoded whole.  Subclasses say how: ``_whole`` for texts, ``_encode_words`` for words.
     """
 
-    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        with open(path, encoding="utf-8") as file:
-            text = file.read()
-        self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        settings = json.loads(text)
+    def __init__(self, settings: dict, cache_entries: int = CACHE_ENTRIES):
         split = settings.get("pre_tokenizer") or {}
-        self.specials = [t["content"] for t in settings["added_tokens"]]
+        self.specials = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not settings.get("normalizer")
                         and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
                                     for t in settings["added_tokens"]))
-        #: The model alone, for words that are already written in its letters, one per line.
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
         self.letters = dict(enumerate(byte_letters()))
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_letters = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self.token_letters[list(vocabulary.values())] = list(map(len, vocabulary))
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.cache_entries = cache_entries
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.fromiter(x.ids, dtype="<u4").tobytes() for x in found]
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        raise NotImplementedError
 
-    def _learn_words(self, words: list[str]) -> None:
-        # a line feed inside a word has a letter of its own
-        written = [w.encode().decode("latin-1").translate(self.letters) for w in words]
-        ids = np.fromiter(self.model.encode_batch_fast(["\n".join(written)], add_special_tokens=False)[0].ids, dtype="<u4")
-        # a word ends with the token that brings the letters so far to its end
-        ends = np.searchsorted(np.cumsum(self.token_letters[ids]), np.cumsum(list(map(len, written)))) + 1
-        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-        self.words.update(zip(words, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        """Ids of words written in the vocabulary's letters."""
+        raise NotImplementedError
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces, each with a space before it."""
         whole = [p for s in self.specials for p in pieces if s in p]
-        self.pieces.update(zip(whole, self._library([" " + p for p in whole])))
+        self.pieces.update(zip(whole, self._whole([" " + p for p in whole])))
         split = {p: words_of(p) for p in pieces.difference(whole)}
         if len(self.words) > self.cache_entries:
             self.words.clear()
         new = list(set(chain.from_iterable(split.values())).difference(self.words))
         if new:
-            self._learn_words(new)
+            written = [w.encode().decode("latin-1").translate(self.letters) for w in new]
+            self.words.update(zip(new, self._encode_words(written)))
         known = self.words.__getitem__
         for piece, words in split.items():
             self.pieces[piece] = known(words[0]) if len(words) == 1 else b"".join(map(known, words))
@@ -125,7 +105,7 @@ class TextEncoder:
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut: list[list[str] | None] = [text.split(" ") if text and self.by_word and not LONG_RUN.search(text) else None for text in texts]
-        firsts = self._library([pieces[0] if pieces else text or "" for text, pieces in zip(texts, cut)])
+        firsts = self._whole([pieces[0] if pieces else text or "" for text, pieces in zip(texts, cut)])
         if len(self.pieces) > self.cache_entries:
             self.pieces.clear()
         found = [list(map(self.pieces.get, pieces[1:])) if pieces else [] for pieces in cut]
@@ -137,6 +117,39 @@ class TextEncoder:
         return [first + b"".join(ids) for first, ids in zip(firsts, found)]
 
 
+class TextEncoder(PieceEncoder):
+    """Ids as the ``tokenizers`` library gives them, without special tokens around the text."""
+
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        with open(path, encoding="utf-8") as file:
+            text = file.read()
+        super().__init__(json.loads(text), cache_entries)
+        self.tokenizer = Tokenizer.from_str(text)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        #: The model alone, for words one per line.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_letters = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_letters[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.fromiter(x.ids, dtype="<u4").tobytes() for x in found]
+
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        # a line feed inside a word has a letter of its own, so it can part the words
+        ids = np.fromiter(self.model.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        # a word ends with the token that brings the letters so far to its end
+        ends = np.searchsorted(np.cumsum(self.token_letters[ids]), np.cumsum(list(map(len, words)))) + 1
+        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return (raw[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """One encoder per Python worker and tokenizer file."""
