@@ -48,6 +48,7 @@ LABELLED = np.array([
     (4, 0.0, 40, 0.0, 35, 0.0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (18, 0.0, 50, 0.0, 12, 0.0, 0, 0, 1), (35, 0.15, 5, 0.0, 4, 0.9, 0, 0, 1),
     # menus and link lists outside marked parts
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 10, 0.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (12, 0.9, 3, 1.0, 4, 1.0, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 45, 0.0, 0, 0, 0), (4, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0), (2, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0),
     (25, 0.8, 5, 0.0, 2, 1.0, 0, 0, 0), (6, 0.7, 60, 0.0, 5, 0.8, 0, 0, 0), (40, 0.9, 10, 0.5, 12, 0.6, 0, 0, 0),
     # single short lines between links: dates, labels, copyright
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0), (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0), (6, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0),
