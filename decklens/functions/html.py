@@ -49,13 +49,13 @@ def cell_pattern(cell_class: str) -> str:
     return r"(?s)<td\b[^>]*\s" + _class_word(cell_class) + r"[^>]*>(.*?)</td\s*>"
 
 
-def element_pattern(class_regex: str) -> str:
-    """Inner markup (group 2) of the first element whose class matches."""
-    return r"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*\s" + class_regex + r"[^>]*>(.*?)</\1\s*>"
+def element_start(class_regex: str) -> str:
+    """The first element whose class matches: its tag name (group 1) and all that follows its opening tag (group 2)."""
+    return r"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*\s" + class_regex + r"[^>]*>(.*)"
 
 
-AUTHOR_ELEMENT = element_pattern(_class_word(AUTHOR_CLASS))
-TOURNAMENT_ELEMENT = element_pattern(r'class="' + re.escape(TOURNAMENT_CLASS_ATTR) + r'"')
+AUTHOR_START = element_start(_class_word(AUTHOR_CLASS))
+TOURNAMENT_START = element_start(r'class="' + re.escape(TOURNAMENT_CLASS_ATTR) + r'"')
 FIRST_LINK = r"(?s)<a\b([^>]*)>(.*?)</a\s*>"
 USERNAME_IN_HREF = r'href="[^"]*?Index/([^"]*)"'
 TOURNAMENT_LINK = r'(?s)<a\b[^>]*\bhref="[^"]*?/Tournament/View/([0-9]+)[^"]*"[^>]*>(.*?)</a\s*>'
@@ -103,7 +103,7 @@ def link_text(cell: Column) -> Column:
 
 def digits_only_int(text: Column) -> Column:
     """The text as an int when it is digits only, else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def leading_int(text: Column) -> Column:
@@ -111,24 +111,46 @@ def leading_int(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]"), F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("int"))
 
 
+def _element(html: Column, start: str) -> Column:
+    """Inner markup of the first element that starts with ``start``; null without one.
+
+    The rest of the page is cut at the closing tags of the element's name.  The
+    element ends at the first one that leaves no tag of that name open; without
+    such a tag it reaches to the page's end.
+    """
+    tag, rest = F.regexp_extract(html, start, 1), F.regexp_extract(html, start, 2)
+    opening = F.concat(F.lit(r"(?i)<"), tag, F.lit(r"\b"))
+    parts = F.split(rest, F.concat(F.lit(r"(?i)</"), tag, F.lit(r"\s*>")))
+    walk = F.aggregate(
+        parts,
+        F.struct(F.lit(1).alias("open"), F.lit(0).alias("parts")),
+        lambda acc, part: F.when(
+            acc["open"] > 0,
+            F.struct((acc["open"] + F.regexp_count(part, opening) - 1).alias("open"), (acc["parts"] + 1).alias("parts")),
+        ).otherwise(acc),
+    )
+    inner = F.array_join(F.slice(parts, F.lit(1), walk["parts"]), "</>")
+    return F.when(tag != "", inner)
+
+
 def author_element(html: Column) -> Column:
-    """The whole first author element, or '' when the page has none.
+    """Inner markup of the first author element; null when the page has none.
 
-    One regex pass over the page; the fields below are read from this short
-    string, so the page is never scanned once per field.
+    The fields below are read from this short string, so the page is never
+    scanned once per field.
     """
-    return F.regexp_extract(html, AUTHOR_ELEMENT, 0)
+    return _element(html, AUTHOR_START)
 
 
 def tournament_element(html: Column) -> Column:
-    """The whole first event element, or '' when the page has none."""
-    return F.regexp_extract(html, TOURNAMENT_ELEMENT, 0)
+    """Inner markup of the first event element; null when the page has none."""
+    return _element(html, TOURNAMENT_START)
 
 
 def author_fields(element: Column) -> Column:
-    """struct(found, player_name, player_username) from an author element."""
-    inner = F.regexp_extract(element, AUTHOR_ELEMENT, 2)
-    found = element != ""
+    """struct(found, player_name, player_username) from an author element's inner markup."""
+    inner = F.coalesce(element, F.lit(""))
+    found = element.isNotNull()
     has_link = found & inner.rlike(FIRST_LINK)
     attrs = F.regexp_extract(inner, FIRST_LINK, 1)
     name = decode_entities(F.regexp_extract(inner, FIRST_LINK, 2))
@@ -141,9 +163,9 @@ def author_fields(element: Column) -> Column:
 
 
 def tournament_fields(element: Column) -> Column:
-    """struct(found, tournament_number, tournament_name) from an event element."""
-    inner = F.regexp_extract(element, TOURNAMENT_ELEMENT, 2)
-    found = (element != "") & inner.rlike(TOURNAMENT_LINK)
+    """struct(found, tournament_number, tournament_name) from an event element's inner markup."""
+    inner = F.coalesce(element, F.lit(""))
+    found = element.isNotNull() & inner.rlike(TOURNAMENT_LINK)
     return F.struct(
         found.alias("found"),
         F.when(found, F.regexp_extract(inner, TOURNAMENT_LINK, 1)).alias("tournament_number"),

@@ -31,4 +31,4 @@ def safe_file_stem(name: Column) -> Column:
 def strict_int(text: Column) -> Column:
     """An optional sign and digits after trimming white space, else null."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))

@@ -159,10 +159,15 @@ def deck_texts(lines: DataFrame, keys: Sequence[str] = ("player_name",),
 def deck_zone_totals(lines: DataFrame) -> DataFrame:
     """Copies per zone, number of lines and unusable lines of every deck."""
     bad = F.col("card").isNull() | F.col("qty").isNull() | (F.col("qty") <= 0)
+
+    def total(zone: Column) -> Column:
+        """Copies on the zone's lines, those without a card name included."""
+        return F.coalesce(F.sum(F.when(zone & (F.col("qty") > 0), F.col("qty").cast("bigint"))), F.lit(0).cast("bigint"))
+
     return lines.groupBy("deck_id").agg(
-        copies(~F.col("sideboard") & ~F.col("companion")).alias("main_copies"),
-        copies(F.col("sideboard")).alias("sideboard_copies"),
-        copies(F.col("companion")).alias("companion_copies"),
+        total(~F.col("sideboard") & ~F.col("companion")).alias("main_copies"),
+        total(F.col("sideboard")).alias("sideboard_copies"),
+        total(F.col("companion")).alias("companion_copies"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(bad, F.lit(1))).alias("bad_lines"),
     )

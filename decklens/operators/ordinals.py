@@ -1,10 +1,9 @@
 """Skew-safe numbering of rows within a group.
 
-``row_number()`` over ``Window.partitionBy(key)`` sends a whole group to one
-task, which stalls when one key holds a large share of the rows.  Here the
-rows are range-partitioned on (key, order) instead, so a hot key spans many
-tasks; each task numbers its own rows, and a small table of per-task counts
-shifts every task's numbers by the rows of the same key in earlier tasks.
+``row_number()`` over a whole group sends it to one task, which stalls when one
+key holds a large share of the rows.  Here each group is cut into buckets of
+consecutive order values.  Rows are numbered within their bucket, and a small
+table of bucket counts tells how many rows of the group come before it.
 """
 
 from __future__ import annotations
@@ -14,22 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET_WIDTH = 10_000
 
-def number_within(df: DataFrame, key: str | Sequence[str], order: str, name: str = "ordinal") -> DataFrame:
+
+def number_within(df: DataFrame, key: str | Sequence[str], order: str, name: str = "ordinal", width: int = BUCKET_WIDTH) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``key`` by ascending ``order``.
 
-    ``key`` is one column or several.  Rows equal in (key, order) get
-    consecutive numbers in an arbitrary order among themselves.
+    ``key`` is one column or several, ``order`` an integer column.  Rows equal in
+    (key, order) get consecutive numbers in an arbitrary order among themselves.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranged = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    stats = tagged.groupBy("_part", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # Null-safe on the keys: a null key is a group like any other.
-    right = offsets.select(F.col("_part").alias("_p"), *[F.col(k).alias(f"_k_{k}") for k in keys], "_first", "_offset")
-    cond = [tagged["_part"] == right["_p"]] + [tagged[k].eqNullSafe(right[f"_k_{k}"]) for k in keys]
-    joined = tagged.join(right, cond)
-    numbered = joined.withColumn(name, (F.col("_mono") - F.col("_first") + 1 + F.col("_offset")).cast("bigint"))
-    return numbered.drop("_part", "_mono", "_first", "_offset", "_p", *[f"_k_{k}" for k in keys])
+    rows = df.withColumn("_bucket", F.floor(F.col(order) / width))
+    counts = rows.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in [*keys, "_bucket"]], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Null-safe: a null key is a group like any other.
+    same = [rows[k].eqNullSafe(offsets[f"_k_{k}"]) for k in [*keys, "_bucket"]]
+    within = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order))
+    return rows.withColumn(name, within).join(offsets, same).withColumn(name, (F.col(name) + F.col("_before")).cast("bigint")).select(*df.columns, name)

@@ -171,12 +171,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def _rows_of(f: DataFrame, keep, values, name: str) -> DataFrame:
-    """(page_id, pos, name) for each element of ``values`` on pages where
-    ``keep`` holds, filtered on the generated column only."""
+    """(page_id, pos, name) for each element of ``values``, null ones included,
+    on pages where ``keep`` holds, filtered on the generated column only."""
+    wrapped = F.transform(values, lambda v: F.struct(v.alias(name)))
     return (
-        f.select("page_id", F.posexplode_outer(F.when(keep, values)).alias("pos", name))
-        .where(F.col(name).isNotNull())
-        .select("page_id", F.col("pos").cast("int").alias("pos"), name)
+        f.select("page_id", F.posexplode_outer(F.when(keep, wrapped)).alias("pos", "_row"))
+        .where(F.col("_row").isNotNull())
+        .select("page_id", F.col("pos").cast("int").alias("pos"), f"_row.{name}")
     )
 
 
@@ -213,18 +214,6 @@ def extract_tournament(pages: DataFrame) -> DataFrame:
     return t.select("page_id", "t.tournament_number", "t.tournament_name")
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound per page.  When a batch scan yields fewer
-    partitions than the session has cores (a few large files), spread the
-    usable pages round-robin so every core parses; a table stored as many
-    files is left as it is.  Batch only: streams are spread by their files.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
 def flag_sideboard(pages: DataFrame) -> DataFrame:
     """(page_id, pos, sideboard) for pages with sections and integer
     quantities on matching card cells."""
@@ -351,7 +340,7 @@ def card_trend_by_month(latest: DataFrame) -> DataFrame:
     copies of each card per calendar month (UTC, 'YYYY-MM') of that fetch,
     and the number of distinct decks playing it that month."""
     ok = latest.select(
-        F.date_format("fetched_at", "yyyy-MM").alias("month"), "deck_id", F.explode_outer("lines").alias("l")
+        F.date_format(F.to_utc_timestamp("fetched_at", F.current_timezone()), "yyyy-MM").alias("month"), "deck_id", F.explode_outer("lines").alias("l")
     )
     rows = ok.where(F.col("l").isNotNull() & (F.col("l.qty") > 0) & F.col("l.card").isNotNull()).select(
         "month", "deck_id", F.col("l.card").alias("card"), F.col("l.qty").cast("bigint").alias("qty")

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decklens.functions.ids import ID_SEED, mint_id
-from decklens.workspace import shared_root
+from decklens.functions.ids import ID_BASE, ID_SEED, ID_SPAN, mint_id
+from decklens.workspace import run_folder
 
 
 def registered_ids(registry: DataFrame) -> DataFrame:
@@ -48,38 +48,37 @@ def mint_player_ids(requests: DataFrame, attempt: int = 0, seed: int = ID_SEED)
     )
 
 
-def assign_unique_player_ids(keys: DataFrame, registry: DataFrame, seed: int = ID_SEED,
-                             max_rounds: int = 64) -> DataFrame:
+def assign_unique_player_ids(keys: DataFrame, registry: DataFrame, seed: int = ID_SEED, span: int = ID_SPAN) -> DataFrame:
     """Give every key an id held by no other key and not registered.
 
     Each round every pending key proposes ``mint_id(key, attempt)``.  A
     proposal loses when the id is registered, already accepted, or proposed
-    in the same round by a smaller key; losers retry with ``attempt + 1``.
-    Collisions are rare (about n^2 / 2e9 pairs), so after the first round
-    only a handful of keys remain; each round's result is checkpointed to
-    keep the plan short.
+    in the same round by a smaller key; losers retry with ``attempt + 1``
+    until every key has an id.  Only the ids accepted in a round are stored
+    then.  Raises ValueError when there are more keys than free ids.
     """
-    shared_root(keys.sparkSession)
-    reg = registered_ids(registry).select(F.col("player_id").alias("new_id"))
-    pending = keys.select("username", F.lit(0).alias("attempt"))
-    accepted = None
-    for _ in range(max_rounds):
-        proposals = pending.select(
-            "username", "attempt", mint_id(F.col("username"), F.col("attempt"), seed).alias("new_id")
-        )
-        first = proposals.groupBy("new_id").agg(F.min("username").alias("_winner"))
-        ok = proposals.join(first, "new_id").where(F.col("username") == F.col("_winner")).drop("_winner")
-        ok = ok.join(reg, "new_id", "left_anti")
-        if accepted is not None:
-            ok = ok.join(accepted.select("new_id"), "new_id", "left_anti")
-        ok = ok.select("username", F.col("attempt").cast("int").alias("attempt"), "new_id")
-        accepted = ok if accepted is None else accepted.unionByName(ok)
-        accepted = accepted.checkpoint()
-        rest = pending.join(ok.select("username"), "username", "left_anti")
-        pending = rest.select("username", (F.col("attempt") + 1).alias("attempt")).checkpoint()
+    spark = keys.sparkSession
+    folder = run_folder(spark, "assigned_ids")
+    taken = registered_ids(registry).select(F.col("player_id").alias("new_id")).where(F.col("new_id").between(ID_BASE, ID_BASE + span - 1))
+    keys.select("username", F.lit(0).alias("attempt")).write.parquet(f"{folder}/pending/0")
+    pending = spark.read.parquet(f"{folder}/pending/0")
+    if pending.count() > span - taken.count():
+        raise ValueError("there are more players than free ids")
+    turn = 0
+    while True:
+        proposals = pending.select("username", "attempt", mint_id(F.col("username"), F.col("attempt"), seed, span).alias("new_id"))
+        first = proposals.groupBy("new_id").agg(F.min_by(F.struct("username", "attempt"), "username").alias("_first"))
+        free = first.join(taken, "new_id", "left_anti")
+        if turn:
+            free = free.join(spark.read.parquet(f"{folder}/accepted/*").select("new_id"), "new_id", "left_anti")
+        free.select("_first.username", "_first.attempt", "new_id").write.parquet(f"{folder}/accepted/{turn}")
+        accepted = spark.read.parquet(f"{folder}/accepted/{turn}")
+        turn += 1
+        (pending.join(accepted, "username", "left_anti").select("username", (F.col("attempt") + 1).alias("attempt"))
+         .write.parquet(f"{folder}/pending/{turn}"))
+        pending = spark.read.parquet(f"{folder}/pending/{turn}")
         if pending.isEmpty():
-            return accepted
-    raise RuntimeError(f"ids still colliding after {max_rounds} rounds")
+            return spark.read.parquet(f"{folder}/accepted/*")
 
 
 def registry_conflicts(registry: DataFrame) -> DataFrame:

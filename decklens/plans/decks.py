@@ -150,9 +150,9 @@ DECK_TEXT_BY_DECK_SQL = _deck_text_sql("deck_id", ", max(player_name) AS player_
 
 DECK_ZONE_TOTALS_SQL = """
 SELECT deck_id,
-  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND card IS NOT NULL AND NOT sideboard AND NOT companion), 0) AS BIGINT) AS main_copies,
-  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND card IS NOT NULL AND sideboard), 0) AS BIGINT) AS sideboard_copies,
-  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND card IS NOT NULL AND companion), 0) AS BIGINT) AS companion_copies,
+  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND NOT sideboard AND NOT companion), 0) AS BIGINT) AS main_copies,
+  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND sideboard), 0) AS BIGINT) AS sideboard_copies,
+  CAST(coalesce(sum(qty) FILTER (WHERE qty > 0 AND companion), 0) AS BIGINT) AS companion_copies,
   count(*) AS lines,
   count(*) FILTER (WHERE card IS NULL OR qty IS NULL OR qty <= 0) AS bad_lines
 FROM deck_lines GROUP BY deck_id

@@ -17,12 +17,6 @@ from decklens.workspace import run_folder
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Pages for jobs that parse markup, spread over all cores."""
-    return P.spread_for_parsing(read_table(spark, tables, "deck_pages"))
-
-
-def _page_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Pages for jobs that only need fetch metadata; nothing is parsed."""
     return read_table(spark, tables, "deck_pages")
 
 
@@ -59,7 +53,7 @@ def flag_companion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_deck_pages(spark: SparkSession, tables: str) -> DataFrame:
-    return P.latest_fetches(_page_index(spark, tables))
+    return P.latest_fetches(_pages(spark, tables))
 
 
 def page_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +96,7 @@ def listed_urls(rows: DataFrame) -> DataFrame:
 
 def lookup_deck_pages(spark: SparkSession, tables: str) -> DataFrame:
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
-    latest = P.latest_fetches(_page_index(spark, tables)).select("url", "page_id", "fetched_at")
+    latest = P.latest_fetches(_pages(spark, tables)).select("url", "page_id", "fetched_at")
     return listed.join(latest, "url", "left").select(
         "sheet_id", "row_no", "list_number", "url", "page_id", "fetched_at"
     )
@@ -146,9 +140,9 @@ def deck_sheet_ingest(spark: SparkSession, tables: str, archive: str | None = No
     """
     out = run_folder(spark, "deck_sheet_ingest")
     listed = listed_urls(read_table(spark, tables, "sheet_rows"))
-    wanted = listed.select("url").distinct()
-    parsed = _latest_parsed_table(spark, tables, f"{out}/latest_pages")
-    parsed.join(wanted, "url", "left_semi").write.parquet(f"{out}/listed_pages")
+    # only the newest fetches of listed addresses are parsed; they are found without reading any page body
+    newest = P.latest_fetches(_pages(spark, tables)).join(listed.select("url").distinct(), "url", "left_semi").select("page_id")
+    P.parse_pages(_pages(spark, tables).join(newest, "page_id", "left_semi")).write.parquet(f"{out}/listed_pages")
     found = spark.read.parquet(f"{out}/listed_pages")
     listed.join(found.select("url"), "url", "left_anti").groupBy("list_number").agg(
         F.count(F.lit(1)).alias("listings"), F.countDistinct("sheet_id").alias("sheets")

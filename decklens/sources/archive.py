@@ -59,6 +59,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*DECK_LINE_COLUMNS)
 
 
+def ranges_of(spark: SparkSession, path: str, ranges: list[int]) -> DataFrame:
+    """The archive's rows in the given deck ranges; other partitions are not read."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).where(F.col(DECK_RANGE).isin(ranges))
+
+
 def merge_decks(archive: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Archive rows of decks absent from ``new_lines``, plus ``new_lines``."""
     incoming = new_lines.select("deck_id").distinct()
@@ -70,9 +75,9 @@ def upsert_decks(spark: SparkSession, path: str, new_lines: DataFrame, range_wid
     """Replace, deck by deck, the archive's lines with ``new_lines``."""
     shared_root(spark)
     fresh = new_lines.select(*DECK_LINE_COLUMNS).withColumn(DECK_RANGE, deck_range(range_width))
-    touched = fresh.select(DECK_RANGE).distinct()
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    affected = stored.join(touched, DECK_RANGE, "left_semi")
+    # a range stands for thousands of decks, so the list is short; as literals it prunes the scan
+    touched = [r[0] for r in fresh.select(DECK_RANGE).distinct().collect()]
+    affected = ranges_of(spark, path, touched)
     merged = merge_decks(affected, fresh).withColumn(DECK_RANGE, deck_range(range_width)).checkpoint()
     (
         merged.repartition(DECK_RANGE)

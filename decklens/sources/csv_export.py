@@ -20,6 +20,9 @@ from decklens.schemas import EXPORT_COLUMNS, EXPORT_FILE, EXPORT_HEADER
 SEPARATORS = {"csv": ",", "txt": " "}
 
 
+FILE_LINES = 1_000_000
+
+
 def _separator(fmt: str) -> str:
     if fmt not in SEPARATORS:
         raise ValueError(f"fmt must be one of {sorted(SEPARATORS)}, got {fmt!r}")
@@ -60,8 +63,9 @@ def _csv_options(fmt: str, header: bool) -> dict[str, str]:
 def write_decklists(lines: DataFrame, path: str, fmt: str = "csv", header: bool = False,
                     mode: str = "append") -> None:
     """Write lines in the export layout.  The default appends new files and
-    never touches earlier ones."""
-    to_export_fields(lines).write.mode(mode).options(**_csv_options(fmt, header)).csv(path)
+    never touches earlier ones.  A file holds a million lines at most: fields may
+    have line breaks, so a file is read by one task."""
+    to_export_fields(lines).write.mode(mode).option("maxRecordsPerFile", FILE_LINES).options(**_csv_options(fmt, header)).csv(path)
 
 
 def read_decklists(spark: SparkSession, path: str, fmt: str = "csv", header: bool = False) -> DataFrame:
@@ -70,7 +74,7 @@ def read_decklists(spark: SparkSession, path: str, fmt: str = "csv", header: boo
     Returns qty, card, sideboard, companion, player_name, player_id,
     tournament_name, tournament_number, player_username.
     """
-    raw = spark.read.schema(EXPORT_FILE).options(**_csv_options(fmt, header)).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(EXPORT_FILE).options(**_csv_options(fmt, header)).option("mode", "PERMISSIVE").option("multiLine", "true").csv(path)
     sb = F.when(F.col("Sideboard") == "1", True).when(F.col("Sideboard") == "0", False)
     comp = F.when(F.col("Companion") == "True", True).when(F.col("Companion") == "False", False)
     typed = {

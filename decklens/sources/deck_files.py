@@ -1,13 +1,14 @@
-"""One plain-text decklist file per player, written by the executors.
-
-Each row becomes ``<folder>/file_name=<name>/part-*.txt`` holding exactly its
-text.  Rows are already one per player, so every task writes whole files and
-no repartition is needed.  Dynamic partition overwrite replaces the files of
-the players being written and leaves every other file in the folder alone.
-"""
+"""One plain-text decklist file per player, written by the executors under the
+player's own file name.  Other files in the folder are left alone."""
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,24 +40,22 @@ def with_file_names(texts: DataFrame, name: str = "player_name") -> DataFrame:
 
 
 def write_text_files(texts: DataFrame, folder: str, file_name: str = "file_name", text: str = "deck_text") -> None:
-    """Write one file per row holding exactly ``text``.
-
-    The text writer ends every record with a newline; decklist texts always
-    end with one, so it is removed first and the file equals the text.
-    Rows are hash-partitioned by file name over the configured shuffle
-    partitions, so file creation is spread over all tasks and a name that
-    somehow appears twice still lands in one file.
-    """
-    spark = texts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    body = F.when(F.col(text).endswith("\n"), F.expr(f"substring(`{text}`, 1, length(`{text}`) - 1)")).otherwise(
-        F.col(text)
-    )
-    (
-        texts.select(F.col(file_name).alias("file_name"), body.alias("value"))
-        .repartition(parts, "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .text(folder)
-    )
+    """Write each row's text to ``<folder>/<file_name>``, replacing that file if it exists.
+
+    The executors write the files through the folder's own file system (a shared
+    path, or a store that pyarrow knows).  A file appears under its name only when
+    complete, so a task may fail and run again."""
+    address = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = FileSystem.from_uri(address)
+        store.create_dir(root, recursive=True)
+        for batch in batches:
+            for name, body in batch.itertuples(index=False):
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with store.open_output_stream(unfinished) as out:
+                    out.write(body.encode())
+                store.move(unfinished, f"{root}/{name}")
+            yield pd.DataFrame({"files": [len(batch)]})
+
+    texts.select(file_name, text).mapInPandas(write, "files long").write.format("noop").mode("overwrite").save()

@@ -3,12 +3,13 @@
 Jobs that must persist a result (quarantine tables, exported files, stream
 checkpoints, archives) write under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only when a session has no such setting (a test or
-a laptop) does this module create a private folder and register it, so the
-same code never falls back to a machine-local folder on a cluster.
+a laptop) does this module create a private folder and register it; on a
+cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="decklens-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from decklens.operators import decks as D
 from decklens.plans import decks, exports
 from decklens.schemas import DECK_LINES
-from decklens.sources.archive import create_archive, read_archive, upsert_decks
+from decklens.sources.archive import create_archive, ranges_of, read_archive, upsert_decks
 from decklens.sources.csv_export import read_decklists, write_decklists
 from decklens.sources.deck_files import with_file_names, write_text_files
 from tests.conftest import assert_same_rows, duck_for, spark_rows, tables_dir
@@ -40,6 +40,26 @@ def test_export_round_trip_appends(spark, tmp_path, fmt):
     assert spark_rows(back) == want + want
 
 
+@pytest.mark.parametrize("fmt", ["csv", "txt"])
+def test_exports_survive_line_breaks_in_every_text_field(spark, tmp_path, fmt):
+    odd = 'a\nb "c", d\r\ne  f'
+    lines = spark.createDataFrame([(1, 0, 2, odd, False, False, odd, 1000000002, odd, "593", odd)], DECK_LINES)
+    target = str(tmp_path / "exports")
+    for _ in range(2):
+        write_decklists(lines, target, fmt=fmt)
+    back = read_decklists(spark, target, fmt=fmt)
+    assert back.collect() == lines.select(*back.columns).collect() * 2
+
+
+def test_archive_merge_reads_only_the_given_ranges(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    create_archive(spark.createDataFrame(ODD_LINES, DECK_LINES), path, range_width=2)
+    found = ranges_of(spark, path, [1])
+    assert {r.deck_id for r in found.collect()} == {2, 3}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(deck_range" in plan and "(deck_range" in plan.split("PartitionFilters")[1]
+
+
 def test_append_decklists_job_reads_back_the_table(spark):
     tables = tables_dir("odd")
     assert_same_rows(exports.append_decklists(spark, tables), duck_for(tables), exports.APPEND_DECKLISTS_SQL)
@@ -56,9 +76,8 @@ def test_text_files_hold_exactly_the_texts_and_are_replaced(spark, tmp_path):
     changed = texts.where("player_name = 'AB'").selectExpr("player_name", "file_name", "'9 Fen\n\nSideboard\n' AS deck_text")
     write_text_files(changed, folder)
     for name, file_name in names.items():
-        parts = glob.glob(os.path.join(folder, f"file_name={file_name}", "part-*"))
-        assert len(parts) == 1
-        body = open(parts[0], encoding="utf-8").read()
+        with open(os.path.join(folder, file_name), encoding="utf-8") as file:
+            body = file.read()
         want = "9 Fen\n\nSideboard\n" if name == "AB" else dict(rows)[name]
         assert body == want
 

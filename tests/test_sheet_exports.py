@@ -46,3 +46,12 @@ def test_quoted_fields_and_blank_rows(spark, tmp_path):
     (folder / "tab.csv").write_text('A,"B, Jr.",,\n\n"say ""hi""", x ,\n', encoding="utf-8")
     got = sorted((r.row_no, tuple(r.cells)) for r in read_sheet_exports(spark, str(tmp_path / "t")).collect())
     assert got == [(1, ("A", "B, Jr.")), (2, ()), (3, ('say "hi"', " x "))]
+
+
+def test_leading_blanks_line_breaks_and_long_cells(spark, tmp_path):
+    folder = tmp_path / "t" / "sheet_id=k1" / "tab_index=0" / "tab_name=Info"
+    os.makedirs(folder)
+    long = "z," * 50_000
+    (folder / "tab.csv").write_text(f',b,c\n"two\nlines",x\n"{long}"\n', encoding="utf-8")
+    got = sorted((r.row_no, tuple(r.cells)) for r in read_sheet_exports(spark, str(tmp_path / "t")).collect())
+    assert got == [(1, ("", "b", "c")), (2, ("two\nlines", "x")), (3, (long,))]

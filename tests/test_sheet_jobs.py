@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from decklens.operators import sheets as S
 from decklens.operators.ordinals import number_within
 from decklens.operators.players import assign_unique_player_ids
 from decklens.plans import players, sheets
@@ -98,3 +100,12 @@ def test_number_within_handles_ties_and_null_keys(spark):
     df = spark.createDataFrame(rows, "k string, o long")
     got = sorted((r["k"] or "", r["o"], r["ordinal"]) for r in number_within(df, "k", "o").collect())
     assert got == [("", 3, 1), ("", 5, 2), ("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("b", 1, 1)]
+
+
+def test_columns_of_a_workbook_with_a_million_rows_stay_paired(spark):
+    rows = spark.range(1, 1_000_002).select(
+        F.lit("k").alias("sheet_id"), F.lit(3).alias("tab_index"), F.lit("Player Results").alias("tab_name"), F.col("id").alias("row_no"),
+        F.array(F.concat(F.lit("p"), "id", F.repeat(F.lit("x"), F.lit(200))), F.col("id").cast("string")).alias("cells"))
+    pairs = S.zip_sheet_columns(rows, "A", "B")
+    right = pairs.where(F.col("player").startswith(F.concat(F.lit("p"), "points", F.lit("x"))) & (F.col("ordinal") + 1 == F.col("points").cast("long")))
+    assert (pairs.count(), right.count()) == (1_000_000, 1_000_000)
