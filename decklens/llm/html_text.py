@@ -43,6 +43,8 @@ LABELLED = np.array([
     # paragraphs, headings and short lines of articles
     (60, 0.0, 12, 0.0, 45, 0.0, 1, 0, 1), (12, 0.0, 5, 1.0, 60, 0.0, 1, 0, 1), (2, 0.0, 45, 0.0, 30, 0.0, 1, 0, 1), (1, 0.0, 2, 0.0, 3, 0.0, 1, 0, 1),
     (30, 0.2, 20, 0.0, 25, 0.1, 1, 0, 1), (5, 1.0, 40, 0.0, 35, 0.0, 1, 0, 1), (150, 0.05, 8, 0.0, 0, 0.0, 1, 0, 1), (3, 0.0, 80, 0.0, 9, 0.3, 1, 0, 1),
+    (3, 0.0, 1, 1.0, 8, 0.0, 1, 0, 1), (2, 0.0, 2, 1.0, 2, 0.0, 1, 0, 1), (4, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (11, 0.0, 2, 1.0, 70, 0.0, 1, 0, 1),
+    (2, 1.0, 2, 1.0, 55, 0.0, 1, 0, 1), (6, 0.8, 60, 0.0, 4, 1.0, 1, 0, 1), (3, 0.0, 4, 0.0, 2, 1.0, 1, 0, 1), (40, 0.9, 3, 1.0, 5, 0.0, 1, 0, 1),
     # the same in pages that mark no article
     (70, 0.0, 10, 0.0, 50, 0.0, 0, 0, 1), (45, 0.1, 60, 0.0, 40, 0.05, 0, 0, 1), (25, 0.0, 30, 0.0, 45, 0.0, 0, 0, 1), (9, 0.0, 2, 1.0, 55, 0.0, 0, 0, 1),
     (4, 0.0, 40, 0.0, 35, 0.0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (18, 0.0, 50, 0.0, 12, 0.0, 0, 0, 1), (35, 0.15, 5, 0.0, 4, 0.9, 0, 0, 1),
@@ -53,6 +55,7 @@ LABELLED = np.array([
     # single short lines between links: dates, labels, copyright
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0), (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0), (6, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0),
     # menus, notices, adverts, forms, comments and footers in marked parts, of any length
+    (12, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (3, 0.0, 0, 0.0, 45, 0.0, 0, 1, 0), (9, 0.0, 50, 0.0, 30, 0.0, 0, 1, 0), (5, 0.2, 8, 0.0, 90, 0.0, 0, 1, 0),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0), (15, 0.0, 1, 1.0, 12, 0.0, 0, 1, 0), (60, 0.0, 40, 0.0, 50, 0.0, 0, 1, 0), (12, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
     (40, 0.0, 60, 0.0, 70, 0.0, 1, 1, 0), (8, 0.0, 45, 0.0, 50, 0.0, 1, 1, 0), (5, 1.0, 50, 0.0, 4, 1.0, 1, 1, 0), (90, 0.1, 30, 0.0, 20, 0.0, 1, 1, 0),
 ])
