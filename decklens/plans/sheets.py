@@ -10,7 +10,9 @@ from decklens.operators import decks as D
 from decklens.operators import matches as M
 from decklens.operators import reports as R
 from decklens.operators import sheets as S
+from decklens.sources.sheet_exports import read_sheet_exports
 from decklens.sources.tables import read_table
+from decklens.workspace import run_folder
 
 
 def _rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,6 +64,21 @@ def player_match_record(spark: SparkSession, tables: str) -> DataFrame:
     return M.player_match_record(M.match_results(_rows(spark, tables)))
 
 
+def card_win_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """How often players win with each card in their deck."""
+    return M.card_win_rates(M.match_results(_rows(spark, tables)), read_table(spark, tables, "deck_lines"))
+
+
+def import_exported_tabs(spark: SparkSession, exports: str) -> DataFrame:
+    """Read the workbook tabs exported as files under ``exports``, store them as the
+    sheet table and the standings that follow from it, and return the sheet table."""
+    out = run_folder(spark, "import_exported_tabs")
+    read_sheet_exports(spark, exports).write.parquet(f"{out}/sheet_rows.parquet")
+    rows = _rows(spark, out)
+    S.standings(rows).write.parquet(f"{out}/standings.parquet")
+    return rows
+
+
 def player_opponents(spark: SparkSession, tables: str) -> DataFrame:
     return M.player_opponents(M.match_results(_rows(spark, tables)))
 
@@ -161,6 +178,16 @@ SELECT sheet_id, row_no, tournament_id, round, player_1, player_2, result,
 FROM b JOIN f USING (sheet_id) WHERE row_no > first_row
 """
 
+CARD_WIN_RATES_SQL = f"""
+WITH m AS (SELECT * FROM ({MATCH_RESULTS_SQL}) WHERE result_code IN (1, 2)),
+sides AS (
+  SELECT tournament_id, player_1 AS player, result_code = 1 AS won FROM m
+  UNION ALL SELECT tournament_id, player_2, result_code = 2 FROM m
+), held AS (SELECT DISTINCT tournament_number, player_name, card FROM deck_lines WHERE card IS NOT NULL AND qty > 0)
+SELECT card, count(*) AS matches, count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE won) / count(*) AS win_rate
+FROM sides JOIN held ON tournament_number = tournament_id AND player_name = player WHERE player <> '' GROUP BY card
+"""
+
 RESULT_TALLY_SQL = f"SELECT result_code, count(*) AS matches FROM ({MATCH_RESULTS_SQL}) GROUP BY result_code"
 
 RESULT_TALLY_BY_ROUND_SQL = f"""

@@ -19,6 +19,7 @@ CASES = [
     (sheets.drop_header_rows, sheets.DROP_HEADER_ROWS_SQL),
     (sheets.clean_deck_ids, sheets.CLEAN_DECK_IDS_SQL),
     (sheets.standings, sheets.STANDINGS_SQL),
+    (sheets.card_win_rates, sheets.CARD_WIN_RATES_SQL),
     (sheets.qualifiers, sheets.QUALIFIERS_SQL),
     (sheets.zip_sheet_columns, sheets.ZIP_SHEET_COLUMNS_SQL),
     (sheets.match_results, sheets.MATCH_RESULTS_SQL),
