@@ -80,8 +80,7 @@ def compared(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> Data
                 if length == size:
                     home, visits = visited_cells(unit(rows["vector"]), centres, min_cosine)
                 else:
-                    home, visits = np.full(len(rows), -length), np.zeros((len(rows), 0), dtype=bool)
-                    visits = np.ones((len(rows), 1), dtype=bool)
+                    home, visits = np.full(len(rows), -length), np.ones((len(rows), 1), dtype=bool)
                 row, cell = np.nonzero(visits)
                 if length != size:
                     cell = home[row]

@@ -61,8 +61,8 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def block_orders(max_bits: int) -> list[list[int]]:
-    """Bit orders, as lists of 8-bit-aligned blocks, such that any two fingerprints
-    within ``max_bits`` bits agree on the first half of one order at least:
+    """Orders of a fingerprint's blocks of bits such that any two fingerprints within
+    ``max_bits`` bits agree on the first half of one order at least:
     ``2 * max_bits`` blocks, of which ``max_bits`` may differ."""
     blocks = range(2 * max_bits)
     return [[*lead, *(b for b in blocks if b not in lead)] for lead in combinations(blocks, max_bits)]
