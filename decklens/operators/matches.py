@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.functions import results as RC
 from decklens.operators.sheets import PAIRINGS_TAB_INDEX, cell, drop_header, select_tab
 
 MATCH_COLUMNS = ["tournament_id", "round", "player_1", "player_2", "result"]
+WIN_POINTS, DRAW_POINTS = 3, 1
+#: The least match rate a player counts with in an opponent's tiebreak.
+MIN_MATCH_RATE = 0.33
+EQUAL_RATES = 1e-9
 
 
 def match_results(rows: DataFrame, tab_index: int = PAIRINGS_TAB_INDEX) -> DataFrame:
@@ -92,3 +96,43 @@ def player_opponents(matches: DataFrame) -> DataFrame:
     return sides.groupBy("sheet_id", "player").agg(
         F.count(F.lit(1)).alias("matches"), F.countDistinct("opponent").alias("opponents")
     )
+
+
+def match_standings(matches: DataFrame) -> DataFrame:
+    """(sheet_id, player, rank, points, played, opponent_rate) from the match results.
+
+    A win or bye is worth 3 points and a draw 1.  Equal points are parted by the mean match
+    rate of the opponents met; players without opponents come last.
+    """
+    code = F.col("result_code")
+    drawn = F.when(code == RC.DRAW, DRAW_POINTS).otherwise(0)
+    met = code != RC.BYE
+    sides = F.array(
+        F.struct(F.col("player_1").alias("player"), F.when(met, F.col("player_2")).alias("opponent"),
+                 F.when(code.isin(RC.PLAYER_1_WIN, RC.BYE), WIN_POINTS).otherwise(drawn).alias("points")),
+        F.struct(F.when(met, F.col("player_2")).alias("player"), F.col("player_1").alias("opponent"),
+                 F.when(code == RC.PLAYER_2_WIN, WIN_POINTS).otherwise(drawn).alias("points")),
+    )
+    known = matches.where(code.isin(RC.PLAYER_1_WIN, RC.PLAYER_2_WIN, RC.DRAW, RC.BYE))
+    meetings = (known.select("sheet_id", F.inline(sides)).where(F.col("player") != "")
+                .groupBy("sheet_id", "player", "opponent").agg(F.sum("points").alias("points"), F.count("*").alias("played")))
+    records = meetings.groupBy("sheet_id", "player").agg(F.sum("points").alias("points"), F.sum("played").alias("played"))
+    rate = F.greatest(F.lit(MIN_MATCH_RATE), F.col("points") / (WIN_POINTS * F.col("played")))
+    rates = records.select("sheet_id", F.col("player").alias("opponent"), rate.alias("rate"))
+    tiebreaks = (meetings.where(F.col("opponent") != "").join(rates, ["sheet_id", "opponent"])
+                 .groupBy("sheet_id", "player").agg((F.sum(F.col("rate") * F.col("played")) / F.sum("played")).alias("opponent_rate")))
+    return ranked(records.join(tiebreaks, ["sheet_id", "player"], "left"))
+
+
+def ranked(records: DataFrame) -> DataFrame:
+    """Add each player's rank in the workbook; ties share one.
+
+    Only players with equal points are sorted together; those with more points are counted."""
+    better = Window.partitionBy("sheet_id").orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = records.groupBy("sheet_id", "points").agg(F.count("*").alias("n")).select("sheet_id", "points", F.coalesce(F.sum("n").over(better), F.lit(0)).alias("ahead"))
+    order = Window.partitionBy("sheet_id", "points").orderBy(F.desc_nulls_last("opponent_rate"), "player")
+    placed = records.withColumn("place", F.row_number().over(order)).withColumn("above", F.lag("opponent_rate").over(order))
+    lower = (F.col("place") == 1) | (F.col("above") - F.col("opponent_rate") > EQUAL_RATES) | (F.col("above").isNotNull() & F.col("opponent_rate").isNull())
+    tied = placed.withColumn("first", F.max(F.when(lower, F.col("place"))).over(order))
+    return tied.join(ahead, ["sheet_id", "points"]).select(
+        "sheet_id", "player", (F.col("ahead") + F.col("first")).cast("int").alias("rank"), "points", "played", "opponent_rate")

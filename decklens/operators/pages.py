@@ -282,30 +282,22 @@ def latest_parsed(parsed: DataFrame) -> DataFrame:
     alone, then the parsed pages are semi-joined to the winning ids: parsed
     payloads are never sorted, and adaptive execution broadcasts the winner
     ids when their measured size is small, leaving the parsed side in place.
-    Batch only; streams use ``latest_parsed_by_aggregation``.
     """
     winners = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
     return parsed.join(winners.select(F.col("_w.page_id").alias("page_id")), "page_id", "left_semi")
 
 
-def latest_parsed_by_aggregation(parsed: DataFrame) -> DataFrame:
-    """As ``latest_parsed`` in one aggregation (``max_by``), for streams:
-    the state store keeps one winning parsed page per address."""
-    cols = [c for c in parsed.columns if c != "url"]
-    pick = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
-    return parsed.groupBy("url").agg(pick.alias("_p")).select("url", "_p.*")
-
-
 def parsed_to_deck_lines(parsed: DataFrame) -> DataFrame:
     """Successful parsed pages -> rows of the deck-line table (a failed page
-    has no lines)."""
+    has no lines).  Lines carry the page's ``player_id`` if it has one."""
+    player_id = F.col("player_id") if "player_id" in parsed.columns else F.lit(None)
     rows = parsed.select(
-        "deck_id", "player_name", "player_username", "tournament_name", "tournament_number",
+        "deck_id", "player_name", "player_username", "tournament_name", "tournament_number", player_id.cast("bigint").alias("player_id"),
         F.explode_outer("lines").alias("l"),
     ).where(F.col("l").isNotNull())
     return rows.select(
         "deck_id", "l.pos", "l.qty", "l.card", "l.sideboard", "l.companion", "player_name",
-        F.lit(None).cast("bigint").alias("player_id"), "tournament_name", "tournament_number", "player_username",
+        "player_id", "tournament_name", "tournament_number", "player_username",
     ).select(*DECK_LINE_COLUMNS)
 
 

@@ -13,13 +13,15 @@ def tournament_summary(lines: DataFrame) -> DataFrame:
 
     The event name (smallest spelling) comes from the few distinct
     (event, name) pairs, so the aggregation over all lines keeps only
-    fixed-width buffers and stays hash-based.
+    fixed-width buffers and stays hash-based.  Lines are first reduced to one
+    row per deck; the distinct counts run on those.
     """
-    counts = lines.groupBy("tournament_number").agg(
+    decks = lines.groupBy("tournament_number", "deck_id", "player_username").agg(F.count(F.lit(1)).alias("lines"), copies().alias("copies"))
+    counts = decks.groupBy("tournament_number").agg(
         F.countDistinct("deck_id").alias("decks"),
         F.countDistinct("player_username").alias("players"),
-        F.count(F.lit(1)).alias("lines"),
-        copies().alias("copies"),
+        F.sum("lines").alias("lines"),
+        F.sum("copies").alias("copies"),
     )
     names = lines.select("tournament_number", "tournament_name").distinct().groupBy("tournament_number").agg(
         F.min("tournament_name").alias("tournament_name")
@@ -30,8 +32,9 @@ def tournament_summary(lines: DataFrame) -> DataFrame:
 
 
 def player_deck_history(lines: DataFrame) -> DataFrame:
-    """Decks, events and display names of every player account."""
-    return lines.groupBy("player_username").agg(
+    """Decks, events and display names of every player account, counted on one row per deck."""
+    decks = lines.groupBy("player_username", "deck_id", "tournament_number", "player_name").agg(F.max("player_id").alias("player_id"))
+    return decks.groupBy("player_username").agg(
         F.countDistinct("deck_id").alias("decks"),
         F.countDistinct("tournament_number").alias("events"),
         F.countDistinct("player_name").alias("names"),

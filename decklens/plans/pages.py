@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from decklens.functions.html import DECODED_ENTITIES, cell_pattern
 from decklens.functions.text import deck_url
+from decklens.operators import edits as E
 from decklens.operators import pages as P
 from decklens.operators import sheets as S
 from decklens.operators.decks import deck_changes
+from decklens.operators.players import assign_unique_player_ids
 from decklens.sources.archive import create_archive, create_empty_archive, read_archive, upsert_decks
 from decklens.sources.tables import read_table
 from decklens.workspace import run_folder
@@ -84,6 +86,34 @@ def _latest_parsed_table(spark: SparkSession, tables: str, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def deck_ingest_with_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """As ``deck_page_ingest``, with the author's player id on every line.
+
+    Authors are looked up in the registry by username; those it lacks get new
+    ids.  Also writes the registry with the new authors added, so that a later
+    run gives everybody the same id again.
+    """
+    out = run_folder(spark, "deck_ingest_with_ids")
+    latest = _latest_parsed_table(spark, tables, f"{out}/latest_pages")
+    P.failed_latest(latest).write.parquet(f"{out}/quarantine")
+    registry = read_table(spark, tables, "id_registry")
+    authors = latest.where("error is null and player_username is not null").groupBy(F.col("player_username").alias("username")).agg(
+        F.min("player_name").alias("display_name"), F.min("fetched_at").alias("registered_at"))
+    new = authors.join(registry.select("username").distinct(), "username", "left_anti")
+    given = assign_unique_player_ids(new.select("username"), registry).select("username", F.col("new_id").alias("player_id"))
+    registry.unionByName(new.join(given, "username").select(registry.columns)).write.parquet(f"{out}/id_registry.parquet")
+    ids = read_table(spark, out, "id_registry").groupBy(F.col("username").alias("player_username")).agg(F.min("player_id").alias("player_id"))
+    P.parsed_to_deck_lines(latest.join(ids, "player_username", "left")).write.parquet(f"{out}/deck_lines")
+    return spark.read.parquet(f"{out}/deck_lines")
+
+
+def deck_list_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Cards that changed in a decklist between its stored fetches, to catch late edits."""
+    path = f"{run_folder(spark, 'deck_list_edits')}/parsed"
+    P.parse_pages(_pages(spark, tables)).write.parquet(path)
+    return E.deck_list_edits(spark.read.parquet(path))
+
+
 def card_trend_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Copies and decks per card and month of each deck's newest fetch."""
     return P.card_trend_by_month(P.latest_parsed(P.parse_pages(_pages(spark, tables))))
@@ -357,3 +387,18 @@ SELECT f.deck_id,
        coalesce(o.n, 0) AS old_lines, f.n AS new_lines
 FROM f LEFT JOIN o USING (deck_id)
 """
+
+DECK_LIST_EDITS_SQL = f"""
+WITH l AS ({PARSE_DECKLISTS_SQL}),
+f AS (SELECT page_id, fetched_at, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous_page_id
+      FROM deck_pages WHERE page_id IN (SELECT page_id FROM l WHERE error IS NULL)),
+c AS (SELECT page_id, CASE WHEN sideboard THEN 'sideboard' ELSE 'main' END AS zone, card, CAST(sum(qty) AS BIGINT) AS copies
+      FROM l WHERE error IS NULL AND card IS NOT NULL GROUP BY ALL),
+k AS (SELECT f.page_id, f.previous_page_id, f.fetched_at, c.zone, c.card
+      FROM f JOIN c ON c.page_id IN (f.page_id, f.previous_page_id) WHERE f.previous_page_id IS NOT NULL GROUP BY ALL)
+SELECT (SELECT any_value(deck_id) FROM l WHERE l.page_id = k.page_id) AS deck_id, k.page_id, k.previous_page_id, k.fetched_at,
+       k.zone, k.card, coalesce(b.copies, 0) AS copies_before, coalesce(a.copies, 0) AS copies_after
+FROM k LEFT JOIN c a ON a.page_id = k.page_id AND a.zone = k.zone AND a.card = k.card
+       LEFT JOIN c b ON b.page_id = k.previous_page_id AND b.zone = k.zone AND b.card = k.card
+WHERE coalesce(b.copies, 0) <> coalesce(a.copies, 0)
+"""

@@ -64,6 +64,11 @@ def player_match_record(spark: SparkSession, tables: str) -> DataFrame:
     return M.player_match_record(M.match_results(_rows(spark, tables)))
 
 
+def match_standings(spark: SparkSession, tables: str) -> DataFrame:
+    """Standings of every workbook worked out from its match results."""
+    return M.match_standings(M.match_results(_rows(spark, tables)))
+
+
 def card_win_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often players win with each card in their deck."""
     return M.card_win_rates(M.match_results(_rows(spark, tables)), read_table(spark, tables, "deck_lines"))
@@ -258,3 +263,23 @@ sides AS (SELECT sheet_id, player_1 AS player, player_2 AS opponent FROM m
 SELECT sheet_id, player, count(*) AS matches, count(DISTINCT opponent) AS opponents
 FROM sides WHERE player <> '' AND opponent <> '' GROUP BY ALL
 """
+
+MATCH_STANDINGS_SQL = f"""
+WITH m AS (SELECT * FROM ({MATCH_RESULTS_SQL}) WHERE result_code BETWEEN 1 AND 4),
+s AS (
+  SELECT sheet_id, player_1 AS player, CASE WHEN result_code < 4 THEN player_2 ELSE '' END AS opponent,
+         CASE result_code WHEN 1 THEN 3 WHEN 4 THEN 3 WHEN 3 THEN 1 ELSE 0 END AS p FROM m
+  UNION ALL
+  SELECT sheet_id, player_2, player_1, CASE result_code WHEN 2 THEN 3 WHEN 3 THEN 1 ELSE 0 END FROM m WHERE result_code < 4
+), r AS (
+  SELECT sheet_id, player, CAST(sum(p) AS BIGINT) AS points, count(*) AS played, greatest(0.33::DOUBLE, sum(p) / (3 * count(*))) AS rate
+  FROM s WHERE player <> '' GROUP BY ALL
+), o AS (
+  SELECT s.sheet_id, s.player, avg(r.rate) AS opponent_rate
+  FROM s JOIN r ON s.sheet_id = r.sheet_id AND s.opponent = r.player GROUP BY ALL
+), t AS (SELECT r.*, o.opponent_rate FROM r LEFT JOIN o USING (sheet_id, player))
+SELECT t.sheet_id, t.player, CAST(1 + count(b.player) AS INTEGER) AS rank, t.points, t.played, t.opponent_rate
+FROM t LEFT JOIN t b ON b.sheet_id = t.sheet_id AND (b.points > t.points
+  OR b.points = t.points AND coalesce(b.opponent_rate, -1) > coalesce(t.opponent_rate, -1) + 1e-9)
+GROUP BY ALL
+"""

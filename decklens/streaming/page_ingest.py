@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from decklens.operators import pages as P
 from decklens.plans.pages import DECK_PAGE_INGEST_SQL
@@ -15,24 +14,19 @@ from decklens.workspace import run_folder
 
 def stream_latest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Parse each fetch on arrival; per address keep the newest usable
-    fetch (by fetched_at, then page_id) in the aggregation state, and write
-    the addresses whose winner changed in each batch."""
+    """Parse each fetch on arrival and store its lines under ``out``.  The
+    stream keeps no state: which fetch of an address counts is decided on
+    reading, so an older fetch may arrive late."""
     reader = spark.readStream.schema(DECK_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = P.parse_pages(reader.parquet(source))
-    winners = P.latest_parsed_by_aggregation(parsed)
-    run_to_end(winners, checkpoint, batch_writer(out), output_mode="update")
+    run_to_end(P.parse_pages(reader.parquet(source)), checkpoint, batch_writer(out))
 
 
 def current_winners(spark: SparkSession, out: str) -> DataFrame:
-    """Each address's current winner from the update table (the newest
-    fetch among all updates written for it).  An address is written again
-    whenever any fetch of it arrives, so the same winner can appear in
-    several batches; one aggregation per address keeps exactly one."""
-    updates = spark.read.parquet(out).drop(BATCH)
-    return P.latest_parsed_by_aggregation(updates)
+    """Each address's newest usable fetch (by fetched_at, then page_id).
+    The newest ones are found from addresses, times and page ids alone."""
+    return P.latest_parsed(spark.read.parquet(out).drop(BATCH))
 
 
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -42,19 +36,16 @@ def current_lines(spark: SparkSession, out: str) -> DataFrame:
 
 def failed_pages(spark: SparkSession, out: str) -> DataFrame:
     """Quarantine: every winning fetch that failed parsing, once."""
-    return (
-        current_winners(spark, out)
-        .where(F.col("error").isNotNull())
-        .select("page_id", "url", F.col("error").alias("reason"))
-        .dropDuplicates(["page_id"])
-    )
+    return P.failed_latest(current_winners(spark, out)).dropDuplicates(["page_id"])
 
 
 def deck_page_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream all stored pages in; write the quarantine and the deck lines, and return the lines."""
     root = run_folder(spark, "deck_page_stream_ingest")
-    stream_latest_pages(spark, stream_path(tables, "deck_pages"), f"{root}/winners", f"{root}/checkpoint")
-    failed_pages(spark, f"{root}/winners").write.parquet(f"{root}/quarantine")
-    return current_lines(spark, f"{root}/winners")
+    stream_latest_pages(spark, stream_path(tables, "deck_pages"), f"{root}/fetches", f"{root}/checkpoint")
+    failed_pages(spark, f"{root}/fetches").write.parquet(f"{root}/quarantine")
+    current_lines(spark, f"{root}/fetches").write.parquet(f"{root}/deck_lines")
+    return spark.read.parquet(f"{root}/deck_lines")
 
 
 # Expected-result SQL: after every page has arrived the lines equal the batch ingest.

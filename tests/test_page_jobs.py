@@ -25,6 +25,7 @@ CASES = [
     (pages.deck_archive_upsert, pages.DECK_ARCHIVE_UPSERT_SQL),
     (pages.deck_archive_changes, pages.DECK_ARCHIVE_CHANGES_SQL),
     (pages.card_trend_by_month, pages.CARD_TREND_BY_MONTH_SQL),
+    (pages.deck_list_edits, pages.DECK_LIST_EDITS_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (reports.card_name_variants, reports.CARD_NAME_VARIANTS_SQL),
     (tournaments.tournament_summary, tournaments.TOURNAMENT_SUMMARY_SQL),
     (tournaments.player_deck_history, tournaments.PLAYER_DECK_HISTORY_SQL),
+    (tournaments.cards_played_together, tournaments.CARDS_PLAYED_TOGETHER_SQL),
     (tournaments.card_play_rate_by_tournament, tournaments.CARD_PLAY_RATE_BY_TOURNAMENT_SQL),
 ]
 
