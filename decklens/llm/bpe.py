@@ -13,13 +13,14 @@ import functools
 import json
 from array import array
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decklens.llm.tokens import WORDS, PieceEncoder, default_tokenizer
+from decklens.llm.tokens import TEXTS_AT_ONCE, WORDS, PieceEncoder, default_tokenizer
 
 #: Remembered answers to whether two tokens may stand side by side.
 PAIR_ENTRIES = 200_000
@@ -86,15 +87,17 @@ class BytePairs(PieceEncoder):
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, written in the vocabulary's letters."""
-        last = [0] * len(word)
+        last = [-1] * len(word)
+        length, compatible = self.length, self.compatible
         for end, token in self.automaton.iter(word):
-            start = end - self.length[token]  # the prefix before the token ends here
-            if start < 0 or self.compatible(last[start], token):
-                last[end] = token
+            if last[end] < 0:  # a prefix has one last token only
+                start = end - length[token]  # the prefix before the token ends here
+                if start < 0 or compatible(last[start], token):
+                    last[end] = token
         ids, end = [], len(word) - 1
         while end >= 0:
             ids.append(last[end])
-            end -= self.length[last[end]]
+            end -= length[last[end]]
         return ids[::-1]
 
     def _encode_words(self, words: list[str]) -> Iterable[bytes]:
@@ -147,8 +150,21 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode all texts: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids
-    (decimal, joined by commas) and of the decoded text."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    (decimal, joined by commas) and of the decoded text.
+
+    One pass does both, so each task holds one vocabulary and only checksums leave it."""
+    path = tokenizer or default_tokenizer()
+
+    def checksums(raw: bytes) -> tuple[int, str, str]:
+        ids = np.frombuffer(raw, "<u4")
+        return len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(), sha256(byte_pairs(path).decode(ids).encode()).hexdigest()
+
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                n_tokens, ids, decoded = zip(*map(checksums, byte_pairs(path).encode(part["text"])))
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": n_tokens, "ids_sha256": ids, "decoded_sha256": decoded})
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
+        compute, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
