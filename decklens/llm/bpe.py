@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from decklens.llm.tokens import TEXTS_AT_ONCE, WORDS, PieceEncoder, default_tokenizer
 
 #: Remembered answers to whether two tokens may stand side by side.
-PAIR_ENTRIES = 200_000
+PAIR_ENTRIES = 1_000_000
+#: Remembered words and pieces of text; each takes longer to encode here than in the library.
+WORD_ENTRIES = 1_500_000
 NEVER = float("inf")
 
 
@@ -39,7 +41,7 @@ class BytePairs(PieceEncoder):
         model, split = settings["model"], settings.get("pre_tokenizer") or {}
         if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or settings.get("normalizer") or model.get("ignore_merges"):
             raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
-        super().__init__(settings)
+        super().__init__(settings, WORD_ENTRIES)
         byte_of = {c: i for i, c in self.letters.items()}
         vocabulary = model["vocab"]
         self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in vocabulary.items() if t not in self.specials}
@@ -48,7 +50,7 @@ class BytePairs(PieceEncoder):
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if token not in self.specials:
-                self.automaton.add_word(token, i)
+                self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
@@ -88,16 +90,16 @@ class BytePairs(PieceEncoder):
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, written in the vocabulary's letters."""
         last = [-1] * len(word)
-        length, compatible = self.length, self.compatible
-        for end, token in self.automaton.iter(word):
+        compatible = self.compatible
+        for end, (token, length) in self.automaton.iter(word):
             if last[end] < 0:  # a prefix has one last token only
-                start = end - length[token]  # the prefix before the token ends here
+                start = end - length  # the prefix before the token ends here
                 if start < 0 or compatible(last[start], token):
                     last[end] = token
         ids, end = [], len(word) - 1
         while end >= 0:
             ids.append(last[end])
-            end -= length[last[end]]
+            end -= self.length[last[end]]
         return ids[::-1]
 
     def _encode_words(self, words: list[str]) -> Iterable[bytes]:

@@ -108,13 +108,11 @@ class PieceEncoder:
         firsts = self._whole([pieces[0] if pieces else text or "" for text, pieces in zip(texts, cut)])
         if len(self.pieces) > self.cache_entries:
             self.pieces.clear()
-        found = [list(map(self.pieces.get, pieces[1:])) if pieces else [] for pieces in cut]
-        new = [(ids, i, pieces[i + 1]) for ids, pieces in zip(found, cut) if None in ids for i, x in enumerate(ids) if x is None]
+        rests = [pieces[1:] if pieces else [] for pieces in cut]
+        new = set().union(*rests).difference(self.pieces)
         if new:
-            self._learn({piece for _, _, piece in new})
-            for ids, i, piece in new:
-                ids[i] = self.pieces[piece]
-        return [first + b"".join(ids) for first, ids in zip(firsts, found)]
+            self._learn(new)
+        return [first + b"".join(map(self.pieces.__getitem__, rest)) for first, rest in zip(firsts, rests)]
 
 
 class TextEncoder(PieceEncoder):
