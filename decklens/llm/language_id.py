@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-#: About so many labelled texts of each language, drawn by a hash of the text, are learned from.
+#: About so many different labelled texts of each language, drawn by a hash of the text, are learned from.
 SAMPLE_TEXTS = 1000
 #: The most frequent words and n-grams kept of each language; they bound the model's size.
 KEPT_WORDS = 10_000
@@ -105,16 +105,18 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """A model from the rows of ``docs`` that have a ``text`` and a ``lang``.
-
-    The words of a bounded sample are counted on the executors, and each language's most
-    frequent words reach the driver."""
-    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """A model from the rows of ``docs`` that have a ``text`` with letters and a ``lang``.
+
+    Copies of a text count once, so each language with such rows gives a sample, whatever
+    is repeated.  The words of this bounded sample are counted on the executors, and each
+    language's most frequent words reach the driver."""
+    labelled = docs.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("text", "lang")
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel({})
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample_texts / n))), F.col("lang"))
-    drawn = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < share)
+    drawn = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < share).distinct()
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")))
     counts = drawn.groupBy("lang", "word").agg(F.count("*").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

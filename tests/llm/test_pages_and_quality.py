@@ -66,6 +66,14 @@ def test_languages_of_odd_rows(spark):
     assert {r["lang_pred"] for r in language_id.identify(spark, docs, empty).collect()} == {"und"}
 
 
+def test_languages_whose_texts_are_mostly_copies(spark):
+    texts = [("the cat and the dog", "en"), ("a house by the sea", "en"), ("der Hund und die Katze", "de"), ("ein Haus am Meer", "de")]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    copied = spark.createDataFrame(texts + texts[:1] * 3000 + texts[2:] * 5000, "text string, lang string")
+    few, many = (language_id.train(docs, sample_texts=2) for docs in (once, copied))
+    assert many.languages == ["de", "en"] and many.known == few.known and (many.scores == few.scores).all()
+
+
 def plain_counts(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")]
