@@ -32,7 +32,15 @@ OTHER_NAMES = re.compile(
     r"cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|disqus|"
     r"replies|respond|pagination|pager|copyright|disclaimer|toolbar|search)(?:$|[\s_-]|\d)", re.I)
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+#: Classes and ids that name a part beside the main text as a whole, not just a word of a layout or a heading.
+PART_NAMES = re.compile(
+    r"(?:.*\s)?(?:(?:post|article|entry|page|site)[_-])?(?:comments?|disqus|replies|respond|related|recommended|newsletter|subscribe|share|sharing|"
+    r"footer|ads?|adverts?|advertisements?|sponsored|promo)(?:[_-](?:area|section|thread|posts?|articles|stories|list|box|block|links|form|buttons))?(?:\s.*)?|sidebar", re.I | re.S)
+#: Elements whose ids are often made from the words of a heading.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"} | INLINE
 MAIN_PARTS = {"article", "main"}
+#: How sure an element is beside the main text: by a word in its class or id, or by its kind or whole name.
+HINTED, NAMED = 1, 2
 PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
@@ -104,19 +112,24 @@ class Block(NamedTuple):
     in_other: bool
 
 
-def other_part(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something beside the main text.  An article's own header has its title."""
+def other_part(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element holds something beside the main text: 0, ``HINTED`` or ``NAMED``.
+    An article's own header has its title, and ids of its headings and sections tell their topic."""
     if tag in OTHER_PARTS or tag == "header" and not in_article:
-        return True
+        return NAMED
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return 0
+    part = 0
     for name, *values in NAMES.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in OTHER_ROLES:
-            return True
+            return NAMED
         if name in ("class", "id") and (OTHER_NAMES.search(value) or not in_article and HEADER_NAMES.search(value)):
-            return True
-    return False
+            if PART_NAMES.fullmatch(value):
+                return NAMED
+            if not (name == "id" and in_article and tag in TITLED):
+                part = HINTED
+    return part
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -124,8 +137,9 @@ def text_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     texts: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # tag, in an article, in another part
-    in_article = in_other = in_link = False
+    opened: list[tuple[str, bool, int]] = []  # tag, in an article, in another part
+    in_article = in_link = False
+    in_other = 0
     at = 0
 
     def end_block() -> None:
@@ -133,7 +147,7 @@ def text_blocks(html: str) -> list[Block]:
             words = "".join(texts).split()
             if words:
                 links = len("".join(linked).split())
-                blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), in_article, in_other))
+                blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), in_article, in_other > 0))
             texts.clear()
             linked.clear()
 
@@ -171,8 +185,10 @@ def text_blocks(html: str) -> list[Block]:
             if part and tag in INLINE:
                 end_block()
             if tag not in INLINE or part:
+                # the page's article stands in a layout, an article inside another one is a comment or the like
+                clears = tag == "main" or tag == "article" and in_other == HINTED and all(name != "article" for name, _, _ in opened)
                 opened.append((tag, in_article, in_other))
-                in_article, in_other = in_article or tag in MAIN_PARTS, (in_other or part) and tag != "main"
+                in_article, in_other = in_article or tag in MAIN_PARTS, 0 if clears else max(in_other, part)
     end_block()
     return blocks
 

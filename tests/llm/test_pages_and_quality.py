@@ -30,6 +30,19 @@ def test_main_text_without_an_article_element():
     assert html_text.main_text(f"<body><ul>{links}</ul><div><p>{story}</p><p>{story} end</p></div><ul>{links}</ul></body>") == f"{story}\n\n{story} end"
 
 
+def test_main_text_under_names_that_only_mention_other_parts():
+    story = " ".join(["word"] * 40)
+    text = f"<section id='related-work'><h2 id='market-share'>Market share</h2><p>{story}</p></section>"
+    want = f"Market share\n\n{story}"
+    assert html_text.main_text(f"<article>{text}</article>") == want
+    assert html_text.main_text(f"<body><div class='layout sidebar-right'><article>{text}</article></div></body>") == want
+    assert html_text.main_text(f"<main><div class='layout sidebar-right'><article>{text}</article></div></main>") == want
+    for other in (f"<section id='comments'><p>{story}</p></section>", f"<div class='post-social'><article><p>{story}</p></article></div>"):
+        assert html_text.main_text(f"<article>{text}{other}</article>") == want
+    for other in ("<div class='related-posts'>", "<div id='comments' class='wide'>", "<aside>"):
+        assert html_text.main_text(f"<article>{text}</article>{other}<article><p>{story}</p></article>") == want
+
+
 def test_archives_read_back_in_order(spark):
     long = "ä" * 80
     rows = [(3, "http://b.example/x", long), (1, "http://www.a.example/Y?q=1 2", long), (2, None, None), (5, "http://b.example/x", "short"),
