@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = "script style noscript template svg math iframe object head title textarea select button".split()
+#: Those of them that a closing slash ends at once.
+FOREIGN = {"svg", "math"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Parts of a page that hold menus, notices, forms and the like.
 OTHER_PARTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -176,7 +178,7 @@ def text_blocks(html: str) -> list[Block]:
                     name, in_article, in_other = opened.pop()
                     if name == tag:
                         break
-        elif tag in HIDDEN_END:
+        elif tag in HIDDEN_END and not (tag in FOREIGN and attributes.endswith("/")):
             end = HIDDEN_END[tag].search(html, at)
             if end:
                 at = end.end()

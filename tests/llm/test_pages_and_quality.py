@@ -43,6 +43,12 @@ def test_main_text_under_names_that_only_mention_other_parts():
         assert html_text.main_text(f"<article>{text}</article>{other}<article><p>{story}</p></article>") == want
 
 
+def test_main_text_after_a_self_closed_drawing():
+    story = " ".join(["word"] * 40)
+    page = f"<article><svg class='icon'/><p>{story}</p><math/><p>{story}</p><svg><text>drawn</text></svg></article>"
+    assert html_text.main_text(page) == f"{story}\n\n{story}"
+
+
 def test_archives_read_back_in_order(spark):
     long = "ä" * 80
     rows = [(3, "http://b.example/x", long), (1, "http://www.a.example/Y?q=1 2", long), (2, None, None), (5, "http://b.example/x", "short"),
