@@ -25,6 +25,10 @@ MAX_MARKS = 0.3
 #: Fields between bars, arrows or bullets that make a line navigation.
 MIN_FIELDS = 4
 NAVIGATION = r"(?: [|»>•·/] [^|»>•·/]*){%d}" % (MIN_FIELDS - 1)
+SEPARATOR = r" [|»>•·/](?= )"
+#: Most words of a line for each separator, and for each boilerplate phrase.  A longer line only mentions them.
+SEPARATOR_WORDS = 8
+PHRASE_WORDS = 25
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|terms (?:of (?:use|service)|and conditions)|privacy policy|cookie policy|we use cookies|accept (?:all )?cookies|"
     r"enable javascript|javascript is (?:disabled|required)|click here to|sign up for our newsletter|subscribe to our newsletter|share (?:this )?on (?:facebook|twitter)|"
@@ -58,10 +62,13 @@ def repeated_words(words: Column) -> Column:
 
 
 def bad_line(line: Column) -> Column:
-    """Whether a line fails the rule for punctuation, navigation or boilerplate."""
+    """Whether a line fails the rule for punctuation, navigation or boilerplate.
+    Menus and phrases count only where they make up much of the line."""
     words = F.regexp_count(line, F.lit(f"[^{SPACE}]+"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&|<>!{}\[\]=~^\\]"))
-    return (marks > MAX_MARKS * words) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    menu = line.rlike(NAVIGATION) & (words <= SEPARATOR_WORDS * F.regexp_count(line, F.lit(SEPARATOR)))
+    notice = line.rlike(BOILERPLATE) & (words <= PHRASE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE)))
+    return (marks > MAX_MARKS * words) | menu | notice
 
 
 def clean(docs: DataFrame) -> DataFrame:

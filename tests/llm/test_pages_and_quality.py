@@ -117,6 +117,15 @@ def test_rules_keep_prose_and_drop_menus(spark):
     assert found[3]["clean_text"] == prose
 
 
+def test_rules_keep_long_lines_that_mention_boilerplate(spark):
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join([*words[:150], between, *words[150:]]) for between in ("the privacy policy", "one / two / three / four")]
+    notice = "Read our privacy policy and terms of use."
+    docs = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (2, texts[0] + "\n" + notice)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["kept"], r["clean_text"]) for r in quality_rules.clean(docs).collect()}
+    assert found == {0: (True, texts[0]), 1: (True, texts[1]), 2: (True, texts[0])}
+
+
 def test_quality_of_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where("quality is not null")
