@@ -98,8 +98,11 @@ def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int =
 def co_train(views: list[np.ndarray], labels: np.ndarray, held: np.ndarray, rounds: int = ROUNDS) -> list[Linear]:
     """Classifiers of two views and, last, the one that combines their log-odds.
 
-    ``labels`` has 1, 0 or, for unlabelled rows, -1; labelled rows in ``held`` only calibrate."""
+    ``labels`` has 1, 0 or, for unlabelled rows, -1; labelled rows in ``held`` only calibrate.
+    If they or the others have labels of one kind only, all labelled rows serve both ends."""
     known, checked = (labels >= 0) & ~held, (labels >= 0) & held
+    if any(len(np.unique(labels[part])) < 2 for part in (known, checked)):
+        known = checked = labels >= 0
     given = [np.where(known, labels, -1) for _ in views]
     for turn in range(rounds + 1):
         models = [fit(rows[own >= 0], own[own >= 0]) for rows, own in zip(views, given)]

@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+
 import corpus_pipeline
 from decklens.llm import html_text, language_id, quality_classifier, quality_rules, warc
 from decklens.sources.tables import read_table
@@ -134,6 +136,15 @@ def test_quality_of_held_out_labels(spark):
     assert len(held) > 1000 and sum(r["kept"] == bool(r["quality"]) for r in held) >= 0.98 * len(held)
 
 
+def test_quality_when_one_part_of_the_labels_has_one_kind():
+    rows = np.random.default_rng(6).normal(size=(80, 2))
+    labels = (rows[:, 0] > 0).astype(int)
+    for held in (np.arange(80) % 4 == 0) & (labels == 0), (labels == 0) | (np.arange(80) % 4 == 0):
+        text, page, both = quality_classifier.co_train([rows[:, :1], rows[:, 1:]], labels, held)
+        odds = both.odds(np.column_stack([text.odds(rows[:, :1]), page.odds(rows[:, 1:])]))
+        assert ((odds > 0) == labels).mean() > 0.9
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, None), (None, "x y")], "doc_id long, text string")
     found = quality_classifier.classify(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int")).collect()
