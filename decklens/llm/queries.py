@@ -5,10 +5,12 @@ Every job takes the session and the folder of the Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decklens.llm import bpe, embeddings, html_text, language_id, packing, quality_classifier, quality_rules, rans, simhash, warc
+from decklens.llm import bpe, embeddings, html_text, language_id, merkle, packing, quality_classifier, quality_rules, rans, simhash, warc
 from decklens.sources.tables import read_table
 
 
@@ -63,3 +65,20 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The capture index of web archives written from all pages."""
     index = warc.capture_index(spark, read_table(spark, tables, "pages"))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's Merkle proof, and whether it still holds for a copy of the documents.
+
+    In the copy, the capital letters A to Z of some documents have become small ones."""
+    docs = read_table(spark, tables, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.leaf([F.col(c) if c != "text" else text for c in merkle.FIELDS])
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    found = merkle.manifest(spark, docs.select("lang", "doc_id", leaf(F.col("text")).alias("leaf"), F.when(tampered, leaf(small)).alias("tampered")))
+    root = merkle.folded(F.coalesce("tampered", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof(F.col("path")), 256).alias("proof_sha256"), root.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
