@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decklens.llm import bpe, embeddings, html_text, language_id, merkle, packing, quality_classifier, quality_rules, rans, simhash, warc
+from decklens.llm import bpe, embeddings, html_text, language_id, merkle, packing, quality_classifier, quality_rules, rans, simhash, warc, whitening
 from decklens.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
     root = merkle.folded(F.coalesce("tampered", "leaf"), F.col("path"))
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof(F.col("path")), 256).alias("proof_sha256"), root.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's first whitened components, learned from all different vectors."""
+    return whitening.whitened(spark, read_table(spark, tables, "embeddings"))
