@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decklens.llm import bpe, embeddings, html_text, language_id, merkle, packing, quality_classifier, quality_rules, rans, simhash, warc, whitening
+from decklens.llm import bpe, embeddings, html_text, language_id, merkle, packing, quality_classifier, quality_rules, rans, simhash, toxicity, warc, whitening
 from decklens.sources.tables import read_table
 
 
@@ -87,3 +87,8 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Every vector's first whitened components, learned from all different vectors."""
     return whitening.whitened(spark, read_table(spark, tables, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    return toxicity.document_toxicity(spark, read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
