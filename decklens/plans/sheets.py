@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from decklens.operators import decks as D
 from decklens.operators import matches as M
+from decklens.operators import ratings
 from decklens.operators import reports as R
 from decklens.operators import sheets as S
 from decklens.sources.sheet_exports import read_sheet_exports
@@ -74,6 +75,11 @@ def card_win_rates(spark: SparkSession, tables: str) -> DataFrame:
     return M.card_win_rates(M.match_results(_rows(spark, tables)), read_table(spark, tables, "deck_lines"))
 
 
+def player_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every player's strength over all events, from all decided matches."""
+    return ratings.player_ratings(spark, M.match_results(_rows(spark, tables)), run_folder(spark, "player_ratings"))
+
+
 def import_exported_tabs(spark: SparkSession, exports: str) -> DataFrame:
     """Read the workbook tabs exported as files under ``exports``, store them as the
     sheet table and the standings that follow from it, and return the sheet table."""
