@@ -13,12 +13,13 @@ import argparse
 import sys
 
 from decklens.plans import decks, exports, pages, players, reports, sheets, tournaments
-from decklens.streaming import card_counts, id_checks, page_ingest
+from decklens.streaming import card_counts, edit_alerts, id_checks, page_ingest
 
-MODULES = [reports, decks, tournaments, pages, sheets, players, exports, card_counts, page_ingest, id_checks]
+MODULES = [reports, decks, tournaments, pages, sheets, players, exports, card_counts, page_ingest, edit_alerts, id_checks]
 HELPERS = {"report_from_exports", "qualifier_lines", "listed_urls", "stream_card_totals", "current_totals",
            "stream_latest_pages", "current_winners", "current_lines", "failed_pages", "stream_id_checks",
-           "checked_requests"}
+           "checked_requests", "workbook_names", "archive_authors",
+           "page_cards", "compare_with_newest", "stream_edit_alerts", "raised_alerts"}
 
 
 def jobs() -> dict:

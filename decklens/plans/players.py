@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decklens.operators import players as PL
+from decklens.operators import sheets as S
+from decklens.operators.names import match_names
+from decklens.plans.pages import deck_archive_upsert
 from decklens.sources.tables import read_table
 from decklens.workspace import shared_root
 
@@ -27,6 +31,23 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return PL.registry_conflicts(read_table(spark, tables, "id_registry"))
 
 
+def workbook_names(spark: SparkSession, tables: str) -> DataFrame:
+    """(tournament_number, typed_name) of every player in the standings of a numbered event."""
+    rows = read_table(spark, tables, "sheet_rows")
+    numbers = S.event_numbers(rows).where("tournament_number <> ''")
+    return S.standings(rows).join(numbers, "sheet_id").select("tournament_number", F.col("player").alias("typed_name")).distinct()
+
+
+def archive_authors(spark: SparkSession, tables: str) -> DataFrame:
+    """(tournament_number, player_name) of every deck author, newly fetched decks included."""
+    return deck_archive_upsert(spark, tables).where("player_name is not null").select("tournament_number", "player_name").distinct()
+
+
+def link_player_names(spark: SparkSession, tables: str) -> DataFrame:
+    """The deck author meant by every player name in the workbooks, despite typing errors."""
+    return match_names(workbook_names(spark, tables), archive_authors(spark, tables))
+
+
 # Expected-result SQL (DuckDB dialect) stating what the jobs return.
 
 CHECK_IDS_SQL = """
