@@ -2,31 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decklens.operators import pages as P
 from decklens.plans.pages import DECK_PAGE_INGEST_SQL
 from decklens.schemas import DECK_PAGES
+from decklens.sources.archive import DECK_RANGE, RANGE_WIDTH, deck_range
 from decklens.sources.tables import stream_path
-from decklens.streaming.sinks import BATCH, batch_writer, run_to_end
-from decklens.workspace import run_folder
+from decklens.streaming.sinks import run_to_end
+from decklens.workspace import run_folder, shared_root
+
+#: Addresses without a deck number are spread over so many ranges of their own, numbered below 0.
+OTHER_RANGES = 64
+
+
+def page_range(range_width: int = RANGE_WIDTH) -> Column:
+    return F.coalesce(deck_range(range_width), -1 - F.pmod(F.xxhash64("url"), F.lit(OTHER_RANGES)))
+
+
+def current_winners(spark: SparkSession, out: str) -> DataFrame:
+    """Each address's newest usable fetch (by fetched_at, then page_id), parsed."""
+    parsed = P.parse_pages(spark.createDataFrame([], DECK_PAGES)).withColumn(DECK_RANGE, page_range())
+    return spark.read.schema(parsed.schema).parquet(out)
+
+
+def keep_latest(out: str, range_width: int = RANGE_WIDTH) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges parsed fetches into the table of newest ones.
+
+    Only the ranges of deck numbers that a batch holds are read and replaced.  A fetch that is
+    older than the stored one changes nothing, and a batch that is processed again gives the
+    same table."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.withColumn(DECK_RANGE, page_range(range_width)).checkpoint()
+        # a range stands for thousands of decks, so the list is short; as literals it prunes the scan
+        touched = [r[0] for r in fresh.select(DECK_RANGE).distinct().collect()]
+        stored = current_winners(spark, out).where(F.col(DECK_RANGE).isin(touched)).join(fresh.select("page_id"), "page_id", "left_anti")
+        # stored before it is written, as the write replaces the files that it reads
+        latest = P.latest_parsed(stored.unionByName(fresh)).checkpoint()
+        latest.repartition(DECK_RANGE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DECK_RANGE).parquet(out)
+
+    return merge
 
 
 def stream_latest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Parse each fetch on arrival and store its lines under ``out``.  The
-    stream keeps no state: which fetch of an address counts is decided on
-    reading, so an older fetch may arrive late."""
+                        max_files_per_trigger: int | None = None, range_width: int = RANGE_WIDTH) -> None:
+    """Parse each fetch on arrival and keep the newest of every address under ``out``."""
+    shared_root(spark)
     reader = spark.readStream.schema(DECK_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    run_to_end(P.parse_pages(reader.parquet(source)), checkpoint, batch_writer(out))
-
-
-def current_winners(spark: SparkSession, out: str) -> DataFrame:
-    """Each address's newest usable fetch (by fetched_at, then page_id).
-    The newest ones are found from addresses, times and page ids alone."""
-    return P.latest_parsed(spark.read.parquet(out).drop(BATCH))
+    parsed = P.parse_pages(reader.parquet(source))
+    # the first batch finds an empty table
+    spark.createDataFrame([], parsed.schema).withColumn(DECK_RANGE, page_range()).write.mode("append").partitionBy(DECK_RANGE).parquet(out)
+    run_to_end(parsed, checkpoint, keep_latest(out, range_width))
 
 
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -36,7 +69,7 @@ def current_lines(spark: SparkSession, out: str) -> DataFrame:
 
 def failed_pages(spark: SparkSession, out: str) -> DataFrame:
     """Quarantine: every winning fetch that failed parsing, once."""
-    return P.failed_latest(current_winners(spark, out)).dropDuplicates(["page_id"])
+    return P.failed_latest(current_winners(spark, out))
 
 
 def deck_page_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:

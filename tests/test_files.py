@@ -13,7 +13,7 @@ from decklens.plans import decks, exports
 from decklens.schemas import DECK_LINES
 from decklens.sources.archive import create_archive, ranges_of, read_archive, upsert_decks
 from decklens.sources.csv_export import read_decklists, write_decklists
-from decklens.sources.deck_files import with_file_names, write_text_files
+from decklens.sources.deck_files import full_address, with_file_names, write_text_files
 from tests.conftest import assert_same_rows, duck_for, spark_rows, tables_dir
 
 # Invented deck lines with the awkward characters exports must survive.
@@ -123,3 +123,23 @@ def test_archive_merge_rewrites_only_touched_ranges(spark, tmp_path):
     after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "deck_range=*", "*.parquet"))}
     assert {p: t for p, t in after.items() if "deck_range=4" not in p} == before
     assert any("deck_range=4" in p for p in after)
+
+
+def test_exports_go_to_the_default_store(spark):
+    settings = spark._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    try:
+        settings.set("fs.defaultFS", "hdfs://127.0.0.1:8020")  # named only, never reached
+        assert full_address(spark, "/decks/texts") == "hdfs://127.0.0.1:8020/decks/texts"
+        assert full_address(spark, "file:/decks/texts") == "file:/decks/texts"
+    finally:
+        settings.set("fs.defaultFS", before)
+
+
+def test_names_too_long_for_a_file(spark, tmp_path):
+    names = ["界" * 180, "界" * 180 + "!", "界" * 82, "x" * 246, "x" * 247]
+    files = with_file_names(spark.createDataFrame([(n, n[-3:]) for n in names], "player_name string, deck_text string"))
+    write_text_files(files, str(tmp_path / "texts"))
+    found = {r["player_name"]: r["file_name"] for r in files.collect()}
+    assert len(set(found.values())) == 5 and set(os.listdir(tmp_path / "texts")) == set(found.values())
+    assert [found[n] == n + "_deck.txt" for n in names] == [False, False, True, True, False]

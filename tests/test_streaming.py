@@ -56,14 +56,30 @@ def test_page_stream_keeps_latest_fetch_across_restarts(spark, tmp_path):
     files = _split(spark, tables, "deck_pages", str(tmp_path / "all"), 5, "page_id")
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     _stage(files, src, 3)
-    page_ingest.stream_latest_pages(spark, src, out, ck, max_files_per_trigger=1)
+    page_ingest.stream_latest_pages(spark, src, out, ck, max_files_per_trigger=1, range_width=40)
+    _drop_last_commit(ck)  # the last batch is processed again after restart
     _stage(files, src, len(files))
-    page_ingest.stream_latest_pages(spark, src, out, ck, max_files_per_trigger=1)
+    page_ingest.stream_latest_pages(spark, src, out, ck, max_files_per_trigger=1, range_width=40)
     assert_same_rows(page_ingest.current_lines(spark, out), duck_for(tables), pages.DECK_PAGE_INGEST_SQL)
     failed = page_ingest.failed_pages(spark, out)
     assert failed.count() == failed.select("page_id").distinct().count()
 
 
+def test_a_batch_of_pages_changes_only_its_own_decks(spark, tmp_path):
+    page = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "deck_pages.parquet")).where("status = 200 and html is not null").limit(1)
+    numbered = lambda number, day: page.withColumn("url", F.lit(f"https://decks.test/View/{number}")).withColumn("page_id", F.lit(100 * number + day)).withColumn(
+        "fetched_at", F.lit(f"2024-01-0{day} 00:00:00").cast("timestamp"))
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    files = lambda: {path: os.path.getmtime(path) for path in glob.glob(os.path.join(out, "deck_range=*", "*.parquet"))}
+    numbered(1, 5).union(numbered(11, 5)).write.parquet(src)
+    page_ingest.stream_latest_pages(spark, src, out, ck, range_width=10)
+    before = files()
+    numbered(11, 4).union(numbered(12, 4)).write.mode("append").parquet(src)  # deck 11 came late
+    page_ingest.stream_latest_pages(spark, src, out, ck, range_width=10)
+    assert {path for path in before if before[path] == files().get(path)} == {path for path in before if "deck_range=0" in path}
+    assert {r["page_id"] for r in page_ingest.current_winners(spark, out).collect()} == {105, 1105, 1204}
+
+
 def test_id_checks_stream_equals_batch(spark, tmp_path):
     tables = tables_dir("sf0.01")
     files = _split(spark, tables, "id_requests", str(tmp_path / "all"), 3, "request_id")
