@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 #: Tags that do not end a text block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose content is not markup; without an end tag they run to the end of the page.
+RAW = "script style textarea title iframe noscript xmp".split()
 #: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg math iframe object head title textarea select button".split()
-#: Those of them that a closing slash ends at once.
-FOREIGN = {"svg", "math"}
+HIDDEN = set("template svg math object select button".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Parts of a page that hold menus, notices, forms and the like.
 OTHER_PARTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -41,33 +42,52 @@ PART_NAMES = re.compile(
 #: Elements whose ids are often made from the words of a heading.
 TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"} | INLINE
 MAIN_PARTS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: End tags that may be missing: the elements that each start tag ends ...
+ENDED = dict.fromkeys("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(), ("p",)) | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+    "tbody": ("thead", "tbody"), "tfoot": ("thead", "tbody")}
+ENDABLE = {tag for tags in ENDED.values() for tag in tags}
+#: ... unless they stand outside one of these.
+FENCES = dict.fromkeys(["table", "button", "object", "template"], ENDABLE) | dict.fromkeys(["td", "th", "caption"], {"p", "li", "dt", "dd"}) | dict.fromkeys(["ul", "ol", "menu"], {"li"}) | {"dl": {"dt", "dd"}}
 #: How sure an element is beside the main text: by a word in its class or id, or by its kind or whole name.
 HINTED, NAMED = 1, 2
-PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+#: Comments, tags, declarations and text.  Quotes count only after an equals sign, and what is not
+#: ended runs to the end of the page, so no character is read more than a few times.
+PIECES = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)|[^<]++|<""", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>|\Z", re.I) for tag in RAW}
 
 #: Labelled blocks: words, link density, words and link density of the block before and
-#: of the block after, in an article, in another part of the page; and 1 for main text.
+#: of the block after, in an article, in another part of the page, a heading; and 1 for main text.
 LABELLED = np.array([
     # paragraphs, headings and short lines of articles
-    (60, 0.0, 12, 0.0, 45, 0.0, 1, 0, 1), (12, 0.0, 5, 1.0, 60, 0.0, 1, 0, 1), (2, 0.0, 45, 0.0, 30, 0.0, 1, 0, 1), (1, 0.0, 2, 0.0, 3, 0.0, 1, 0, 1),
-    (30, 0.2, 20, 0.0, 25, 0.1, 1, 0, 1), (5, 1.0, 40, 0.0, 35, 0.0, 1, 0, 1), (150, 0.05, 8, 0.0, 0, 0.0, 1, 0, 1), (3, 0.0, 80, 0.0, 9, 0.3, 1, 0, 1),
-    (3, 0.0, 1, 1.0, 8, 0.0, 1, 0, 1), (2, 0.0, 2, 1.0, 2, 0.0, 1, 0, 1), (4, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (11, 0.0, 2, 1.0, 70, 0.0, 1, 0, 1),
-    (2, 1.0, 2, 1.0, 55, 0.0, 1, 0, 1), (6, 0.8, 60, 0.0, 4, 1.0, 1, 0, 1), (3, 0.0, 4, 0.0, 2, 1.0, 1, 0, 1), (40, 0.9, 3, 1.0, 5, 0.0, 1, 0, 1),
+    (60, 0.0, 12, 0.0, 45, 0.0, 1, 0, 0, 1), (12, 0.0, 5, 1.0, 60, 0.0, 1, 0, 0, 1), (2, 0.0, 45, 0.0, 30, 0.0, 1, 0, 0, 1), (1, 0.0, 2, 0.0, 3, 0.0, 1, 0, 0, 1),
+    (30, 0.2, 20, 0.0, 25, 0.1, 1, 0, 0, 1), (5, 1.0, 40, 0.0, 35, 0.0, 1, 0, 0, 1), (150, 0.05, 8, 0.0, 0, 0.0, 1, 0, 0, 1), (3, 0.0, 80, 0.0, 9, 0.3, 1, 0, 0, 1),
+    (3, 0.0, 1, 1.0, 8, 0.0, 1, 0, 0, 1), (2, 0.0, 2, 1.0, 2, 0.0, 1, 0, 0, 1), (4, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0, 1), (11, 0.0, 2, 1.0, 70, 0.0, 1, 0, 0, 1),
+    (2, 1.0, 2, 1.0, 55, 0.0, 1, 0, 0, 1), (6, 0.8, 60, 0.0, 4, 1.0, 1, 0, 0, 1), (3, 0.0, 4, 0.0, 2, 1.0, 1, 0, 0, 1), (40, 0.9, 3, 1.0, 5, 0.0, 1, 0, 0, 1),
+    (3, 0.0, 4, 0.0, 0, 0.0, 1, 0, 0, 1), (1, 0.0, 30, 0.0, 0, 0.0, 1, 0, 0, 1), (2, 0.0, 0, 0.0, 0, 0.0, 1, 0, 0, 1), (5, 1.0, 3, 1.0, 0, 0.0, 1, 0, 0, 1),
+    (4, 0.0, 2, 1.0, 0, 0.0, 1, 0, 0, 1), (2, 0.0, 60, 0.0, 2, 1.0, 1, 0, 1, 1),
     # the same in pages that mark no article
-    (70, 0.0, 10, 0.0, 50, 0.0, 0, 0, 1), (45, 0.1, 60, 0.0, 40, 0.05, 0, 0, 1), (25, 0.0, 30, 0.0, 45, 0.0, 0, 0, 1), (9, 0.0, 2, 1.0, 55, 0.0, 0, 0, 1),
-    (4, 0.0, 40, 0.0, 35, 0.0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (18, 0.0, 50, 0.0, 12, 0.0, 0, 0, 1), (35, 0.15, 5, 0.0, 4, 0.9, 0, 0, 1),
+    (70, 0.0, 10, 0.0, 50, 0.0, 0, 0, 0, 1), (45, 0.1, 60, 0.0, 40, 0.05, 0, 0, 0, 1), (25, 0.0, 30, 0.0, 45, 0.0, 0, 0, 0, 1), (9, 0.0, 2, 1.0, 55, 0.0, 0, 0, 0, 1),
+    (4, 0.0, 40, 0.0, 35, 0.0, 0, 0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1), (18, 0.0, 50, 0.0, 12, 0.0, 0, 0, 0, 1), (35, 0.15, 5, 0.0, 4, 0.9, 0, 0, 0, 1),
+    (40, 0.0, 40, 0.0, 0, 0.0, 0, 0, 0, 1), (42, 0.0, 41, 0.0, 2, 1.0, 0, 0, 0, 1), (40, 0.0, 2, 1.0, 41, 0.0, 0, 0, 0, 1), (30, 0.0, 5, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (28, 0.0, 28, 0.0, 3, 1.0, 0, 0, 0, 1), (33, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0, 1), (55, 0.0, 70, 0.0, 0, 0.0, 0, 0, 0, 1), (22, 0.0, 26, 0.0, 0, 0.0, 0, 0, 0, 1),
+    # headings and the short lines below them there, and headings of link lists
+    (3, 0.0, 1, 1.0, 5, 0.0, 0, 0, 1, 1), (6, 0.0, 2, 1.0, 40, 0.0, 0, 0, 1, 1), (2, 0.0, 50, 0.0, 30, 0.0, 0, 0, 1, 1), (4, 0.0, 0, 0.0, 9, 0.0, 0, 0, 1, 1),
+    (2, 0.0, 1, 1.0, 4, 0.0, 0, 0, 1, 1), (3, 0.0, 2, 1.0, 3, 0.0, 0, 0, 1, 1), (5, 0.0, 0, 0.0, 2, 0.0, 0, 0, 1, 1), (1, 0.0, 20, 0.0, 4, 0.0, 0, 0, 1, 1),
+    (5, 0.0, 3, 0.0, 40, 0.0, 0, 0, 0, 1), (7, 0.0, 4, 0.0, 25, 0.0, 0, 0, 0, 1), (8, 0.0, 6, 0.0, 60, 0.1, 0, 0, 0, 1), (6, 0.0, 30, 0.0, 25, 0.0, 0, 0, 0, 1),
+    (2, 0.0, 60, 0.0, 2, 1.0, 0, 0, 1, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0, 1, 0), (1, 1.0, 1, 1.0, 3, 1.0, 0, 0, 1, 0), (3, 0.0, 35, 0.0, 4, 0.9, 0, 0, 1, 0),
     # menus and link lists outside marked parts
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 10, 0.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (12, 0.9, 3, 1.0, 4, 1.0, 0, 0, 0),
-    (2, 1.0, 2, 1.0, 45, 0.0, 0, 0, 0), (4, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0), (2, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0),
-    (25, 0.8, 5, 0.0, 2, 1.0, 0, 0, 0), (6, 0.7, 60, 0.0, 5, 0.8, 0, 0, 0), (40, 0.9, 10, 0.5, 12, 0.6, 0, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (2, 1.0, 1, 1.0, 10, 0.0, 0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0), (12, 0.9, 3, 1.0, 4, 1.0, 0, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 45, 0.0, 0, 0, 0, 0), (4, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0, 0), (2, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0, 0),
+    (25, 0.8, 5, 0.0, 2, 1.0, 0, 0, 0, 0), (6, 0.7, 60, 0.0, 5, 0.8, 0, 0, 0, 0), (40, 0.9, 10, 0.5, 12, 0.6, 0, 0, 0, 0),
     # single short lines between links: dates, labels, copyright
-    (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0), (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0), (6, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0),
+    (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0), (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0, 0), (6, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0, 0),
     # menus, notices, adverts, forms, comments and footers in marked parts, of any length
-    (12, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (3, 0.0, 0, 0.0, 45, 0.0, 0, 1, 0), (9, 0.0, 50, 0.0, 30, 0.0, 0, 1, 0), (5, 0.2, 8, 0.0, 90, 0.0, 0, 1, 0),
-    (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0), (15, 0.0, 1, 1.0, 12, 0.0, 0, 1, 0), (60, 0.0, 40, 0.0, 50, 0.0, 0, 1, 0), (12, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
-    (40, 0.0, 60, 0.0, 70, 0.0, 1, 1, 0), (8, 0.0, 45, 0.0, 50, 0.0, 1, 1, 0), (5, 1.0, 50, 0.0, 4, 1.0, 1, 1, 0), (90, 0.1, 30, 0.0, 20, 0.0, 1, 1, 0),
+    (12, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0, 0), (3, 0.0, 0, 0.0, 45, 0.0, 0, 1, 0, 0), (9, 0.0, 50, 0.0, 30, 0.0, 0, 1, 0, 0), (5, 0.2, 8, 0.0, 90, 0.0, 0, 1, 0, 0),
+    (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0, 0), (15, 0.0, 1, 1.0, 12, 0.0, 0, 1, 0, 0), (60, 0.0, 40, 0.0, 50, 0.0, 0, 1, 0, 0), (12, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0, 0),
+    (40, 0.0, 60, 0.0, 70, 0.0, 1, 1, 0, 0), (8, 0.0, 45, 0.0, 50, 0.0, 1, 1, 0, 0), (5, 1.0, 50, 0.0, 4, 1.0, 1, 1, 0, 0), (90, 0.1, 30, 0.0, 20, 0.0, 1, 1, 0, 0),
 ])
 
 
@@ -112,6 +132,7 @@ class Block(NamedTuple):
     link_density: float
     in_article: bool
     in_other: bool
+    heading: bool
 
 
 def other_part(tag: str, attributes: str, in_article: bool) -> int:
@@ -134,31 +155,50 @@ def other_part(tag: str, attributes: str, in_article: bool) -> int:
     return part
 
 
+class Open(NamedTuple):
+    """An open element, and what holds for the text in it."""
+
+    tag: str
+    in_article: bool = False
+    in_other: int = 0
+    hidden: bool = False
+    heading: bool = False
+    #: Where the elements are open that a start tag may end here.
+    ended: dict[str, int] = {}
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
     texts: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, bool, int]] = []  # tag, in an article, in another part
-    in_article = in_link = False
-    in_other = 0
+    opened = [Open("")]
+    counts: Counter[str] = Counter()
+    in_link = False
     at = 0
 
     def end_block() -> None:
         if texts:
             words = "".join(texts).split()
             if words:
-                links = len("".join(linked).split())
-                blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), in_article, in_other > 0))
+                links, here = len("".join(linked).split()), opened[-1]
+                blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), here.in_article, here.in_other > 0, here.heading))
             texts.clear()
             linked.clear()
 
-    while found := PIECES.match(html, at):
+    def close(place: int) -> None:
+        """End the element at that place and all inside it."""
+        end_block()
+        counts.subtract(element.tag for element in opened[place:])
+        del opened[place:]
+
+    while at < len(html):
+        found = PIECES.match(html, at)
         at = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
             piece = found[0]
-            if piece[0] != "<" or piece == "<":
+            if (piece[0] != "<" or piece == "<") and not opened[-1].hidden:
                 piece = unescape(piece) if "&" in piece else piece
                 texts.append(piece)
                 if in_link:
@@ -173,24 +213,32 @@ def text_blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             end_block()
         if closing:
-            if any(tag == name for name, _, _ in opened):
-                while opened:
-                    name, in_article, in_other = opened.pop()
-                    if name == tag:
-                        break
-        elif tag in HIDDEN_END and not (tag in FOREIGN and attributes.endswith("/")):
-            end = HIDDEN_END[tag].search(html, at)
-            if end:
-                at = end.end()
-        elif tag not in VOID and not attributes.endswith("/"):
-            part = other_part(tag, attributes, in_article)
-            if part and tag in INLINE:
-                end_block()
-            if tag not in INLINE or part:
-                # the page's article stands in a layout, an article inside another one is a comment or the like
-                clears = tag == "main" or tag == "article" and in_other == HINTED and all(name != "article" for name, _, _ in opened)
-                opened.append((tag, in_article, in_other))
-                in_article, in_other = in_article or tag in MAIN_PARTS, 0 if clears else max(in_other, part)
+            if counts[tag]:
+                close(next(i for i in range(len(opened) - 1, 0, -1) if opened[i].tag == tag))
+            continue
+        if tag in RAW_END:
+            at = RAW_END[tag].search(html, at).end()
+            continue
+        for other in ENDED.get(tag, ()):
+            if other in opened[-1].ended:
+                close(opened[-1].ended[other])
+        if tag in VOID or attributes.endswith("/"):
+            continue
+        here = opened[-1]
+        part = other_part(tag, attributes, here.in_article)
+        hidden = tag in HIDDEN
+        if tag in INLINE and not part:
+            continue
+        end_block()
+        # the page's article stands in a layout, an article inside another one is a comment or the like
+        clears = tag == "main" or tag == "article" and here.in_other == HINTED and not counts["article"]
+        ended = here.ended
+        if tag in FENCES:
+            ended = {name: place for name, place in ended.items() if name not in FENCES[tag]}
+        if tag in ENDABLE:
+            ended = ended | {tag: len(opened)}
+        opened.append(Open(tag, here.in_article or tag in MAIN_PARTS, 0 if clears else max(here.in_other, part), here.hidden or hidden, here.heading or tag in HEADINGS, ended))
+        counts[tag] += 1
     end_block()
     return blocks
 
@@ -201,7 +249,7 @@ def main_text(html: str | None) -> str:
     around = [(0, 0.0), *((b.words, b.link_density) for b in blocks), (0, 0.0)]
     kept = []
     for i, block in enumerate(blocks):
-        features = (*around[i + 1], *around[i], *around[i + 2], block.in_article, block.in_other)
+        features = (*around[i + 1], *around[i], *around[i + 2], block.in_article, block.in_other, block.heading)
         node = block_tree()
         while isinstance(node, Branch):
             node = node.below if features[node.feature] < node.limit else node.above

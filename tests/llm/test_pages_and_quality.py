@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -158,3 +159,33 @@ def test_pipeline_stages_keep_the_columns(spark):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > 500
+
+
+def test_main_text_of_malformed_pages():
+    story = " ".join(["word"] * 40)
+    for page, want in {
+        f"<article><p title=it's>First {story}<p>b isn't</p></article>": f"First {story}\n\nb isn't",
+        '<article><p class="ad">Buy now<p>First text<p>Second text</article>': "First text\n\nSecond text",
+        "<article><ul><li class=ad>buy<li>one<li>two</ul><table><tr><td class=ad>x<td>y<tr><td>z</table><p>end</article>": "one\n\ntwo\n\ny\n\nz\n\nend",
+        "<article><p>One<script>var x = '<p>code</p>';": "One",
+        "<article><p>One</p><button class=x>press<p>me</button><svg><text>drawn</svg><p a='>'>Two</article>": "One\n\nTwo",
+        "<article><p>a < b <3 &lt;c&gt;</p><!-- x > y --><!doctype x><p>d<!-- never ended": "a < b <3 <c>\n\nd",
+        f"<head><title>T</title><body><ul><li><a href=x>Home</a><li><a>News</a></ul><h1>The title</h1><p>A short first line.</p><p>{story}</p><p>{story}</p>":
+            f"The title\n\nA short first line.\n\n{story}\n\n{story}",
+    }.items():
+        assert html_text.main_text(page) == want
+
+
+def test_time_for_broken_markup_grows_with_the_page():
+    for part in ("<a ", "<p title=\"", "<title>", "<!", "<!--", "</x>", "<a b=", "<div><p><table>", "<li><span class=ad>"):
+        start = time.perf_counter()
+        html_text.main_text(part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 10  # a second at most; hours if parts were read again and again
+
+
+def test_page_texts_of_a_table(spark):
+    rows = [(1, "u", "<article><p>a&amp;b 😀</p></article>", "x"), (1, "u", "<article><p>a&amp;b 😀</p></article>", "y"), (None, None, None, "x"), (2, "v", "", "x"), (3, "w", "no markup", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(map(tuple, html_text.extract_text(pages).collect()), key=str)
+    assert found == sorted([(1, "u", "a&b 😀", 5), (1, "u", "a&b 😀", 5), (None, None, "", 0), (2, "v", "", 0), (3, "w", *found[2][2:])], key=str)
+    assert html_text.extract_text(pages.where("page_id > 9")).count() == 0
