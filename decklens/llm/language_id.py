@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +95,14 @@ class LanguageModel:
         if new:
             self._add(new)
         results = []
-        for words in split:
+        for text, words in zip(texts, split):
             if not words:
                 results.append((UNKNOWN, 0.0))
                 continue
             total = self.table[list(map(self.rows.__getitem__, words))].sum(axis=0)
+            if not total.any() and not any(map(str.isalpha, text)):  # number signs such as ½ or ²
+                results.append((UNKNOWN, 0.0))
+                continue
             best = int(total.argmax())
             results.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return results
@@ -157,6 +161,15 @@ def document_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def with_known_language(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language cannot be told: no letters, or no language
-    with a probability of ``MIN_SCORE``.  Rows without a doc_id stay."""
-    rejected = document_languages(spark, docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    with a probability of ``MIN_SCORE``.  Each row is judged by its own text and keeps its
+    place, so no text is shuffled, and repeated or missing doc_ids do not matter."""
+    shared = spark.sparkContext.broadcast(train(docs.where(~held_out())))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = shared.value.predict(part.column("text").to_pylist())
+                yield part.filter(pa.array([lang != UNKNOWN and score >= MIN_SCORE for lang, score in found]))
+
+    return docs.mapInArrow(compute, docs.schema)

@@ -24,6 +24,7 @@ ROUNDS = 4
 #: Calibrated probability from which a view hands on its own label.
 SURE = 0.98
 MIN_SCORE = 0.5
+PAGE_COLUMNS = ["source", "lang", "n_chars"]
 SOURCE_BUCKETS = 32
 LANG_BUCKETS = 8
 
@@ -121,6 +122,7 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     """Co-train on bounded samples of the labelled and the other documents."""
     marks = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("marked_id")).agg(F.min("quality").cast("int").alias("mark"))
     total, marked = docs.count(), marks.count()
+    docs = docs.select("doc_id", "text", *(c for c in PAGE_COLUMNS if c in docs.columns))
     place = F.pmod(F.xxhash64("marked_id"), F.lit(1_000_000)) / 1_000_000
     text, page = text_features(F.col("text")), page_features(docs)
     # a document's id decides whether it is drawn, before any text is read
@@ -128,29 +130,36 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     share = F.when(F.col("mark").isNull(), SAMPLE_DOCS / max(1, total - marked)).otherwise(SAMPLE_DOCS / max(1, marked))
     drawn = ids.where(place < share).select("marked_id", F.coalesce("mark", F.lit(-1)).alias("mark"), (F.crc32(F.col("marked_id").cast("string")) % 4 == 0).alias("held"))
     # the sample is bounded, so it goes to the texts and no text moves
-    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["marked_id"]).select("mark", "held", F.array(*text).alias("text_view"), F.array(*page).alias("page_view")).toPandas()
+    found = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["marked_id"]).select("marked_id", "mark", "held", F.array(*text).alias("text_view"), F.array(*page).alias("page_view"))
+    # an id counts once, however often it is repeated
+    rows = found.dropDuplicates(["marked_id"]).toPandas()
     view = lambda name, size: np.array(rows[name].tolist(), dtype=float).reshape(len(rows), size)
     return co_train([view("text_view", len(text)), view("page_view", len(page))], rows["mark"].to_numpy(), rows["held"].to_numpy(dtype=bool))
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``score`` (probability of good quality) and ``kept`` of every row of ``docs``.
-
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); nulls there are ignored, and
-    without any label every score is 0.5 and every document is kept.  Null and empty texts
-    are scored like any other; repeated rows and null doc_ids are kept.
-    """
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The probability of good quality of each row of ``docs``, learned from ``labels``."""
     text_model, page_model, both = train(docs, labels)
 
     def odds(model: Linear, features: list[Column]) -> Column:
         terms = [float(w) * f for w, f in zip(model.weights, features) if w]
         return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), sum(terms, F.lit(float(model.bias)))))
 
-    found = odds(both, [odds(text_model, text_features(F.col("text"))), odds(page_model, page_features(docs))])
-    return docs.select("doc_id", (1 / (1 + F.exp(-found))).alias("score")).withColumn("kept", F.col("score") >= MIN_SCORE)
+    return 1 / (1 + F.exp(-odds(both, [odds(text_model, text_features(F.col("text"))), odds(page_model, page_features(docs))])))
+
+
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``score`` (probability of good quality) and ``kept`` of every row of ``docs``.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); nulls there are ignored, and
+    without any label every score is 0.5 and every document is kept.  Null and empty texts
+    are scored like any other; repeated rows and null doc_ids are kept, other columns are not
+    read, and an empty table gives an empty result.
+    """
+    return docs.select("doc_id", quality_score(docs, labels).alias("score")).withColumn("kept", F.col("score") >= MIN_SCORE)
 
 
 def with_good_quality(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """``docs`` without those that the classifier rejects.  Rows without a doc_id stay."""
-    rejected = classify(docs, read_table(spark, tables_folder, "labels")).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that the classifier rejects.  Each row is judged by itself, so no
+    text is shuffled, and repeated or missing doc_ids do not matter."""
+    return docs.where(quality_score(docs, read_table(spark, tables_folder, "labels")) >= MIN_SCORE)

@@ -10,6 +10,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from decklens.llm import html_text, language_id, quality_classifier, quality_rules, warc
@@ -80,7 +81,7 @@ def test_held_out_languages(spark):
 
 
 def test_languages_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 !?", None), (None, "the dog", None)],
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 !? ½ ² ③", None), (None, "the dog", None)],
                                  "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in language_id.identify(spark, docs, language_id.train(docs)).collect()}
     assert [found[i]["lang_pred"] for i in (1, 2, 3, 4, None)] == ["en", "de", "und", "und", "en"]
@@ -152,6 +153,25 @@ def test_quality_without_labels_keeps_all(spark):
     assert [(r["score"], r["kept"]) for r in found] == [(0.5, True)] * 2
 
 
+def test_quality_with_clashing_columns_and_a_repeated_id(spark):
+    rows = [(i, "a good plain text " * 9 if i % 2 else "$$ | ## " * 20, "m", "h", "t") for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[1:2] * 500, "doc_id long, text string, mark string, held string, marked_id string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    found = quality_classifier.classify(docs, labels).collect()
+    assert len(found) == 540 and all(r["kept"] == bool(r["doc_id"] % 2) for r in found)
+
+
+def test_filter_stages_judge_each_row_by_itself(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = read_table(spark, folder, "documents")
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.lit(7))).withColumn("n_chars", F.lit(None).cast("int"))
+    languages = language_id.with_known_language(spark, odd.union(odd.limit(1).withColumn("text", F.lit("½ 12")).withColumn("doc_id", F.lit(7))))
+    assert languages.columns == docs.columns and languages.where("text = '½ 12'").count() == 0 and languages.count() > 900
+    verdict = quality_classifier.classify(docs, read_table(spark, folder, "labels"))
+    good = quality_classifier.with_good_quality(spark, docs, folder)
+    assert {r["doc_id"] for r in good.collect()} == {r["doc_id"] for r in verdict.collect() if r["kept"]}
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = read_table(spark, folder, "documents")
