@@ -13,13 +13,14 @@ import argparse
 import sys
 
 from decklens.plans import decks, exports, pages, players, reports, sheets, tournaments
-from decklens.streaming import card_counts, edit_alerts, id_checks, page_ingest
+from decklens.streaming import card_counts, edit_alerts, fetch_sessions, id_checks, page_ingest
 
-MODULES = [reports, decks, tournaments, pages, sheets, players, exports, card_counts, page_ingest, edit_alerts, id_checks]
+MODULES = [reports, decks, tournaments, pages, sheets, players, exports, card_counts, page_ingest, edit_alerts, fetch_sessions, id_checks]
 HELPERS = {"report_from_exports", "qualifier_lines", "listed_urls", "stream_card_totals", "current_totals",
            "stream_latest_pages", "page_range", "keep_latest", "current_winners", "current_lines", "failed_pages", "stream_id_checks",
            "checked_requests", "workbook_names", "archive_authors",
-           "page_cards", "compare_with_newest", "stream_edit_alerts", "raised_alerts"}
+           "page_cards", "compare_with_newest", "stream_edit_alerts", "raised_alerts",
+           "fetch_outcomes", "joined_runs", "stream_fetch_outcomes", "current_sessions", "fetch_sessions"}
 
 
 def jobs() -> dict:
