@@ -154,7 +154,9 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode all texts: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids
     (decimal, joined by commas) and of the decoded text.
 
-    One pass does both, so each task holds one vocabulary and only checksums leave it."""
+    One pass does both, so each task holds one vocabulary and only checksums leave it.
+    A null text counts as empty.  Repeated rows and null doc_ids are kept, and an empty table
+    gives an empty result."""
     path = tokenizer or default_tokenizer()
 
     def checksums(raw: bytes) -> tuple[int, str, str]:

@@ -134,7 +134,8 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row, from its whole text alone.
 
     A null text and one without letters are ``und`` with score 0; so is every text if the
-    model has no languages.  Repeated rows and null doc_ids are kept."""
+    model has no languages.  Repeated rows and null doc_ids are kept, and an empty table gives
+    an empty result."""
     shared = spark.sparkContext.broadcast(model)
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

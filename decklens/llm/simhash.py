@@ -173,7 +173,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_W
     to one, so a text with millions of copies costs one comparison.  Null and
     empty texts have fingerprint 0 and are linked like any other.  Rows without
     a doc_id keep their fingerprint, link nothing and get the component of their
-    equals, if any.  Repeated rows stay; other columns are not read.
+    equals, if any.  Repeated rows stay, an empty table gives an empty result, and
+    other columns are not read.
     """
     folder = run_folder(spark, "simhash")
     fingerprints(docs, words).write.parquet(f"{folder}/prints")

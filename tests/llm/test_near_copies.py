@@ -21,6 +21,16 @@ def groups(ids: list, linked) -> dict:
     return label
 
 
+def test_fingerprint_bits_against_a_plain_vote():
+    from xxhash import xxh64_intdigest
+
+    for text in ("a b c d", "a b c d e", "The cat sat on the mat. The cat sat on the mat!", "é É x\u00a0y z\tq " * 9):
+        words = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\t", " ").split(" ") if w]
+        hashes = [xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(len(words) - 2)]
+        bits = [sum(h >> bit & 1 for h in hashes) * 2 > len(hashes) for bit in range(64)]
+        assert simhash.fingerprint(text) == sum(1 << bit for bit, on in enumerate(bits) if on)
+
+
 def test_fingerprint_of_short_and_empty_texts():
     from xxhash import xxh64_intdigest
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -38,6 +39,17 @@ def test_both_encoders_equal_the_library_on_random_texts(library):
         assert pairs.decode(np.array(want, dtype=int)) == library.decode(want, skip_special_tokens=False)
 
 
+def test_checksums_of_the_round_trip(docs, library):
+    def expected(text: str | None) -> tuple:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(back.encode()).hexdigest()
+
+    found = [tuple(r) for r in bpe.round_trip(docs).collect()]
+    assert sorted(found, key=str) == sorted([(i, *expected(text)) for i, text in DOCS], key=str)
+    assert bpe.round_trip(docs.where("doc_id > 99")).count() == 0
+
+
 def test_round_trip_of_documents(docs, library):
     found = bpe.decode(bpe.encode(docs)).collect()
     assert sorted((r["doc_id"] or 0, r["text"], len(r["ids"])) for r in found) == sorted(
