@@ -81,6 +81,24 @@ def player_match_record(matches: DataFrame) -> DataFrame:
     return per_side.groupBy("sheet_id", "player").agg(n("win"), n("loss"), n("draw"), n("bye"), n("unknown"))
 
 
+def event_results(standings: DataFrame, numbers: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each row of ``standings`` with the player's match record and decks in the event.
+
+    ``numbers`` gives each workbook's ``tournament_number`` and ``records`` is ``player_match_record``.
+    Players without a match have counts of 0, and those without a deck in ``lines`` an empty list.
+    Lines are reduced to decks, and to players who are in the standings, before decks are gathered.
+    """
+    placed = standings.join(numbers, "sheet_id", "left")
+    names = placed.select("tournament_number", "player").distinct()
+    decks = (lines.select("tournament_number", F.col("player_name").alias("player"), "deck_id").distinct()
+             .join(names, ["tournament_number", "player"], "left_semi")
+             .groupBy("tournament_number", "player").agg(F.array_sort(F.collect_list("deck_id")).alias("deck_ids")))
+    counts = ["wins", "losses", "draws", "byes"]
+    return placed.join(records, ["sheet_id", "player"], "left").join(decks, ["tournament_number", "player"], "left").select(
+        "sheet_id", "row_no", "tournament_number", "player", "points", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        F.coalesce("deck_ids", F.array().cast("array<bigint>")).alias("deck_ids"))
+
+
 def player_opponents(matches: DataFrame) -> DataFrame:
     """(sheet_id, player, matches, opponents): matches played against a
     named opponent and how many distinct opponents, per workbook.

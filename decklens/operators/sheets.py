@@ -142,3 +142,9 @@ def event_numbers(rows: DataFrame) -> DataFrame:
     """(sheet_id, tournament_number) from the Info tab's 'Number' row."""
     info = select_tab(rows, name=INFO_TAB).where(cell(1) == "Number")
     return info.select("sheet_id", cell(2).alias("tournament_number")).distinct()
+
+
+def first_event_numbers(rows: DataFrame) -> DataFrame:
+    """(sheet_id, tournament_number) from the first 'Number' row of each Info tab."""
+    info = select_tab(rows, name=INFO_TAB).where(cell(1) == "Number")
+    return info.groupBy("sheet_id").agg(F.min_by(cell(2), "row_no").alias("tournament_number"))

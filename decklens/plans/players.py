@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.operators import players as PL
+from decklens.operators import registration as RG
 from decklens.operators import sheets as S
 from decklens.operators.names import match_names
 from decklens.plans.pages import deck_archive_upsert
 from decklens.sources.tables import read_table
-from decklens.workspace import shared_root
+from decklens.workspace import run_folder, shared_root
 
 
 def check_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,6 +32,17 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return PL.registry_conflicts(read_table(spark, tables, "id_registry"))
 
 
+def register_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Settle all id requests in time order, and store the registry with the new accounts in it.
+
+    Run on that registry, the same requests register nobody again."""
+    out = run_folder(spark, "register_players")
+    requests, registry = read_table(spark, tables, "id_requests"), read_table(spark, tables, "id_registry")
+    settled = RG.settle_ids(spark, RG.first_requests(requests, registry), registry, f"{out}/rounds")
+    RG.extended_registry(registry, settled).write.parquet(f"{out}/id_registry.parquet")
+    return RG.request_outcomes(requests, registry, settled)
+
+
 def workbook_names(spark: SparkSession, tables: str) -> DataFrame:
     """(tournament_number, typed_name) of every player in the standings of a numbered event."""
     rows = read_table(spark, tables, "sheet_rows")

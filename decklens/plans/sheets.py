@@ -11,6 +11,7 @@ from decklens.operators import matches as M
 from decklens.operators import ratings
 from decklens.operators import reports as R
 from decklens.operators import sheets as S
+from decklens.plans.pages import DECK_ARCHIVE_UPSERT_SQL, deck_archive_upsert
 from decklens.sources.sheet_exports import read_sheet_exports
 from decklens.sources.tables import read_table
 from decklens.workspace import run_folder
@@ -94,6 +95,15 @@ def player_opponents(spark: SparkSession, tables: str) -> DataFrame:
     return M.player_opponents(M.match_results(_rows(spark, tables)))
 
 
+def event_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Every standings row with its player's match record and decks, stored as one table."""
+    out = run_folder(spark, "event_results")
+    rows = _rows(spark, tables)
+    results = M.event_results(S.standings(rows), S.first_event_numbers(rows), M.player_match_record(M.match_results(rows)), deck_archive_upsert(spark, tables))
+    results.write.parquet(f"{out}/event_results.parquet")
+    return spark.read.parquet(f"{out}/event_results.parquet")
+
+
 def qualifier_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Deck lines of players who qualified in a workbook of their event.
 
@@ -289,3 +299,15 @@ FROM t LEFT JOIN t b ON b.sheet_id = t.sheet_id AND (b.points > t.points
   OR b.points = t.points AND coalesce(b.opponent_rate, -1) > coalesce(t.opponent_rate, -1) + 1e-9)
 GROUP BY ALL
 """
+
+EVENT_RESULTS_SQL = f"""
+WITH e AS (SELECT sheet_id, arg_min(coalesce(cells[2], ''), row_no) AS tournament_number FROM sheet_rows
+           WHERE tab_name = 'Info' AND coalesce(cells[1], '') = 'Number' GROUP BY sheet_id),
+     d AS (SELECT tournament_number, player_name AS player, list_sort(list(DISTINCT deck_id)) AS deck_ids
+           FROM ({DECK_ARCHIVE_UPSERT_SQL}) GROUP BY ALL)
+SELECT sheet_id, row_no, tournament_number, player, points, coalesce(wins, 0), coalesce(losses, 0),
+       coalesce(draws, 0), coalesce(byes, 0), coalesce(deck_ids, [])
+FROM ({STANDINGS_SQL}) LEFT JOIN e USING (sheet_id)
+LEFT JOIN ({PLAYER_MATCH_RECORD_SQL}) USING (sheet_id, player)
+LEFT JOIN d USING (tournament_number, player)
+"""

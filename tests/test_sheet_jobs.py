@@ -30,6 +30,7 @@ CASES = [
     (sheets.qualifier_deck_texts, sheets.QUALIFIER_DECK_TEXTS_SQL),
     (sheets.player_opponents, sheets.PLAYER_OPPONENTS_SQL),
     (sheets.match_standings, sheets.MATCH_STANDINGS_SQL),
+    (sheets.event_results, sheets.EVENT_RESULTS_SQL),
     (players.check_ids, players.CHECK_IDS_SQL),
     (players.mint_player_id, players.MINT_PLAYER_ID_SQL),
     (players.registry_conflicts, players.REGISTRY_CONFLICTS_SQL),
