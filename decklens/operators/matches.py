@@ -42,7 +42,8 @@ def card_win_rates(matches: DataFrame, lines: DataFrame) -> DataFrame:
     """(card, matches, wins, win_rate): how often a side that holds the card won.
 
     Won matches are first added up per event and player, so a card is joined
-    once per player who holds it, not once per match."""
+    once per player who holds it, not once per match.  The held cards pack into
+    small files but are very many, so they are merged, never broadcast."""
     won_by_1 = F.col("result_code") == RC.PLAYER_1_WIN
     sides = F.array(
         F.struct(F.col("player_1").alias("player_name"), won_by_1.cast("int").alias("won")),
@@ -52,7 +53,7 @@ def card_win_rates(matches: DataFrame, lines: DataFrame) -> DataFrame:
     records = (decided.select(F.col("tournament_id").alias("tournament_number"), F.inline(sides)).where(F.col("player_name") != "")
                .groupBy("tournament_number", "player_name").agg(F.count("*").alias("matches"), F.sum("won").alias("wins")))
     held = lines.where(F.col("card").isNotNull() & (F.col("qty") > 0)).select("tournament_number", "player_name", "card").distinct()
-    totals = held.join(records, ["tournament_number", "player_name"]).groupBy("card").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
+    totals = held.hint("merge").join(records, ["tournament_number", "player_name"]).groupBy("card").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
     return totals.withColumn("win_rate", F.col("wins") / F.col("matches"))
 
 

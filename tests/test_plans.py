@@ -102,3 +102,8 @@ def test_line_aggregations_are_hash_based(spark, job):
 def test_only_the_name_side_sorts(spark, job, name):
     sorts = [ln for ln in _plan(job(spark, tables_dir("sf0.001"))).splitlines() if "SortAggregate" in ln]
     assert sorts and all(f"min({name}" in ln or f"max({name}" in ln for ln in sorts)
+
+
+def test_held_cards_are_never_broadcast(spark):
+    """Repeated card names make the file small, whatever the number of lines."""
+    assert "BroadcastHashJoin [tournament_number" not in _plan(sheets.card_win_rates(spark, tables_dir("sf0.001")))
