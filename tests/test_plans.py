@@ -107,3 +107,20 @@ def test_only_the_name_side_sorts(spark, job, name):
 def test_held_cards_are_never_broadcast(spark):
     """Repeated card names make the file small, whatever the number of lines."""
     assert "BroadcastHashJoin [tournament_number" not in _plan(sheets.card_win_rates(spark, tables_dir("sf0.001")))
+
+
+def _before_shuffle(plan: str) -> list[str]:
+    """The operators between each file scan and its first exchange."""
+    found, lines = [], plan.splitlines()
+    for at in (i for i, line in enumerate(lines) if "FileScan" in line):
+        while "Exchange" not in lines[at]:
+            found.append(lines[at].split("- ")[-1])
+            at -= 1
+    return found
+
+
+@pytest.mark.parametrize("job", [D.collapse_decks], ids=lambda job: job.__name__)
+def test_reading_tasks_hold_no_groups_of_lines(spark, job):
+    """Nearly every line is a group of its own, and one reading task may get very many lines."""
+    steps = _before_shuffle(_plan(job(read_table(spark, tables_dir("sf0.001"), "deck_lines"))))
+    assert steps and not [s for s in steps if "Aggregate" in s]
