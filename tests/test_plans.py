@@ -119,7 +119,7 @@ def _before_shuffle(plan: str) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", [D.collapse_decks, D.deck_texts], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [D.collapse_decks, D.deck_texts, D.dedupe_deck_lines, D.duplicate_deck_exports], ids=lambda job: job.__name__)
 def test_reading_tasks_hold_no_groups_of_lines(spark, job):
     """Nearly every line is a group of its own, and one reading task may get very many lines."""
     steps = _before_shuffle(_plan(job(read_table(spark, tables_dir("sf0.001"), "deck_lines"))))
