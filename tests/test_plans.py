@@ -124,3 +124,8 @@ def test_reading_tasks_hold_no_groups_of_lines(spark, job):
     """Nearly every line is a group of its own, and one reading task may get very many lines."""
     steps = _before_shuffle(_plan(job(read_table(spark, tables_dir("sf0.001"), "deck_lines"))))
     assert steps and not [s for s in steps if "Aggregate" in s]
+
+
+def test_reading_tasks_sort_no_names(spark):
+    steps = _before_shuffle(_plan(decks.deck_text_by_deck(spark, tables_dir("sf0.001"))))
+    assert steps and not [s for s in steps if s.startswith("Sort")]
