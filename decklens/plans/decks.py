@@ -79,8 +79,10 @@ def validate_deck_lines(spark: SparkSession, tables: str) -> DataFrame:
 def write_deck_texts(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write one text decklist per player name and return
     (player_name, file_name, deck_text)."""
-    texts = with_file_names(D.deck_texts(_lines(spark, tables), ["player_name"]))
     out = run_folder(spark, "write_deck_texts")
+    # stored first: names are counted twice, which would add up all lines again each time
+    D.deck_texts(_lines(spark, tables), ["player_name"]).write.parquet(f"{out}/unnamed")
+    texts = with_file_names(spark.read.parquet(f"{out}/unnamed"))
     table = f"{out}/texts"
     texts.select("player_name", "file_name", "deck_text").write.parquet(table)
     written = spark.read.parquet(table)

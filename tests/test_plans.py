@@ -13,6 +13,7 @@ from decklens.operators import decks as D
 from decklens.operators import pages as P
 from decklens.operators import reports as R
 from decklens.plans import decks, pages, reports, sheets, tournaments
+from decklens.sources.deck_files import with_file_names
 from decklens.sources.tables import read_table
 from tests.conftest import spark_rows, tables_dir
 
@@ -126,6 +127,13 @@ def test_reading_tasks_hold_no_groups_of_lines(spark, job):
     assert steps and not [s for s in steps if "Aggregate" in s]
 
 
+def test_reading_tasks_of_text_files_hold_no_groups_of_lines(spark):
+    """Also when files are named after the players."""
+    texts = with_file_names(D.deck_texts(read_table(spark, tables_dir("sf0.001"), "deck_lines")))
+    steps = _before_shuffle(_plan(texts))
+    assert steps and not [s for s in steps if "Aggregate" in s]
+
+
 def test_reading_tasks_sort_no_names(spark):
     steps = _before_shuffle(_plan(decks.deck_text_by_deck(spark, tables_dir("sf0.001"))))
     assert steps and not [s for s in steps if s.startswith("Sort")]
