@@ -2,8 +2,10 @@
 
 Every vector lives in the cell of its nearest centre and also visits each cell
 that could hold a vector within the required cosine: one whose border is no
-further away than the angle of that cosine.  So comparing within cells finds
-every pair, however the sample behind the centres was drawn.
+further away than the angle of that cosine.  So comparing what lives in one cell
+with what visits it from another finds every pair, however the sample behind the
+centres was drawn.  Each pair meets once, so vectors without structure, which
+visit nearly all cells, cost no more than comparing all pairs.
 """
 
 from __future__ import annotations
@@ -21,10 +23,13 @@ from decklens.workspace import run_folder
 MIN_COSINE = 0.93
 #: The centres are fitted on about this many vectors, drawn by a hash of the vector.
 SAMPLE_ROWS = 20_000
-ROWS_PER_CELL = 16_384
 MAX_CELLS = 1024
+#: Rows of a label's cell; a fuller one is cut into blocks.
+BLOCK_ROWS = 32_768
+#: A vector longer than this counts as several rows, so that a block fits into memory.
+ROW_VALUES = 64
 #: Rows on each side of one cosine product.
-BLOCK_ROWS = 2048
+PRODUCT_ROWS = 1024
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -58,20 +63,45 @@ def visited_cells(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> t
     return home, to_border <= np.sqrt(1 - min_cosine**2) * apart + 1e-9
 
 
-def fit_centres(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Centres for ``rows`` vectors, fitted on a bounded sample of them."""
+def fit_centres(vectors: DataFrame, rows: int, most: int) -> np.ndarray:
+    """Centres for ``rows`` vectors, ``most`` of one label, fitted on a bounded sample of them."""
     share = min(1.0, SAMPLE_ROWS / max(1, rows))
     drawn = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toPandas()
     if drawn.empty:
         drawn = vectors.select("vector").limit(1).toPandas()
     by_size = drawn.groupby(drawn["vector"].map(len))["vector"]
     # vectors of another length than most have cells of their own
-    return spherical_kmeans(unit(max((g for _, g in by_size), key=len)), min(MAX_CELLS, max(4, -(-rows // ROWS_PER_CELL))))
-
-
-def compared(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
-    """``a``, ``b`` and ``n``: links that connect all similar vectors (n = 0), and for each
-    vector the rows it is linked with (b = a), in parts to be added up."""
+    sample = unit(max((g for _, g in by_size), key=len))
+    return spherical_kmeans(sample, min(MAX_CELLS, max(4, int(most * max(1, sample.shape[1] / ROW_VALUES) / BLOCK_ROWS))))
+
+
+def linked_rows(rows: np.ndarray, copies: np.ndarray, first: np.ndarray, second: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links (a, b) that connect all similar rows of ``first`` and ``second``, and how many
+    copies each row is linked with.  Both are positions in ``rows``, either equal or disjoint."""
+    # single precision is faster and rules out most pairs; its error is below this margin
+    single, margin = rows.astype(np.float32), (rows.shape[1] + 4) * 2.0**-23
+    within = first is second
+    linked, links = np.zeros(len(rows), dtype=np.int64), [(first[:0], first[:0])]
+    for s in range(0, len(first), PRODUCT_ROWS):
+        for t in range(s if within else 0, len(second), PRODUCT_ROWS):
+            i, j = first[s:s + PRODUCT_ROWS], second[t:t + PRODUCT_ROWS]
+            close = single[i] @ single[j].T >= min_cosine - margin
+            i, j = i[close.any(axis=1)], j[close.any(axis=0)]
+            similar = rows[i] @ rows[j].T >= min_cosine
+            if within:
+                similar &= i[:, None] < j
+            linked[i] += similar @ copies[j]
+            linked[j] += copies[i] @ similar
+            left, right = np.nonzero(similar)
+            links.append(spanning_links(i[left], j[right]))
+    a, b = (np.concatenate(side) for side in zip(*links))
+    return *spanning_links(a, b), linked
+
+
+def meetings(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
+    """The vectors under every two blocks ``i`` and ``j`` of a label that may hold similar ones.
+
+    ``first`` tells the vectors of block i from those of block j.  Every two vectors meet once at most."""
     size = centres.shape[1]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,37 +109,37 @@ def compared(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> Data
             for length, rows in batch.groupby(batch["vector"].map(len)):
                 if length == size:
                     home, visits = visited_cells(unit(rows["vector"]), centres, min_cosine)
+                    yield rows.assign(home=home, cell=[np.flatnonzero(v) for v in visits])
                 else:
-                    home, visits = np.full(len(rows), -length), np.ones((len(rows), 1), dtype=bool)
-                row, cell = np.nonzero(visits)
-                if length != size:
-                    cell = home[row]
-                yield rows.iloc[row].assign(cell=cell, at_home=cell == home[row])
-
-    placed = vectors.mapInPandas(place, "rep long, label string, copies long, vector array<float>, cell long, at_home boolean")
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    # a crowded cell is cut into blocks, and each pair of blocks is a group of its own
-    pairs = (placed.join(sizes, ["label", "cell"]).withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("label", "cell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "rep", "copies", "vector", "at_home"))
+                    yield rows.assign(home=-length, cell=[[-length]] * len(rows))
+
+    placed = vectors.mapInPandas(place, "rep long, label string, copies long, vector array<float>, home long, cell array<long>")
+    # few cells are so full that they are cut into blocks: at most one for every BLOCK_ROWS rows
+    blocks = F.ceil(F.sum(F.greatest(F.lit(1.0), F.size("vector") / ROW_VALUES)) / BLOCK_ROWS)
+    full = placed.groupBy("label", F.col("home").alias("cell")).agg(blocks.alias("blocks")).where("blocks > 1")
+    own = full.toDF("label", "home", "own_blocks")
+    visits = (placed.join(F.broadcast(own), ["label", "home"], "left").withColumn("cell", F.explode("cell"))
+              .join(F.broadcast(full), ["label", "cell"], "left")
+              .withColumn("own", F.struct("home", F.pmod(F.xxhash64("rep"), F.coalesce("own_blocks", F.lit(1))).alias("block")))
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)))
+              .withColumn("other", F.struct(F.col("cell").alias("home"), "block")))
+    return visits.select("label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                         (F.col("own") <= F.col("other")).alias("first"), "rep", "copies", "vector")
+
+
+def compared(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
+    """``a``, ``b`` and ``n``: links that connect all similar vectors (n = 0), and for each
+    vector the rows it is linked with (b = a), in parts to be added up."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows, rep = unit(group["vector"]), group["rep"].to_numpy()
-        copies, at_home, block = (group[c].to_numpy() for c in ("copies", "at_home", "block"))
-        first, second = (np.flatnonzero(block == group[c].iat[0]) for c in ("i", "j"))
-        linked = rows[first] @ rows[second].T >= min_cosine
-        linked &= rep[first][:, None] != rep[second]
-        counts = [(rep[first], linked @ copies[second], at_home[first])]
-        if group["i"].iat[0] != group["j"].iat[0]:
-            counts.append((rep[second], copies[first] @ linked, at_home[second]))
-        left, right = np.nonzero(linked)
-        a, b = spanning_links(rep[first][left], rep[second][right])
-        parts = [pd.DataFrame({"a": a, "b": b, "n": 0})]
-        parts += [pd.DataFrame({"a": r[h & (n > 0)], "b": r[h & (n > 0)], "n": n[h & (n > 0)]}) for r, n, h in counts]
-        return pd.concat(parts)
-
-    return pairs.groupBy("label", "cell", "i", "j").applyInPandas(compare, "a long, b long, n long")
+        rep, first = group["rep"].to_numpy(), np.flatnonzero(group["first"])
+        second = first if group["within"].iat[0] else np.flatnonzero(~group["first"])
+        a, b, linked = linked_rows(unit(group["vector"]), group["copies"].to_numpy(), first, second, min_cosine)
+        some = linked > 0
+        return pd.concat([pd.DataFrame({"a": rep[a], "b": rep[b], "n": 0}), pd.DataFrame({"a": rep[some], "b": rep[some], "n": linked[some]})])
+
+    met = meetings(vectors, centres, min_cosine).withColumn("within", F.col("i") == F.col("j"))
+    return met.groupBy("label", "i", "j").applyInPandas(compare, "a long, b long, n long")
 
 
 def near_duplicates(spark: SparkSession, embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -129,9 +159,9 @@ def near_duplicates(spark: SparkSession, embeddings: DataFrame, min_cosine: floa
               & (F.array_max(F.transform(vector, F.abs)) > 0) & (F.array_max(F.transform(vector, F.abs)) < biggest))
     rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct").select("rep", "label", "copies", "vector")
-    count = distinct.count()
+    count, most = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if count:
-        compared(distinct, fit_centres(distinct, count), min_cosine).write.parquet(f"{folder}/links")
+        compared(distinct, fit_centres(distinct, count, most), min_cosine).write.parquet(f"{folder}/links")
         links = spark.read.parquet(f"{folder}/links")
     else:
         links = spark.createDataFrame([], "a long, b long, n long")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -98,5 +101,17 @@ def test_vectors_against_every_pair(spark, monkeypatch, block_rows):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i, _, _ in odd)
 
 
+def test_vectors_without_structure_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(4)
+    rows = [(i, "a", 1, [float(x) for x in rng.normal(size=32)]) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "rep long, label string, copies long, vector array<float>")
+    met = Counter()
+    for _, group in embeddings.meetings(vectors, embeddings.fit_centres(vectors, 300, 300), 0.93).drop("vector").toPandas().groupby(["i", "j"]):
+        first, second = (group["rep"][group["first"] == side].tolist() for side in (True, False))
+        met.update(frozenset(pair) for pair in (combinations(first, 2) if group["i"].iat[0] == group["j"].iat[0] else product(first, second)))
+    assert set(met.values()) == {1} and len(met) > 20_000
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
