@@ -81,17 +81,23 @@ def player_ratings(spark: SparkSession, matches: DataFrame, folder: str) -> Data
     A player of strength a beats one of strength b with probability a / (a + b).  The strengths
     make the results likeliest, together with one more win and loss of every player against a
     reference player of strength 1.  Matches are counted once into pairs of players; each round
-    then reads only those, and is stored under ``folder``."""
+    then reads only those, and is stored under ``folder``.  Rounds move every pair several times,
+    so players are numbers in them and get their names back at the end."""
     records, pairs = match_tables(decided_matches(matches))
-    pairs.write.parquet(f"{folder}/pairs")
-    empty = F.array().cast("array<double>")
-    records.select("*", F.lit(0.0).alias("log"), empty.alias("logs"), empty.alias("steps")).write.parquet(f"{folder}/players")
-    pairs, players = spark.read.parquet(f"{folder}/pairs"), spark.read.parquet(f"{folder}/players")
+    # stored, because a second run could number otherwise
+    records.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    names = records.select("player", "id")
+    (pairs.join(names.toDF("a", "id_a"), "a").join(names.toDF("b", "id_b"), "b")
+     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "games").write.parquet(f"{folder}/pairs"))
+    pairs, empty = spark.read.parquet(f"{folder}/pairs"), F.array().cast("array<double>")
+    players = records.select(F.col("id").alias("player"), "wins", "losses", F.lit(0.0).alias("log"), empty.alias("logs"), empty.alias("steps"))
     for turn in range(MOST_ROUNDS):
         with_steps(players, pairs).write.parquet(f"{folder}/round_{turn}")
         players = spark.read.parquet(f"{folder}/round_{turn}")
         error, after = next_logs(players, min(turn, MEMORY) + 1)
         if error is None or error <= MAX_ERROR:
-            return players.select("player", "wins", "losses", F.exp(F.col("logs")[0]).alias("strength"))
+            found = players.select(F.col("player").alias("id"), F.exp(F.col("logs")[0]).alias("strength"))
+            return records.join(found, "id").select("player", "wins", "losses", "strength")
         players = players.withColumn("log", after)
     raise RuntimeError(f"strengths still {error} off after {MOST_ROUNDS} rounds")

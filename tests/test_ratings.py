@@ -52,3 +52,9 @@ def test_strengths_of_made_up_matches(spark, tmp_path, matches):
     decided = [(a, b) if code == 1 else (b, a) for a, b, code in matches if code in (1, 2) and a and b and a != b]
     found = ratings.player_ratings(spark, spark.createDataFrame(matches, MATCH), str(tmp_path))
     assert_same(found.collect(), decided)
+
+
+def test_rounds_carry_no_names(spark, tmp_path):
+    ratings.player_ratings(spark, spark.createDataFrame([("a", "b", 1), ("c", "b", 2)], MATCH), str(tmp_path))
+    for table in ("pairs", "round_0"):
+        assert "string" not in dict(spark.read.parquet(f"{tmp_path}/{table}").dtypes).values()
