@@ -16,7 +16,7 @@ MAX_DISTANCE = 2
 CHARACTERS_PER_ERROR = 4
 #: Authors that share a part are compared in groups of about this size.
 GROUP_ROWS = 1000
-KEYS = ["tournament_number", "length", "part", "text"]
+KEYS = ["tournament_number", "key"]
 
 
 def simplified(name: Column) -> Column:
@@ -33,10 +33,15 @@ def part_of(text: Column, length: Column, part: Column, shift: Column | int) ->
     return F.when((start + shift >= 0) & (end + shift <= F.length(text)) & ((end > start) | (length == 0)), found)
 
 
+def part_key(length: Column, part: Column, text: Column) -> Column:
+    """A part as one number.  Parts that share one by chance only cost a comparison of the names."""
+    return F.when(text.isNotNull(), F.xxhash64(length.cast("int"), part.cast("int"), text))
+
+
 def typed_parts(typed: DataFrame) -> DataFrame:
-    length = F.length("typed")
-    parts = typed.select("*", length.alias("length"), F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))).alias("part"))
-    return parts.withColumn("text", part_of(F.col("typed"), F.col("length"), F.col("part"), 0)).where("text is not null")
+    length, part = F.col("length"), F.col("part")
+    parts = typed.select("*", F.length("typed").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))).alias("part"))
+    return parts.withColumn("key", part_key(length, part, part_of(F.col("typed"), length, part, 0))).where("key is not null").drop("part")
 
 
 def author_parts(authors: DataFrame) -> DataFrame:
@@ -47,9 +52,13 @@ def author_parts(authors: DataFrame) -> DataFrame:
     reach = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     moves = F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(shift).alias("shift"), F.lit(part).alias("part"))
                       for longer in reach for shift in reach if abs(shift) + abs(longer - shift) <= MAX_DISTANCE for part in range(MAX_DISTANCE + 1)))
-    parts = authors.select("*", F.inline(moves)).withColumn("length", F.length("known") - F.col("longer")).where("length >= 0")
-    parts = parts.withColumn("text", part_of(F.col("known"), F.col("length"), F.col("part"), F.col("shift"))).where("text is not null")
-    return parts.select(*KEYS, "author", "known").distinct()
+
+    def key(move: Column) -> Column:
+        length = F.length("known") - move["longer"]
+        return F.when(length >= 0, part_key(length, move["part"], part_of(F.col("known"), length, move["part"], move["shift"])))
+
+    # repeats are dropped inside each author's row, which needs no shuffle
+    return authors.withColumn("key", F.explode(F.array_distinct(F.transform(moves, key)))).where("key is not null")
 
 
 def match_names(typed: DataFrame, authors: DataFrame) -> DataFrame:
@@ -63,11 +72,13 @@ def match_names(typed: DataFrame, authors: DataFrame) -> DataFrame:
     """
     typed = typed.select("tournament_number", "typed_name").where("typed_name is not null").distinct()
     names = typed_parts(typed.withColumn("typed", simplified(F.col("typed_name"))))
-    known = author_parts(authors.where("player_name is not null").select("tournament_number", F.col("player_name").alias("author")).distinct()
-                         .withColumn("known", simplified(F.col("author"))))
+    # simplified before the distinct, so that it is not worked out again for every part
+    known = author_parts(authors.where("player_name is not null")
+                         .select("tournament_number", F.col("player_name").alias("author"), simplified(F.col("player_name")).alias("known")).distinct())
     # authors with a common part are dealt over groups, so that no task compares them all
     groups = known.groupBy(*KEYS).agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("groups"))
-    known = known.join(groups.where("groups > 1"), KEYS, "left").withColumn("group", F.pmod(F.xxhash64("author"), F.coalesce("groups", F.lit(1))).cast("int")).drop("groups")
+    # only the few parts with several groups are broadcast, so the authors' parts are shuffled once
+    known = known.join(F.broadcast(groups.where("groups > 1")), KEYS, "left").withColumn("group", F.pmod(F.xxhash64("author"), F.coalesce("groups", F.lit(1))).cast("int")).drop("groups")
     names = names.join(groups, KEYS).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
     distance = F.levenshtein("typed", "known", MAX_DISTANCE)
     near = names.join(known, [*KEYS, "group"]).withColumn("distance", distance).where(

@@ -43,3 +43,10 @@ def test_names_against_all_pairs(spark, monkeypatch):
         spark.createDataFrame([(e, n) for e, known in authors.items() for n in known] * 2 + [("1", None)], "tournament_number string, player_name string")).collect()
     assert {(r[0], r[1]): (r[2], r[3]) for r in found} == {(e, n): nearest(n, authors.get(e, set())) for e, known in typed.items() for n in known}
     assert len(found) == sum(map(len, typed.values())) and len({r[3] for r in found}) == 4
+
+
+def test_author_parts_are_made_without_a_shuffle(spark, capsys):
+    parts = names.author_parts(spark.createDataFrame([("1", "Anna Anna", "anna anna"), ("1", "aaaaaaaaa", "aaaaaaaaa")], "tournament_number string, author string, known string"))
+    parts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert parts.count() == parts.distinct().count() > 0
