@@ -6,19 +6,24 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space followed by white space or the end belongs to a longer run, which must stay whole.
 LONG_RUN = re.compile(r" (?:\s|\Z)")
 #: How byte-level tokenizers split a text into words: contractions, then letters,
 #: numbers or signs with one space before them, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Remembered pieces of text and words per Python worker, about 150 MB together.
-CACHE_ENTRIES = 600_000
 TEXTS_AT_ONCE = 100
+#: Pieces of text whose ids a ``TextEncoder`` remembers, about 45 bytes each.
+KNOWN_PIECES = 1_000_000
+#: Characters whose pieces are numbered together, and new pieces per text for the library.
+CHARS_AT_ONCE = 1 << 24
+PIECES_AT_ONCE = 500
 
 
 def default_tokenizer() -> str:
@@ -56,6 +61,15 @@ def words_of(piece: str) -> list[str]:
     return _word_pattern().findall(" " + piece)
 
 
+def cut_at_spaces(settings: dict) -> bool:
+    """Whether the tokenizer starts a new word at every space before a letter, digit or sign."""
+    split = settings.get("pre_tokenizer") or {}
+    return (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+            and not split.get("add_prefix_space") and not settings.get("normalizer")
+            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
+                        for t in settings["added_tokens"]))
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each distinct word once.
 
@@ -65,13 +79,9 @@ class PieceEncoder:
     encoded whole.  Subclasses say how: ``_whole`` for texts, ``_encode_words`` for words.
     """
 
-    def __init__(self, settings: dict, cache_entries: int = CACHE_ENTRIES):
-        split = settings.get("pre_tokenizer") or {}
+    def __init__(self, settings: dict, cache_entries: int):
         self.specials = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not settings.get("normalizer")
-                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                    for t in settings["added_tokens"]))
+        self.by_word = cut_at_spaces(settings)
         self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -115,37 +125,84 @@ class PieceEncoder:
         return [first + b"".join(map(self.pieces.__getitem__, rest)) for first, rest in zip(firsts, rests)]
 
 
-class TextEncoder(PieceEncoder):
-    """Ids as the ``tokenizers`` library gives them, without special tokens around the text."""
+class TextEncoder:
+    """Ids as the ``tokenizers`` library gives them, without special tokens around the text.
 
-    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
+    Texts are cut at spaces as in ``PieceEncoder``.  Arrow numbers the different pieces
+    of many texts at once, and only those not seen before go through the library.
+    """
+
+    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             text = file.read()
-        super().__init__(json.loads(text), cache_entries)
+        settings = json.loads(text)
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        #: The model alone, for words one per line.
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_letters = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self.token_letters[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.fromiter(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
-        # a line feed inside a word has a letter of its own, so it can part the words
-        ids = np.fromiter(self.model.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        # a word ends with the token that brings the letters so far to its end
-        ends = np.searchsorted(np.cumsum(self.token_letters[ids]), np.cumsum(list(map(len, words)))) + 1
-        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-        return (raw[a:b] for a, b in zip(cuts, cuts[1:]))
+        vocabulary, specials = self.tokenizer.get_vocab(), {t["content"] for t in settings["added_tokens"]}
+        letters = byte_letters()
+        self.by_piece = cut_at_spaces(settings) and settings["model"].get("type") == "BPE" and vocabulary.keys() >= set(letters)
+        #: Tokens that begin with a space, by id.
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.after_space[[i for t, i in vocabulary.items() if t.startswith(letters[ord(" ")]) and t not in specials]] = True
+        self.known_pieces = known_pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces, self.piece_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _in_parts(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of whole texts from the library, a few texts at once."""
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(texts[i:i + TEXTS_AT_ONCE], add_special_tokens=False):
+                yield np.array(found.ids, dtype="<u4").tobytes()
+
+    def _after_spaces(self, pieces: pa.Array) -> pa.Array:
+        """Ids of pieces that each follow a space: in a text of many, the next piece
+        starts with the next token that begins with a space."""
+        cuts = pa.array([*range(0, len(pieces), PIECES_AT_ONCE), len(pieces)], pa.int32())
+        texts = [" " + t for t in pc.binary_join(pa.ListArray.from_arrays(cuts, pieces), pa.scalar(" ", pieces.type)).to_pylist()]
+        ids = np.frombuffer(b"".join(self._in_parts(texts)), dtype="<u4")
+        ends = np.append(np.flatnonzero(self.after_space[ids]), len(ids)).astype("<i8") * 4
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of every text; none for a null or empty one."""
+        found, group, held = [], [], 0
+        for text in texts:
+            group.append(text or "")
+            held += len(group[-1])
+            if held >= CHARS_AT_ONCE:
+                found += self._encode(group)
+                group, held = [], 0
+        return found + self._encode(group)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        cut = [self.by_piece and not LONG_RUN.search(text) for text in texts]
+        # no space stands before a text's first piece, nor before a text that stays whole
+        firsts = self._in_parts([text.split(" ", 1)[0] if c else text for text, c in zip(texts, cut)])
+        split = pc.split_pattern(pa.array([text if c else "" for text, c in zip(texts, cut)], pa.large_string()), " ")
+        starts = split.offsets.to_numpy()
+        later = np.ones(len(split.values), dtype=bool)
+        later[starts[:-1]] = False
+        if not later.any():
+            return list(firsts)
+        if len(self.pieces) > self.known_pieces:
+            self._forget()
+        # known pieces keep their numbers, new ones count on
+        known = len(self.pieces)
+        numbered = pa.chunked_array([self.pieces, split.values.filter(pa.array(later))]).dictionary_encode().combine_chunks()
+        self.pieces = numbered.dictionary
+        if len(self.pieces) > known:
+            self.piece_ids = pa.concat_arrays([self.piece_ids, self._after_spaces(self.pieces[known:])])
+        _, offsets, ids = self.piece_ids.take(numbered.indices[known:]).buffers()
+        # each text has one piece less than the split gave
+        ends = np.frombuffer(offsets, "<i8")[starts - np.arange(len(starts))].tolist()
+        ids = memoryview(ids)
+        return [first + ids[a:b] for first, a, b in zip(firsts, ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=2)

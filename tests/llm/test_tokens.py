@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 import zlib
 from collections import defaultdict
 from hashlib import sha256
@@ -39,6 +40,26 @@ def test_both_encoders_equal_the_library_on_random_texts(library):
         assert pairs.decode(np.array(want, dtype=int)) == library.decode(want, skip_special_tokens=False)
 
 
+def test_forgotten_pieces_are_encoded_again(library, monkeypatch):
+    monkeypatch.setattr(tokens, "CHARS_AT_ONCE", 40)
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 12))) for _ in range(1000)]
+    found = tokens.TextEncoder(tokens.default_tokenizer(), known_pieces=5).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_new_words_cost_no_python_call_each():
+    # made-up text of 20,000 different words
+    text, calls = " ".join(f"w{i}" for i in range(20_000)), []
+    encoder = tokens.TextEncoder(tokens.default_tokenizer())
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        encoder.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 2_000
+
+
 def test_checksums_of_the_round_trip(docs, library):
     def expected(text: str | None) -> tuple:
         ids = library.encode(text or "", add_special_tokens=False).ids
